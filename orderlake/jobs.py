@@ -349,3 +349,98 @@ def sample_orders_stratified(spark: SparkSession, data_dir: str, fraction: float
     return approx_ops.stratified_sample(facts, "order_id", fraction, seed).select(
         "order_id", "order_status", "order_date_key", "total_order_value"
     )
+
+
+# ---------------------------------------------------------------- stored tables and the batch job
+
+
+def transform_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all six datasets, write them, and report rows in and out per dataset."""
+    from .plans.etl import transform_all as run
+    from .session import work_dir
+    from .sources.landed import DATASET_OF_TABLE
+
+    raw = {DATASET_OF_TABLE[t]: df for t, df in read_all_raw(spark, data_dir).items()}
+    return run(raw, work_dir(spark, "clean"))
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the six staging tables with the cleaned datasets."""
+    from .plans.etl import load_staging as run
+    from .session import work_dir
+    from .sources.landed import DATASET_OF_TABLE
+
+    cleaned = {DATASET_OF_TABLE[t]: cleaning.clean_dataset(DATASET_OF_TABLE[t], df) for t, df in read_all_raw(spark, data_dir).items()}
+    return run(cleaned, work_dir(spark, "staging"))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
+    """Write the six star-schema tables and report their row counts."""
+    from .plans.etl import build_warehouse as run
+    from .session import work_dir
+
+    return run(star(spark, data_dir, run_ts), work_dir(spark, "warehouse"))
+
+
+def run_all_metrics(spark: SparkSession, data_dir: str, as_of: str = AS_OF, run_ts: str = RUN_TS) -> DataFrame:
+    """Refresh the four stored metric tables in order, reporting status and rows."""
+    from .plans.etl import metric_frames
+    from .plans.etl import run_all_metrics as run
+    from .session import work_dir
+
+    s = star(spark, data_dir, run_ts)
+    wh = {"fact_orders": s.orders, "fact_order_items": s.items, "dim_date": s.dim_date, "dim_customers": s.dim_customers, "dim_products": s.dim_products, "dim_sellers": s.dim_sellers}
+    return run(spark, metric_frames(wh, as_of, run_ts), work_dir(spark, "metrics"))
+
+
+def etl_full_run(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS, skip_quality: bool = False) -> DataFrame:
+    """The whole batch job over the landed tables; returns the run report."""
+    from .plans.etl import run_batch
+    from .session import work_dir
+
+    report = run_batch(spark, data_dir, work_dir(spark, "etl"), run_ts, AS_OF, skip_quality)
+    if not report.success:
+        raise RuntimeError(report.error)
+    return report.rows
+
+
+def etl_restart_after_stop(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
+    """Stop the batch job after staging, resume it, and return the stored category table."""
+    from .plans.etl import run_batch
+    from .plans.store import VersionedTable
+    from .session import work_dir
+
+    folder = work_dir(spark, "etl-resume")
+    first = run_batch(spark, data_dir, folder, run_ts, AS_OF, stop_after="load")
+    if first.stopped_after != "load":
+        raise RuntimeError(first.error or "the first run did not stop after loading staging")
+    second = run_batch(spark, data_dir, folder, run_ts, AS_OF)
+    if not second.success:
+        raise RuntimeError(second.error)
+    return VersionedTable(spark, f"{folder}/metrics/category_performance").read()
+
+
+def conform_schema(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
+    """Cleaned order lines cast to the declared staging table."""
+    from .schemas import STAGING, conform
+
+    conformed, _ = conform(clean_order_items(spark, data_dir), STAGING["order_items"], run_ts)
+    return conformed
+
+
+def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write valid and quarantined rows per landed table; count quarantined rows per reason."""
+    from .plans.etl import validate_and_quarantine as run
+    from .session import work_dir
+
+    return run(read_all_raw(spark, data_dir), work_dir(spark, "quarantine"))
+
+
+def write_partitioned_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the item fact in one folder per purchase month and read it back."""
+    from .plans.etl import write_partitioned_facts as run
+    from .session import work_dir
+
+    s = star(spark, data_dir)
+    items = s.fact_order_items().select("order_id", "order_item_id", "price", "freight_value", "total_value")
+    return run(items, s.fact_orders(), work_dir(spark, "facts-by-month"))
