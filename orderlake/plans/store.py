@@ -80,9 +80,13 @@ class VersionedTable:
         return f"v{n:06d}"
 
     def publish(self, df: DataFrame) -> int:
-        """Write `df` as the next version and make it current. Returns its row count."""
+        """Write `df` as the next version and make it current. Returns its row count.
+
+        The next version's folder is not visible until the pointer moves, so a
+        retried publish may overwrite a half-written folder left by a failed one.
+        """
         name = self._next_name()
-        rows = write_counted(df, lambda d: d.write.mode("errorifexists").parquet(f"{self.path}/{name}"))
+        rows = write_counted(df, lambda d: d.write.mode("overwrite").parquet(f"{self.path}/{name}"))
         write_text_file_atomic(self.spark, f"{self.path}/{POINTER}", name)
         return rows
 
