@@ -444,3 +444,41 @@ def write_partitioned_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star(spark, data_dir)
     items = s.fact_order_items().select("order_id", "order_item_id", "price", "freight_value", "total_value")
     return run(items, s.fact_orders(), work_dir(spark, "facts-by-month"))
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def _purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators import learning
+
+    s = star(spark, data_dir)
+    return learning.purchase_features(s.orders, s.items, s.dim_customers, s.dim_sellers, s.dim_products)
+
+
+def late_delivery_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a delivered order arrives late, from purchase-time features."""
+    from .operators import learning
+
+    return learning.late_delivery_probability(_purchase_features(spark, data_dir))
+
+
+def delivery_days_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted days to delivery, from purchase-time features."""
+    from .operators import learning
+
+    return learning.delivery_days_prediction(_purchase_features(spark, data_dir))
+
+
+def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories predicted for products without one, plus a held-out check."""
+    from .operators import learning
+
+    return learning.impute_categories(clean_products(spark, data_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons clustered by recency, frequency and monetary value."""
+    from .operators import learning
+
+    return learning.rfm_segments(customer_rfm(spark, data_dir))
