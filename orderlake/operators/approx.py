@@ -1,6 +1,6 @@
 """Approximate aggregates and sampling for very large order volumes.
 
-Distinct counts use HyperLogLog++ (`approx_count_distinct`), quantiles use
+Distinct counts use DataSketches HLL (`hll_sketch_agg`), quantiles use
 Greenwald-Khanna summaries (`percentile_approx`); both merge partial states
 map-side, so memory per task stays bounded whatever the key skew. Heavy hitters
 use Misra-Gries summaries built per Arrow batch inside each task.
@@ -19,12 +19,18 @@ from ..functions.parsing import date_of_key
 from ..session import materialize
 
 
-def daily_unique_persons(orders: DataFrame, dim_customers: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact orders and approximate distinct persons per purchase day."""
+def daily_unique_persons(orders: DataFrame, dim_customers: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Exact orders and approximate distinct persons per purchase day.
+
+    DataSketches HLL keeps exact hash coupons while a day is small and switches to
+    2^lg_k registers when it grows (relative error about 1.04 / sqrt(2^lg_k), 0.4%
+    at the default), so both quiet and busy days stay well within 5%. Per-day
+    sketches merge with `hll_union_agg` for weekly or monthly rollups.
+    """
     rows = orders.filter(F.col("order_date_key").isNotNull()).join(dim_customers.select("customer_key", "customer_unique_id"), "customer_key")
     return rows.groupBy(date_of_key("order_date_key").alias("report_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
-        F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("unique_persons"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", lg_k)).cast("double").alias("unique_persons"),
     )
 
 
