@@ -482,3 +482,16 @@ def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     from .operators import learning
 
     return learning.rfm_segments(customer_rfm(spark, data_dir))
+
+
+def incremental_daily_revenue(spark: SparkSession, data_dir: str, start: str = "2021-01-01", days_per_batch: int = 31) -> DataFrame:
+    """Full-history daily revenue built from rows landed before `start`, then kept up
+    to date landing batch by landing batch, rewriting only the dates each batch
+    touches. A batch spans `days_per_batch` consecutive landing days (one landing
+    day per batch with 1); the final table does not depend on the batch span."""
+    from .plans.incremental import apply_landing_days
+    from .session import work_dir
+
+    raw = read_all_raw(spark, data_dir)
+    table = apply_landing_days(spark, raw, work_dir(spark, "incremental-daily"), start, days_per_batch)
+    return table.read().select(*metrics.DAILY_COLUMNS)

@@ -1,11 +1,14 @@
 """Star schema: calendar, customer/product/seller dimensions and the two facts.
 
-Surrogate keys are dense integers equal to `row_number() OVER (ORDER BY natural
-key)`, computed without a single-partition window: the keys are range-partitioned
-and sorted, numbered within each partition, frozen with a reliable checkpoint
-(range boundaries are sampled, so they must not be recomputed), and shifted by
-the running row count of the partitions before. The offsets table has one row per
-partition, so broadcasting it is bounded by the partition count.
+Dimension and fact keys come from `hashed_keys`: a hash bucket and a rank inside
+it, reproducible with one shuffle. Where keys must be dense and follow the natural
+key order (`dense_keys`, used for numbering new accounts after existing ones), the
+keys are range-partitioned and sorted, numbered within each partition, frozen with
+a reliable checkpoint (range boundaries are sampled, so they must not be
+recomputed), and shifted by the running row count of the partitions before; that
+equals `row_number() OVER (ORDER BY natural key)` without a single-partition
+window. The offsets table has one row per partition, so broadcasting it is
+bounded by the partition count.
 """
 
 from __future__ import annotations
@@ -41,21 +44,49 @@ def dense_keys(df: DataFrame, order_cols: Sequence[str], key_col: str, offset: i
     return keyed.drop("_pid", "_mid", "_base")
 
 
-def assign_surrogate_keys(natural: DataFrame, key: str, key_col: str, existing: DataFrame | None = None) -> DataFrame:
+KEY_BUCKETS = 4096
+
+
+def hashed_keys(df: DataFrame, order_cols: Sequence[str], key_col: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+    """Distinct, positive and reproducible keys without any global step.
+
+    Each row (one per `order_cols` tuple) goes to a bucket by a hash of its natural
+    key and is ranked inside the bucket; the key is bucket x 2^32 + rank. Both
+    parts are pure functions of the data, so a recomputed partition (after a lost
+    executor) or a rerun on the same input yields the same keys, with one shuffle
+    and no checkpoint. Buckets are balanced by the hash, since natural keys are
+    distinct.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(buckets))
+    ranked = df.withColumn("_b", bucket).withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(*order_cols)))
+    key = F.shiftleft(F.col("_b").cast("bigint"), 32) + F.col("_r")
+    return ranked.withColumn(key_col, key.cast("bigint")).drop("_b", "_r")
+
+
+def assign_surrogate_keys(natural: DataFrame, key: str, key_col: str, existing: DataFrame | None = None, dense: bool = True) -> DataFrame:
     """Stable keys for the distinct non-null values of `key`.
 
     Values already in `existing` (columns `key`, `key_col`) keep their key; new
-    values continue after the largest existing key in ascending `key` order.
+    values continue after the largest existing key in ascending `key` order. With
+    `dense=False` and no existing keys, keys come from `hashed_keys` instead of a
+    1..n numbering.
     """
     values = natural.select(key).filter(F.col(key).isNotNull()).distinct()
     if existing is None:
-        return dense_keys(values, [key], key_col)
+        return dense_keys(values, [key], key_col) if dense else hashed_keys(values, [key], key_col)
     existing = existing.select(key, key_col)
     fresh = values.join(existing.select(key), key, "left_anti")
     top = existing.agg(F.max(key_col)).first()[0] or 0
     return existing.unionByName(dense_keys(fresh, [key], key_col, offset=int(top)))
 
 
+def _with_keys(dim: DataFrame, key: str, key_col: str, existing: DataFrame | None) -> DataFrame:
+    """Attach surrogate keys to a dimension holding one row per non-null `key`."""
+    if existing is None:
+        return hashed_keys(dim, [key], key_col)
+    return dim.join(assign_surrogate_keys(dim, key, key_col, existing), key)
+
+
 def dim_date(orders_clean: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     """One row per day from the earliest to the latest purchase or delivery date."""
     days = orders_clean.select(
@@ -88,8 +119,7 @@ def calendar(dates: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
 
 
 def dim_customers(customers_clean: DataFrame, run_ts: str, existing: DataFrame | None = None) -> DataFrame:
-    keys = assign_surrogate_keys(customers_clean, "customer_id", "customer_key", existing)
-    return customers_clean.join(keys, "customer_id").select(
+    return _with_keys(customers_clean, "customer_id", "customer_key", existing).select(
         "customer_key",
         "customer_id",
         "customer_unique_id",
@@ -114,8 +144,7 @@ def product_attributes(products_clean: DataFrame) -> DataFrame:
 
 def dim_products(products_clean: DataFrame, run_ts: str, existing: DataFrame | None = None) -> DataFrame:
     products = products_clean.filter(F.col("product_id").isNotNull())
-    keys = assign_surrogate_keys(products, "product_id", "product_key", existing)
-    return product_attributes(products).join(keys, "product_id").select(
+    return _with_keys(product_attributes(products), "product_id", "product_key", existing).select(
         "product_key",
         "product_id",
         "category_name",
@@ -137,8 +166,7 @@ def clean_sellers_dim(sellers_raw: DataFrame) -> DataFrame:
 
 def dim_sellers(sellers_raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     sellers = clean_sellers_dim(sellers_raw)
-    keys = assign_surrogate_keys(sellers, "seller_id", "seller_key", existing)
-    return sellers.join(keys, "seller_id").select(
+    return _with_keys(sellers, "seller_id", "seller_key", existing).select(
         "seller_key",
         "seller_id",
         F.col("seller_zip_code_prefix").alias("zip_code_prefix"),
@@ -200,7 +228,7 @@ def order_item_lines(items_clean: DataFrame, dim_products: DataFrame, dim_seller
 def fact_order_items(items_clean: DataFrame, dim_products: DataFrame, dim_sellers: DataFrame) -> DataFrame:
     """One row per latest order line, with product and seller keys and money."""
     lines = order_item_lines(items_clean, dim_products, dim_sellers)
-    return dense_keys(lines, ["order_id", "order_item_id"], "item_key").select(*FACT_ITEM_COLUMNS)
+    return hashed_keys(lines, ["order_id", "order_item_id"], "item_key").select(*FACT_ITEM_COLUMNS)
 
 
 def order_facts(orders_clean: DataFrame, item_lines: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -236,7 +264,7 @@ def order_facts(orders_clean: DataFrame, item_lines: DataFrame, dim_customers: D
 
 def fact_orders(orders_clean: DataFrame, item_lines: DataFrame, dim_customers: DataFrame) -> DataFrame:
     facts = order_facts(orders_clean, item_lines, dim_customers)
-    return dense_keys(facts, ["order_id"], "order_key").select(*FACT_ORDER_COLUMNS)
+    return hashed_keys(facts, ["order_id"], "order_key").select(*FACT_ORDER_COLUMNS)
 
 
 @dataclass
@@ -286,10 +314,10 @@ class Star:
         return self._get("orders", lambda: order_facts(self.orders_clean, self.items, self.dim_customers))
 
     def fact_order_items(self) -> DataFrame:
-        return self._get("fact_order_items", lambda: dense_keys(self.items, ["order_id", "order_item_id"], "item_key").select(*FACT_ITEM_COLUMNS))
+        return self._get("fact_order_items", lambda: hashed_keys(self.items, ["order_id", "order_item_id"], "item_key").select(*FACT_ITEM_COLUMNS))
 
     def fact_orders(self) -> DataFrame:
-        return self._get("fact_orders", lambda: dense_keys(self.orders, ["order_id"], "order_key").select(*FACT_ORDER_COLUMNS))
+        return self._get("fact_orders", lambda: hashed_keys(self.orders, ["order_id"], "order_key").select(*FACT_ORDER_COLUMNS))
 
     def tables(self) -> dict[str, DataFrame]:
         return {

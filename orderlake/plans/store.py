@@ -79,14 +79,23 @@ class VersionedTable:
         n = int(cur.rsplit("/v", 1)[1]) + 1 if cur else 1
         return f"v{n:06d}"
 
-    def publish(self, df: DataFrame) -> int:
+    def publish(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Write `df` as the next version and make it current. Returns its row count.
 
         The next version's folder is not visible until the pointer moves, so a
         retried publish may overwrite a half-written folder left by a failed one.
+        With `partition_by`, readers filtering on those columns read only the
+        matching folders.
         """
         name = self._next_name()
-        rows = write_counted(df, lambda d: d.write.mode("overwrite").parquet(f"{self.path}/{name}"))
+
+        def write(d: DataFrame) -> None:
+            w = d.write.mode("overwrite")
+            if partition_by:
+                w = w.partitionBy(*partition_by)
+            w.parquet(f"{self.path}/{name}")
+
+        rows = write_counted(df, write)
         write_text_file_atomic(self.spark, f"{self.path}/{POINTER}", name)
         return rows
 
