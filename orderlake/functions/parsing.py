@@ -121,11 +121,14 @@ def round_mean(total: Column, count: Column, scale: int = 2) -> Column:
     """Exact mean of a decimal sum rounded half away from zero to `scale` places.
 
     `avg` on decimals rounds to six places before any later rounding, which can
-    move a mean across a half-cent. This works in integer units of 10^-scale:
-    (2|s| + n) div 2n, with the sign of s restored. NULL when the count is 0.
+    move a mean across a half-cent. This works in units of 10^-scale:
+    floor((2|s| + n) / 2n), with the sign of s restored. The floor is taken as
+    (a - a mod b) / b, an exact multiple, so decimal division never rounds the
+    quotient however large the group. NULL when the count is 0.
     """
-    units = (total * F.lit(10**scale)).cast("decimal(38,0)")
+    units = total * F.lit(10**scale)
     n = count.cast("decimal(38,0)")
-    mag = F.floor((F.abs(units) * 2 + n) / (n * 2))
+    num, den = F.abs(units) * 2 + n, n * 2
+    mag = F.floor((num - F.pmod(num, den)) / den)
     signed = F.when(units < 0, -mag).otherwise(mag)
     return F.when(count > 0, (signed / F.lit(10**scale)).cast(f"decimal(38,{scale})"))
