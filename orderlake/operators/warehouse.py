@@ -284,6 +284,10 @@ class Star:
     run_ts: str = "2022-01-01 00:00:00"
     _cache: dict = field(default_factory=dict)
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Use a stored table (for example one just written) for `name` from now on."""
+        self._cache[name] = df
+
     def _get(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()

@@ -70,12 +70,24 @@ def load_staging(datasets: Mapping[str, DataFrame], staging_dir: str) -> DataFra
 
 
 def build_warehouse(star: warehouse.Star, out_dir: str) -> DataFrame:
-    """Write the six star-schema tables and report their row counts."""
+    """Write the six star-schema tables and report their row counts.
+
+    Dimensions are written first and read back, so the facts join the stored
+    dimensions instead of recomputing them; the order fact totals its items from
+    the written item fact.
+    """
     spark = star.orders_clean.sparkSession
     rows = []
-    for name, df in star.tables().items():
-        n = write_counted(df, lambda d, p=f"{out_dir}/{name}": d.write.mode("overwrite").parquet(p))
-        rows.append((name, n))
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = f"{out_dir}/{name}"
+        rows.append((name, write_counted(df, lambda d: d.write.mode("overwrite").parquet(path))))
+        return spark.read.parquet(path)
+
+    for name in ("dim_date", "dim_customers", "dim_products", "dim_sellers"):
+        star.use(name, write(name, getattr(star, name)))
+    items = write("fact_order_items", star.fact_order_items())
+    write("fact_orders", warehouse.fact_orders(star.orders_clean, items, star.dim_customers))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
