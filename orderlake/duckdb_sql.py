@@ -541,6 +541,30 @@ SELECT dataset, check_name, CAST(failing AS BIGINT) AS failing_rows, {_pct('fail
        CASE WHEN kind = 'null' THEN coalesce(100.0 * failing / nullif(n, 0) <= 5.0, false) ELSE failing = 0 END AS passed
 FROM rows"""
 
+def _hours(a: str, b: str) -> str:
+    return f"(epoch({b}) - epoch({a})) / 3600.0"
+
+
+FULFILMENT_STAGE_DURATIONS = f"""
+WITH {_CTE_FACTS}
+SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS order_month, CAST(count(*) AS BIGINT) AS orders,
+       avg({_hours('order_purchase_timestamp', 'order_approved_at')}) AS avg_hours_to_approval,
+       avg({_hours('order_approved_at', 'order_delivered_carrier_date')}) AS avg_hours_to_carrier,
+       avg({_hours('order_delivered_carrier_date', 'order_delivered_customer_date')}) AS avg_hours_in_transit,
+       avg(CAST(delivery_days AS DOUBLE)) AS avg_days_to_delivery
+FROM facts WHERE order_purchase_timestamp IS NOT NULL GROUP BY ALL"""
+
+REPEAT_PURCHASE_RATE = f"""
+WITH {_CTE_FACTS},
+p AS (
+  SELECT c.customer_unique_id, date_trunc('month', min(f.purchase_date)) AS first_month, count(*) AS n
+  FROM facts f JOIN clean_customers c ON f.customer_id = c.customer_id
+  WHERE f.order_status = 'delivered' AND f.purchase_date IS NOT NULL GROUP BY ALL)
+SELECT CAST(first_month AS DATE) AS first_month, CAST(count(*) AS BIGINT) AS persons,
+       CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS repeat_persons,
+       count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_rate
+FROM p GROUP BY ALL"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "clean_orders": CLEANED_ORDERS,
@@ -576,4 +600,6 @@ BY_QUERY = {
     "check_referential_integrity": ORPHAN_REFERENCES,
     "check_value_ranges": VALUE_RANGES,
     "quality_suite": QUALITY_SUITE,
+    "fulfilment_stage_durations": FULFILMENT_STAGE_DURATIONS,
+    "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
 }

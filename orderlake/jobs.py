@@ -322,6 +322,17 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.payment_reconciliation(s.orders, payments)
 
 
+def fulfilment_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hours per fulfilment stage (approval, hand-over, transit) per purchase month."""
+    return analytics.fulfilment_stage_durations(star(spark, data_dir).orders)
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of persons who order again after their first delivered order, by first month."""
+    s = star(spark, data_dir)
+    return analytics.repeat_purchase_rate(s.orders, s.dim_customers)
+
+
 # ---------------------------------------------------------------- approximate and sampling
 
 
