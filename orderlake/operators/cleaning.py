@@ -39,28 +39,25 @@ PRODUCT_SIZES = ["product_weight_g", "product_length_cm", "product_height_cm", "
 
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Lower-case and strip column names, so headers bind by name."""
-    return df.toDF(*[c.strip().lower() for c in df.columns])
+    names = [c.strip().lower() for c in df.columns]
+    return df if names == df.columns else df.toDF(*names)
 
 
 def clean_orders(df: DataFrame) -> DataFrame:
     """Parse the five order timestamps, drop rows without order or customer id,
     normalise the status and add purchase-time parts. No deduplication."""
     df = normalize_columns(df)
-    purchase = F.col("order_purchase_timestamp")
-    out = df.filter(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()).select(
+    purchase = parse_timestamp("order_purchase_timestamp")
+    return df.filter(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()).select(
         "order_id",
         "customer_id",
         normalize_text("order_status").alias("order_status"),
         *[parse_timestamp(c).alias(c) for c in ORDER_TIMESTAMPS],
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
-    )
-    return out.withColumns(
-        {
-            "order_year": F.year(purchase).cast("int"),
-            "order_month": F.month(purchase).cast("int"),
-            "order_day_of_week": weekday_monday0(purchase).cast("int"),
-            "order_hour": F.hour(purchase).cast("int"),
-        }
+        F.year(purchase).cast("int").alias("order_year"),
+        F.month(purchase).cast("int").alias("order_month"),
+        weekday_monday0(purchase).cast("int").alias("order_day_of_week"),
+        F.hour(purchase).cast("int").alias("order_hour"),
     )
 
 
@@ -70,7 +67,9 @@ def clean_order_items(df: DataFrame) -> DataFrame:
     df = normalize_columns(df)
     price = parse_money_or_zero("price")
     freight = parse_money_or_zero("freight_value")
-    out = df.select(
+    total = (price + freight).cast("decimal(18,2)")
+    kept = df.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & (price >= 0))
+    return kept.select(
         "order_id",
         F.col("order_item_id").cast("int").alias("order_item_id"),
         "product_id",
@@ -79,13 +78,18 @@ def clean_order_items(df: DataFrame) -> DataFrame:
         price.alias("price"),
         freight.alias("freight_value"),
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        total.alias("total_item_value"),
+        F.bround(F.try_divide(freight, total), 4).cast("double").alias("freight_ratio"),
     )
-    total = (F.col("price") + F.col("freight_value")).cast("decimal(18,2)")
-    out = out.withColumn("total_item_value", total).withColumn(
-        "freight_ratio",
-        F.bround(F.try_divide(F.col("freight_value"), F.col("total_item_value")), 4).cast("double"),
-    )
-    return out.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("price") >= 0))
+
+
+def location_columns(prefix: str) -> list:
+    """Zip prefix zero-padded to 5, city and state lower-cased and stripped."""
+    return [
+        zero_pad(f"{prefix}_zip_code_prefix").alias(f"{prefix}_zip_code_prefix"),
+        normalize_text(f"{prefix}_city").alias(f"{prefix}_city"),
+        normalize_text(f"{prefix}_state").alias(f"{prefix}_state"),
+    ]
 
 
 def normalize_location(df: DataFrame, prefix: str) -> DataFrame:
@@ -106,27 +110,25 @@ def clean_customers(df: DataFrame) -> DataFrame:
     df = df.filter(F.col("customer_id").isNotNull() & F.col("customer_unique_id").isNotNull()).select(
         "customer_id",
         "customer_unique_id",
-        "customer_zip_code_prefix",
-        "customer_city",
-        "customer_state",
+        *location_columns("customer"),
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
     )
-    return first_per_key(normalize_location(df, "customer"), ["customer_id"])
+    return first_per_key(df, ["customer_id"])
 
 
 def parse_product_row(df: DataFrame) -> DataFrame:
     """Per-row product parsing shared by the cleaner and the product history."""
     df = normalize_columns(df)
     sizes = {c: parse_decimal(c, 2, 12) for c in PRODUCT_SIZES}
-    out = df.select(
+    volume = sizes["product_length_cm"] * sizes["product_height_cm"] * sizes["product_width_cm"]
+    return df.select(
         "product_id",
         normalize_text(F.coalesce(F.col("product_category_name"), F.lit("unknown"))).alias("product_category_name"),
         *[parse_int(c).alias(c) for c in PRODUCT_COUNTS],
         *[v.alias(k) for k, v in sizes.items()],
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        F.round(volume, 2).cast("decimal(24,2)").alias("product_volume_cm3"),
     )
-    volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
-    return out.withColumn("product_volume_cm3", F.round(volume, 2).cast("decimal(24,2)"))
 
 
 def clean_products(df: DataFrame) -> DataFrame:
