@@ -182,11 +182,24 @@ def seller_performance(items: DataFrame, orders: DataFrame, dim_sellers: DataFra
     )
 
 
+def top_k_with_ties(df: DataFrame, groups: list[str], by: str, k: int, rank_col: str, key: str, buckets: int = 64) -> DataFrame:
+    """Rows whose rank (1 + rows of the group with a strictly greater `by`) is at most k.
+
+    First ranks within (group, hash bucket of `key`) and keeps local ranks <= k: a
+    row's rank inside its bucket never exceeds its rank in the group, so no top-k
+    row or tie is lost. The final rank then sorts at most k x buckets rows (plus
+    ties) per group, however large the group.
+    """
+    local = F.rank().over(Window.partitionBy(*groups, "_b").orderBy(F.col(by).desc()))
+    pre = df.withColumn("_b", F.pmod(F.xxhash64(key), F.lit(buckets))).withColumn("_l", local).filter(F.col("_l") <= k)
+    ranked = pre.withColumn(rank_col, F.rank().over(Window.partitionBy(*groups).orderBy(F.col(by).desc())).cast("int"))
+    return ranked.filter(F.col(rank_col) <= k).drop("_b", "_l")
+
+
 def top_sellers_per_month(seller_perf: DataFrame, top: int = 10) -> DataFrame:
     """Sellers ranked by revenue within each month; ties at the boundary kept."""
-    rank = F.rank().over(Window.partitionBy("report_month").orderBy(F.col("total_revenue").desc()))
-    ranked = seller_perf.select("report_month", "seller_id", "total_revenue", "total_orders", rank.cast("int").alias("sales_rank"))
-    return ranked.filter(F.col("sales_rank") <= top)
+    rows = seller_perf.select("report_month", "seller_id", "total_revenue", "total_orders")
+    return top_k_with_ties(rows, ["report_month"], "total_revenue", top, "sales_rank", "seller_id")
 
 
 def category_revenue_rollup(items: DataFrame, orders: DataFrame, dim_products: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -206,15 +219,8 @@ def top_products_per_category(items: DataFrame, orders: DataFrame, dim_products:
     """Best-selling products per category by units on delivered orders, ties kept."""
     rows = delivered_item_rows(items, orders, dim_date).join(dim_products.select("product_key", F.col("product_id").alias("_pid"), "category_name"), "product_key")
     per = rows.groupBy("category_name", "_pid").agg(F.count(F.lit(1)).alias("units"), F.sum("total_value").alias("revenue"))
-    rank = F.rank().over(Window.partitionBy("category_name").orderBy(F.col("units").desc()))
-    out = per.select(
-        "category_name",
-        F.col("_pid").alias("product_id"),
-        F.col("units").cast("bigint"),
-        F.col("revenue").cast("decimal(18,2)"),
-        rank.cast("int").alias("product_rank"),
-    )
-    return out.filter(F.col("product_rank") <= top)
+    per = per.select("category_name", F.col("_pid").alias("product_id"), F.col("units").cast("bigint"), F.col("revenue").cast("decimal(18,2)"))
+    return top_k_with_ties(per, ["category_name"], "units", top, "product_rank", "product_id")
 
 
 def month_of(col: str):

@@ -334,8 +334,12 @@ def unparseable_values(df: DataFrame, table: str, samples: int = 5) -> DataFrame
     counts = long.groupBy("column_name").agg(
         F.count("value").alias("non_null_rows"), F.count_if("bad").alias("bad_rows")
     )
-    bad_values = long.filter("bad").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = bad_values.withColumn("_r", F.row_number().over(Window.partitionBy("column_name").orderBy("value")))
+    # One candidate per (column, hash bucket), found by a map-side-combined min, so a
+    # column with millions of distinct bad texts never sorts them in one task.
+    buckets = max(16, 2 * samples)
+    bad = long.filter("bad").withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(buckets)))
+    candidates = bad.groupBy("column_name", "_b").agg(F.min("value").alias("value"))
+    ranked = candidates.withColumn("_r", F.row_number().over(Window.partitionBy("column_name").orderBy("value")))
     examples = ranked.filter(F.col("_r") <= samples).groupBy("column_name").agg(F.sort_array(F.collect_list("value")).alias("sample_values"))
     out = counts.join(examples, "column_name", "left")
     return out.select(
