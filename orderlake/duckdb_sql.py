@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+"""Expected results stated in SQL (DuckDB dialect) for queries SQL can state exactly.
 
 Each constant is one SELECT over the landed tables registered as views under their
 own names (`purchase_orders`, `order_lines`, `order_payments`, `customers`,
@@ -565,7 +565,7 @@ SELECT CAST(first_month AS DATE) AS first_month, CAST(count(*) AS BIGINT) AS per
        count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_rate
 FROM p GROUP BY ALL"""
 
-# Query name -> reference SQL.
+# Query name -> SQL stating its expected result.
 BY_QUERY = {
     "clean_orders": CLEANED_ORDERS,
     "clean_order_items": CLEANED_ORDER_ITEMS,

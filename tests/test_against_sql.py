@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every query with expected-result SQL gives the same rows as DuckDB over the same tables."""
 
 import pytest
 
@@ -7,7 +7,7 @@ from orderlake import checking, duckdb_sql, jobs
 
 @pytest.mark.parametrize("name", sorted(duckdb_sql.BY_QUERY))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_expected_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     expected = checking.duckdb_result(data_dir, duckdb_sql.BY_QUERY[name])
     problems = checking.compare(getattr(jobs, name)(spark, data_dir), expected)
