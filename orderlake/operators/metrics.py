@@ -3,7 +3,9 @@
 Each metric aggregates the facts first and joins small results last: the calendar
 left-joins daily aggregates (never the other way round), cohort sizes come from a
 window over at most one row per customer and month, and distinct counts stay at
-one per aggregate so Spark plans them without an Expand.
+one per aggregate so Spark plans them without an Expand. Join strategies are left
+to adaptive execution, which broadcasts the calendar or a dimension only when its
+measured size is under the broadcast threshold and sort-merges otherwise.
 """
 
 from __future__ import annotations
@@ -89,7 +91,7 @@ def delivered_item_rows(items: DataFrame, orders: DataFrame, dim_date: DataFrame
         "order_id", "order_date_key", "delivery_days", "is_delivered_on_time"
     )
     days = dim_date.select(F.col("date_key").alias("order_date_key"), "full_date")
-    joined = items.join(delivered, "order_id").join(F.broadcast(days), "order_date_key")
+    joined = items.join(delivered, "order_id").join(days, "order_date_key")
     return joined.withColumn("report_month", F.trunc("full_date", "month"))
 
 

@@ -115,7 +115,7 @@ def calendar(dates: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     if holidays is None:
         return out.withColumn("is_holiday", F.lit(False))
     flags = holidays.select(F.col("full_date").alias("_h")).distinct().withColumn("_is", F.lit(True))
-    return out.join(F.broadcast(flags), out.full_date == flags._h, "left").select(*out.columns, F.coalesce("_is", F.lit(False)).alias("is_holiday"))
+    return out.join(flags, out.full_date == flags._h, "left").select(*out.columns, F.coalesce("_is", F.lit(False)).alias("is_holiday"))
 
 
 def dim_customers(customers_clean: DataFrame, run_ts: str, existing: DataFrame | None = None) -> DataFrame:

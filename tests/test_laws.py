@@ -235,3 +235,13 @@ def test_csv_round_trip_with_markers(spark, small_dir):
     assert back == {"a": ('say "hi"', " padded "), "b": (None, None), "c": (None, None), "d": ("x,y", None)}
     with pytest.raises(Exception):
         files.read_landed_csv(spark, f"{folder}/missing.csv").count()
+
+
+def test_first_month_retention_is_one_and_items_reconcile(spark, small_dir):
+    cohort = jobs.customer_cohort(spark, small_dir)
+    assert cohort.filter(F.col("cohort_month") == F.col("order_month")).filter(F.col("retention_rate") != 1).count() == 0
+    s = jobs.star(spark, small_dir)
+    items = s.fact_order_items().groupBy("order_id").agg(F.sum("price").alias("p"), F.count("*").alias("n"))
+    orders = s.fact_orders().join(items, "order_id", "left")
+    assert orders.filter(F.coalesce(F.col("n"), F.lit(0)) != F.col("total_items")).count() == 0
+    assert orders.filter(F.col("p").isNotNull() & (F.col("p") != F.col("total_revenue"))).count() == 0
