@@ -96,6 +96,16 @@ def weekday_monday0(c: str | Column) -> Column:
     return F.weekday(col_of(c))
 
 
+def hour_start(c: str | Column) -> Column:
+    """Start of the clock hour of a timestamp_ntz, without any time-zone conversion.
+
+    `date_trunc` returns a session-zone timestamp and moves hours that fall in a
+    daylight-saving gap; building the hour from its fields does not.
+    """
+    ts = col_of(c)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(F.to_date(col_of(c)), "month")

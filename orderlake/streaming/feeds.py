@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.parsing import parse_timestamp
+from ..functions.parsing import hour_start, parse_timestamp
 from ..operators import cleaning
 from ..operators.history import merge_latest
 from ..operators.warehouse import ORDER_STATE_COLUMNS
@@ -183,7 +183,7 @@ def hourly_order_counts(
     """
     raw = landing_stream(spark, source_dir, schema, files_per_batch)
     ts = parse_timestamp("order_purchase_timestamp")
-    pairs = raw.filter(F.col("order_id").isNotNull()).select("order_id", F.date_trunc("hour", ts).cast("timestamp_ntz").alias("window_start"))
+    pairs = raw.filter(F.col("order_id").isNotNull()).select("order_id", hour_start(ts).alias("window_start"))
     pairs = pairs.filter(F.col("window_start").isNotNull()).dropDuplicates(["order_id", "window_start"])
     counts = pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
     table = VersionedTable(spark, table_dir)

@@ -51,3 +51,15 @@ def test_round_mean_is_exact(spark):
     df = spark.createDataFrame([(Decimal("0.0199990000"), 4), (Decimal("-0.05"), 2), (Decimal("0.05"), 2), (None, 0)], "s decimal(20,10), n long")
     got = [r[0] for r in df.select(round_mean(F.col("s"), F.col("n"), 2)).collect()]
     assert got == [Decimal("0.00"), Decimal("-0.03"), Decimal("0.03"), None]
+
+
+def test_hour_start_ignores_session_time_zone(spark):
+    from orderlake.functions.parsing import hour_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2020, 3, 8, 2, 30),)], "t timestamp_ntz")
+        assert df.select(hour_start("t")).collect()[0][0] == dt.datetime(2020, 3, 8, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
