@@ -4,21 +4,28 @@ Parquet folders cannot be rewritten while they are read, and have no MERGE. A
 stored table is therefore a folder of immutable versions (`v000001`, ...) plus a
 `_CURRENT` pointer file; an upsert reads the current version, writes the merged
 result as the next version and then replaces the pointer, so readers see either
-the old or the new table, never a half-written one. One writer per table is
-assumed.
+the old or the new table, never a half-written one. A writer holds an exclusive
+lock file while it publishes, so a second concurrent writer fails instead of
+racing on the pointer.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ordering import latest_per_key
-from ..session import path_exists, read_text_file, write_text_file_atomic
+from ..session import create_exclusive, delete_own_path, path_exists, read_text_file, write_text_file_atomic
 
 POINTER = "_CURRENT"
+LOCK = "_WRITER"
+
+
+class TableLocked(RuntimeError):
+    """Another writer holds the table."""
 
 
 def write_counted(df: DataFrame, writer_fn) -> int:
@@ -87,6 +94,17 @@ class VersionedTable:
         With `partition_by`, readers filtering on those columns read only the
         matching folders.
         """
+        token = uuid.uuid4().hex
+        lock = f"{self.path}/{LOCK}"
+        if not create_exclusive(self.spark, lock, token):
+            raise TableLocked(f"{self.path} is being written by another writer (remove {lock} if that writer is gone)")
+        try:
+            return self._publish(df, partition_by)
+        finally:
+            if read_text_file(self.spark, lock) == token:
+                delete_own_path(self.spark, lock)
+
+    def _publish(self, df: DataFrame, partition_by: Sequence[str]) -> int:
         name = self._next_name()
 
         def write(d: DataFrame) -> None:

@@ -112,6 +112,20 @@ def write_text_file_atomic(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file only if it does not exist; False when it already does."""
+    fs, p = _fs(spark, path)
+    try:
+        out = fs.create(p, False)
+    except Exception:
+        return False
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
 def delete_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, p = _fs(spark, path)

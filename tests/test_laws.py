@@ -245,3 +245,14 @@ def test_first_month_retention_is_one_and_items_reconcile(spark, small_dir):
     orders = s.fact_orders().join(items, "order_id", "left")
     assert orders.filter(F.coalesce(F.col("n"), F.lit(0)) != F.col("total_items")).count() == 0
     assert orders.filter(F.col("p").isNotNull() & (F.col("p") != F.col("total_revenue"))).count() == 0
+
+
+def test_second_writer_is_refused(spark):
+    from orderlake.session import create_exclusive
+
+    table = store.VersionedTable(spark, f"{work_dir(spark, 'test-lock')}/t")
+    table.publish(spark.createDataFrame([(1,)], "x int"))
+    assert create_exclusive(spark, f"{table.path}/_WRITER", "someone-else")
+    with pytest.raises(store.TableLocked):
+        table.publish(spark.createDataFrame([(2,)], "x int"))
+    assert [r[0] for r in table.read().collect()] == [1]
