@@ -565,6 +565,19 @@ SELECT CAST(first_month AS DATE) AS first_month, CAST(count(*) AS BIGINT) AS per
        count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_rate
 FROM p GROUP BY ALL"""
 
+# Facts without their surrogate keys (keys are open values), for tests.
+FACT_ORDERS_WITHOUT_KEYS = f"""
+WITH {_CTE_FACTS}
+SELECT order_id, CAST(strftime(purchase_date, '%Y%m%d') AS INTEGER) AS order_date_key,
+       CAST(strftime(delivered_date, '%Y%m%d') AS INTEGER) AS delivery_date_key, order_status,
+       CAST(total_items AS BIGINT) AS total_items, total_revenue, total_freight, total_order_value,
+       delivery_days, is_delivered_on_time
+FROM facts"""
+
+FACT_ORDER_ITEMS_WITHOUT_KEYS = f"""
+WITH {_CTE_FACTS}
+SELECT order_id, order_item_id, price, freight_value, total_item_value AS total_value FROM latest_items"""
+
 # Query name -> SQL stating its expected result.
 BY_QUERY = {
     "clean_orders": CLEANED_ORDERS,

@@ -12,3 +12,15 @@ def test_query_matches_expected_sql(spark, data_root, folder, name):
     expected = checking.duckdb_result(data_dir, duckdb_sql.BY_QUERY[name])
     problems = checking.compare(getattr(jobs, name)(spark, data_dir), expected)
     assert problems == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_facts_and_scorecard_match_sql_apart_from_keys(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    s = jobs.star(spark, data_dir)
+    orders = s.fact_orders().drop("order_key", "customer_key")
+    assert checking.compare(orders, checking.duckdb_result(data_dir, duckdb_sql.FACT_ORDERS_WITHOUT_KEYS)) == []
+    items = s.fact_order_items().drop("item_key", "product_key", "seller_key")
+    assert checking.compare(items, checking.duckdb_result(data_dir, duckdb_sql.FACT_ORDER_ITEMS_WITHOUT_KEYS)) == []
+    scorecard = jobs.seller_performance(spark, data_dir).drop("seller_key")
+    assert checking.compare(scorecard, checking.duckdb_result(data_dir, duckdb_sql.SELLER_SCORECARD)) == []

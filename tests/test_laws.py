@@ -256,3 +256,29 @@ def test_second_writer_is_refused(spark):
     with pytest.raises(store.TableLocked):
         table.publish(spark.createDataFrame([(2,)], "x int"))
     assert [r[0] for r in table.read().collect()] == [1]
+
+
+def test_build_warehouse_twice_gives_same_tables(spark, small_dir):
+    from orderlake.plans.etl import build_warehouse
+
+    a, b = work_dir(spark, "test-wh-a"), work_dir(spark, "test-wh-b")
+    build_warehouse(jobs.star(spark, small_dir), a)
+    build_warehouse(jobs.star(spark, small_dir), b)
+    for t in ("dim_customers", "dim_products", "dim_sellers", "dim_date", "fact_orders", "fact_order_items"):
+        assert sorted(spark.read.parquet(f"{a}/{t}").collect()) == sorted(spark.read.parquet(f"{b}/{t}").collect())
+
+
+def test_identity_components_on_landed_rows(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/customers.parquet")
+    rows = [(r[0], r[1]) for r in raw.select("customer_id", "customer_unique_id").collect()]
+    find = _union_find([(a, "P" + b) for a, b in rows if a and b])
+    accounts = {a for a, _ in rows if a}
+    groups = {}
+    for a in accounts:
+        groups.setdefault(find(a), set()).add(a)
+    got = {r["customer_id"]: r for r in jobs.customer_identity_components(spark, small_dir).collect()}
+    assert set(got) == accounts
+    for members in groups.values():
+        persons = {b for a, b in rows if a in members and b}
+        for a in members:
+            assert (got[a]["component_id"], got[a]["component_size"], got[a]["person_ids"]) == (min(members), len(members), len(persons))
