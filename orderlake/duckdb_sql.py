@@ -21,7 +21,7 @@ def _strip(x: str) -> str:
 def _ts(x: str) -> str:
     s = _strip(x)
     return (
-        f"(CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+        f"(CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') AND substr({s}, 1, 4) <> '0000' "
         f"THEN try_cast(replace({s}, 'T', ' ') AS TIMESTAMP) END)"
     )
 

@@ -51,10 +51,10 @@ def parse_timestamp(c: str | Column) -> Column:
     """Parse ISO `YYYY-MM-DD[( |T)HH:MM:SS]` text to timestamp_ntz.
 
     A date alone means midnight. Any other shape, and impossible dates such as
-    `0000-00-00` or February 30th, give NULL.
+    `0000-00-00`, February 30th or any day of year 0000, give NULL.
     """
     s = strip(c)
-    return F.when(s.rlike(TIMESTAMP_PATTERN), s.try_cast("timestamp_ntz"))
+    return F.when(s.rlike(TIMESTAMP_PATTERN) & (F.substring(s, 1, 4) != "0000"), s.try_cast("timestamp_ntz"))
 
 
 def is_decimal_text(c: str | Column) -> Column:
