@@ -3,8 +3,9 @@
 Every stage reads what the previous stage wrote, so a stopped run resumes from the
 first unfinished stage: a stage writes its outputs, then a small marker holding its
 report rows. A resumed run skips stages with markers and replays their report
-rows; a stage without a marker is redone from scratch (staging and warehouse
-tables are replaced, metric upserts are idempotent), so nothing is loaded twice.
+rows; a stage without a marker is redone from scratch (staged versions and
+warehouse tables are overwritten, metric upserts are idempotent), so nothing is
+loaded twice.
 """
 
 from __future__ import annotations
@@ -149,8 +150,12 @@ def run_batch(
 ) -> RunReport:
     """Run the whole batch job, resuming after any stage already recorded in `work_dir`.
 
-    Layout under `work_dir`: `clean/`, `staging/`, `warehouse/`, `metrics/` and the
-    stage markers in `_stages/`. `fmt` is the format of the landed datasets.
+    Layout under `work_dir`: `staging/`, `warehouse/`, `metrics/` and the stage
+    markers in `_stages/`. The clean stage writes each cleaned dataset once, as the
+    next (unpublished) version of its staging table; the load stage publishes those
+    versions by moving each table's pointer, so loading copies no data and an empty
+    dataset leaves the previous staging version current. `fmt` is the format of the
+    landed datasets.
     """
     started = time.time()
     report: list[tuple] = []
@@ -167,6 +172,8 @@ def run_batch(
         if stop_after == stage:
             raise StopRequested(stage)
 
+    staged_text = read_text_file(spark, f"{work_dir}/_stages/staged.json")
+    staged: dict[str, str] = json.loads(staged_text) if staged_text else {}
     try:
         for stage in STAGES:
             previous = done(stage)
@@ -180,26 +187,41 @@ def run_batch(
                 rows = [("extract", r["dataset"], r["rows"], "success" if r["status"] == "loaded" else "skipped") for r in extracted.collect()]
             elif stage == "clean":
                 loaded, _ = extract_datasets(spark, data_dir, DATASETS, fmt)
-                stats = transform_all(loaded, f"{work_dir}/clean")
-                rows = [("clean", r["dataset"], r["output_rows"], "success") for r in stats.collect()]
+                rows = []
+                for name, df in loaded.items():
+                    out, stats = cleaning.with_row_stats(df, lambda d, n=name: cleaning.clean_dataset(n, d), name)
+                    version, n = VersionedTable(spark, f"{work_dir}/staging/{name}").stage(out)
+                    staged[name] = version
+                    rows.append(("clean", name, n, "success"))
+                write_text_file_atomic(spark, f"{work_dir}/_stages/staged.json", json.dumps(staged))
             elif stage == "quality":
                 rows = []
                 if not skip_quality:
-                    suite = quality.quality_suite(spark.read.parquet(f"{work_dir}/clean/orders"), spark.read.parquet(f"{work_dir}/clean/order_items"))
+                    st = f"{work_dir}/staging"
+                    suite = quality.quality_suite(
+                        spark.read.parquet(f"{st}/orders/{staged['orders']}"), spark.read.parquet(f"{st}/order_items/{staged['order_items']}")
+                    )
                     for r in quality.quality_summary(suite).collect():
                         rows.append(("quality", r["dataset"], r["failed_checks"], "passed" if r["passed"] else "failed"))
             elif stage == "load":
-                cleaned = {n: spark.read.parquet(f"{work_dir}/clean/{n}") for n in DATASETS if _exists(spark, f"{work_dir}/clean/{n}")}
-                loads = load_staging(cleaned, f"{work_dir}/staging")
-                rows = [("load", r["table_name"], r["rows_loaded"], r["status"]) for r in loads.collect()]
+                counts = {r[1]: r[2] for r in (done("clean") or [])}
+                rows = []
+                for name, version in staged.items():
+                    table = VersionedTable(spark, f"{work_dir}/staging/{name}")
+                    try:
+                        if counts.get(name, 0) > 0:
+                            table.commit(version)
+                        rows.append(("load", name, counts.get(name, 0), "success"))
+                    except Exception:
+                        rows.append(("load", name, 0, "failed"))
             elif stage == "warehouse":
-                st = f"{work_dir}/staging"
+                staging = {n: VersionedTable(spark, f"{work_dir}/staging/{n}").read() for n in ("orders", "order_items", "customers", "products", "sellers")}
                 star = warehouse.Star(
-                    orders_clean=spark.read.parquet(f"{st}/orders"),
-                    items_clean=spark.read.parquet(f"{st}/order_items"),
-                    customers_clean=spark.read.parquet(f"{st}/customers"),
-                    products_clean=spark.read.parquet(f"{st}/products"),
-                    sellers_raw=spark.read.parquet(f"{st}/sellers"),
+                    orders_clean=staging["orders"],
+                    items_clean=staging["order_items"],
+                    customers_clean=staging["customers"],
+                    products_clean=staging["products"],
+                    sellers_raw=staging["sellers"],
                     run_ts=run_ts,
                 )
                 built = build_warehouse(star, f"{work_dir}/warehouse")
@@ -216,12 +238,6 @@ def run_batch(
     return RunReport(spark.createDataFrame(report, REPORT_SCHEMA), success, error, time.time() - started)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from ..session import path_exists
-
-    return path_exists(spark, path)
-
-
 def write_partitioned_facts(items: DataFrame, orders: DataFrame, out_dir: str) -> DataFrame:
     """Write the item fact into one folder per purchase month (NULL in its own folder),
     replacing the whole output, and return what reading the folder back gives."""

@@ -105,6 +105,16 @@ class VersionedTable:
                 delete_own_path(self.spark, lock)
 
     def _publish(self, df: DataFrame, partition_by: Sequence[str]) -> int:
+        name, rows = self.stage(df, partition_by)
+        self.commit(name)
+        return rows
+
+    def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, int]:
+        """Write `df` as the next version without making it current.
+
+        Returns the version name and its row count; `commit(name)` publishes it.
+        Staging again before a commit overwrites the staged folder.
+        """
         name = self._next_name()
 
         def write(d: DataFrame) -> None:
@@ -113,9 +123,13 @@ class VersionedTable:
                 w = w.partitionBy(*partition_by)
             w.parquet(f"{self.path}/{name}")
 
-        rows = write_counted(df, write)
+        return name, write_counted(df, write)
+
+    def commit(self, name: str) -> None:
+        """Make a staged version current (an atomic pointer replacement)."""
+        if not path_exists(self.spark, f"{self.path}/{name}"):
+            raise FileNotFoundError(f"no staged version {name} of {self.path}")
         write_text_file_atomic(self.spark, f"{self.path}/{POINTER}", name)
-        return rows
 
 
 def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

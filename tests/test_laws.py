@@ -213,7 +213,11 @@ def test_restarted_batch_run_equals_uninterrupted(spark, small_dir):
     assert stopped.stopped_after == "load"
     again = run_batch(spark, small_dir, resumed, jobs.RUN_TS, jobs.AS_OF)
     assert again.success
-    for t in ("staging/orders", "staging/order_items", "warehouse/fact_orders", "warehouse/dim_customers"):
+    for t in ("staging/orders", "staging/order_items", "staging/customers"):
+        a_rows = store.VersionedTable(spark, f"{whole}/{t}").read().collect()
+        b_rows = store.VersionedTable(spark, f"{resumed}/{t}").read().collect()
+        assert sorted(a_rows) == sorted(b_rows)
+    for t in ("warehouse/fact_orders", "warehouse/dim_customers"):
         assert sorted(spark.read.parquet(f"{whole}/{t}").collect()) == sorted(spark.read.parquet(f"{resumed}/{t}").collect())
     a = store.VersionedTable(spark, f"{whole}/metrics/category_performance").read()
     b = store.VersionedTable(spark, f"{resumed}/metrics/category_performance").read()
