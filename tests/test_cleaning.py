@@ -12,6 +12,7 @@ ORDER_SCHEMA = (
 
 
 def orders(spark):
+    # Made-up order rows for the test, with deliberately malformed status and dates.
     rows = [
         ("o1", "c1", "Delivered", "2020-01-10 10:00:00", "2020-01-10 11:00:00", None, "2020-01-14", "2020-01-20 00:00:00", TS),
         (None, "c2", "shipped", "2020-01-11 10:00:00", None, None, None, None, TS),
@@ -38,6 +39,7 @@ def test_clean_orders_drops_keyless_rows_and_parses(spark):
 
 def test_clean_order_items_money_and_ratio(spark):
     schema = "order_id string, order_item_id int, product_id string, seller_id string, shipping_limit_date string, price string, freight_value string, loaded_at timestamp_ntz"
+    # Made-up order lines; "12,50" and "n/a" are deliberately malformed money.
     rows = [
         ("o1", 1, "p1", "s1", "2020-01-01", "29.99", "5.00", TS),
         ("o1", 2, "p2", "s1", "2020-01-01", "-1.00", "5.00", TS),
@@ -66,6 +68,7 @@ def test_freight_ratio_ties_round_to_even(spark):
 def test_clean_customers_first_landed_row(spark):
     schema = "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string, loaded_at timestamp_ntz"
     later = dt.datetime(2021, 6, 1)
+    # Made-up accounts for the test, with padded and mixed-case locations.
     rows = [
         ("c1", "u1", "1310", " São Paulo ", "sp ", later),
         ("c1", "u1", "01310", "sao paulo", "SP", TS),
@@ -84,6 +87,7 @@ def test_clean_products_unknown_category_and_volume(spark):
         "product_id string, product_category_name string, product_name_lenght string, product_description_lenght string, product_photos_qty string, "
         "product_weight_g string, product_length_cm string, product_height_cm string, product_width_cm string, loaded_at timestamp_ntz"
     )
+    # Made-up products; "?" and "n/a" are deliberately malformed numbers.
     rows = [
         ("p1", None, None, None, None, "500", "10", "10", "10", TS),
         ("p2", " Electronics ", "40.0", "100", "3", "1200.0", "15", "20", "15.0", TS),

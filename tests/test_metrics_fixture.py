@@ -1,4 +1,7 @@
-"""A hand-worked four-order example through cleaning, the star schema and the metrics."""
+"""A hand-worked four-order example through cleaning, the star schema and the metrics.
+
+All rows are made up for the test.
+"""
 
 import datetime as dt
 from decimal import Decimal

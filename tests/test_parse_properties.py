@@ -1,4 +1,7 @@
-"""Generated texts parse in Spark exactly as a plain-Python restatement of the rules."""
+"""Generated texts parse in Spark exactly as a plain-Python restatement of the rules.
+
+The texts, junk included, are made up by the generators below.
+"""
 
 import datetime as dt
 import re

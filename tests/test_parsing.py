@@ -20,6 +20,7 @@ def one_col(spark, values, expr):
 
 
 def test_timestamp_rule(spark):
+    # Made-up texts, several deliberately malformed.
     values = ["2020-01-02 03:04:05", " 2020-01-02T03:04:05\t", "2020-01-02", "2021-02-30 00:00:00", "0000-00-00 00:00:00", "16/03/2021 08:35", "", " ", "N/A", None, "not a date"]
     got = one_col(spark, values, parse_timestamp)
     assert got[:3] == [dt.datetime(2020, 1, 2, 3, 4, 5), dt.datetime(2020, 1, 2, 3, 4, 5), dt.datetime(2020, 1, 2)]
@@ -27,6 +28,7 @@ def test_timestamp_rule(spark):
 
 
 def test_money_rule_rounds_half_away_from_zero(spark):
+    # Made-up texts, several deliberately malformed.
     values = ["49.9", "49", "12,50", "", "NaN", "n/a", "-", "free", "-447.515", "0.005", "0.00499999", " 3.14159 ", None]
     got = one_col(spark, values, parse_money)
     assert got == [Decimal("49.90"), Decimal("49.00"), None, None, None, None, None, None, Decimal("-447.52"), Decimal("0.01"), Decimal("0.00"), Decimal("3.14"), None]

@@ -1,3 +1,5 @@
+"""Checks on small made-up tables, including deliberately broken keys and values."""
+
 from pyspark.sql import functions as F
 
 from orderlake.operators import quality
