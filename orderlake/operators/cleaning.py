@@ -21,7 +21,6 @@ from ..functions.parsing import (
     parse_int,
     parse_money_or_zero,
     parse_timestamp,
-    strip,
     weekday_monday0,
     zero_pad,
 )
@@ -137,16 +136,6 @@ def clean_products(df: DataFrame) -> DataFrame:
     return first_per_key(parse_product_row(df), ["product_id"])
 
 
-def clean_sellers(df: DataFrame) -> DataFrame:
-    """Sellers pass through the batch cleaning unchanged (names normalised)."""
-    return normalize_columns(df)
-
-
-def clean_payments(df: DataFrame) -> DataFrame:
-    """Payments pass through the batch cleaning unchanged (names normalised)."""
-    return normalize_columns(df)
-
-
 # Dataset name -> cleaner used by `transform_all`.
 CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "orders": clean_orders,
@@ -179,9 +168,6 @@ def with_row_stats(df: DataFrame, cleaner: Callable[[DataFrame], DataFrame], dat
 
 
 def clean_dataset(name: str, df: DataFrame) -> DataFrame:
-    """Clean one dataset by name; unknown datasets only get normalised names."""
+    """Clean one dataset by name; others (sellers, payments) pass through with
+    normalised column names."""
     return CLEANERS.get(name, normalize_columns)(df)
-
-
-def strip_all(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.withColumns({c: strip(c) for c in cols})

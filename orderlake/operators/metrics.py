@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import date_of_key, month_start, round_mean
+from ..functions.parsing import date_of_key, round_mean
 
 DAILY_COLUMNS = [
     "report_date",
@@ -223,7 +223,3 @@ def top_products_per_category(items: DataFrame, orders: DataFrame, dim_products:
     per = rows.groupBy("category_name", "_pid").agg(F.count(F.lit(1)).alias("units"), F.sum("total_value").alias("revenue"))
     per = per.select("category_name", F.col("_pid").alias("product_id"), F.col("units").cast("bigint"), F.col("revenue").cast("decimal(18,2)"))
     return top_k_with_ties(per, ["category_name"], "units", top, "product_rank", "product_id")
-
-
-def month_of(col: str):
-    return month_start(col)

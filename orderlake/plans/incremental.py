@@ -25,9 +25,6 @@ from ..operators import cleaning, metrics
 from ..operators.warehouse import calendar
 from .store import VersionedTable
 
-FACT_COLUMNS = ["order_id", "purchase_date", "order_status", "customer_ref", "total_revenue", "total_freight", "total_order_value"]
-
-
 def order_facts_for(orders_raw: DataFrame, lines_raw: DataFrame, customers_raw: DataFrame, order_ids: DataFrame | None) -> DataFrame:
     """Per-order facts from landed rows, restricted to `order_ids` when given."""
     o = cleaning.clean_orders(orders_raw)
