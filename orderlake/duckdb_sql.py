@@ -578,6 +578,189 @@ FACT_ORDER_ITEMS_WITHOUT_KEYS = f"""
 WITH {_CTE_FACTS}
 SELECT order_id, order_item_id, price, freight_value, total_item_value AS total_value FROM latest_items"""
 
+
+_RAW_COLUMNS = {
+    "purchase_orders": ["order_id", "customer_id", "order_status"] + ORDER_TS + ["loaded_at"],
+    "order_lines": ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value", "loaded_at"],
+    "order_payments": ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value", "loaded_at"],
+    "customers": ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state", "loaded_at"],
+    "products": ["product_id", "product_category_name"] + _PRODUCT_COUNTS + _PRODUCT_SIZES + ["loaded_at"],
+    "sellers": ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state", "loaded_at"],
+}
+_DATASET = {"purchase_orders": "orders", "order_lines": "order_items", "customers": "customers", "products": "products", "sellers": "sellers", "order_payments": "order_payments"}
+
+_NA = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
+def _na(x: str) -> str:
+    markers = ", ".join("'" + m + "'" for m in _NA)
+    return f"(CASE WHEN {x} IN ({markers}) THEN NULL ELSE {x} END)"
+
+
+LANDED_CSV_ORDER_LINES = "SELECT " + ", ".join(
+    f"{_na(f'CAST({c} AS VARCHAR)')} AS {c}" for c in ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"]
+) + " FROM order_lines"
+
+EXTRACT_REPORT = " UNION ALL ".join(f"SELECT '{d}' AS dataset, CAST(count(*) AS BIGINT) AS rows, 'loaded' AS status FROM {t}" for t, d in _DATASET.items())
+
+TRANSFORM_REPORT = f"""
+WITH {_CTE_CLEAN_ORDERS}, {_CTE_CLEAN_ITEMS}, {_CTE_CLEAN_CUSTOMERS}, {_CTE_CLEAN_PRODUCTS}
+SELECT 'orders' AS dataset, (SELECT count(*) FROM purchase_orders) AS input_rows, (SELECT count(*) FROM clean_orders) AS output_rows
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_lines), (SELECT count(*) FROM clean_items)
+UNION ALL SELECT 'customers', (SELECT count(*) FROM customers), (SELECT count(*) FROM clean_customers)
+UNION ALL SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM clean_products)
+UNION ALL SELECT 'sellers', (SELECT count(*) FROM sellers), (SELECT count(*) FROM sellers)
+UNION ALL SELECT 'order_payments', (SELECT count(*) FROM order_payments), (SELECT count(*) FROM order_payments)"""
+
+STAGING_LOAD_REPORT = f"""
+SELECT dataset AS table_name, CAST(output_rows AS BIGINT) AS rows_loaded, 'success' AS status, CAST(NULL AS VARCHAR) AS error
+FROM ({TRANSFORM_REPORT})"""
+
+CONFORMED_ORDER_ITEMS = f"""
+WITH {_CTE_CLEAN_ITEMS}
+SELECT order_id, order_item_id, product_id, seller_id, {_ts('shipping_limit_date')} AS shipping_limit_date,
+       try_cast(price AS DECIMAL(10,2)) AS price, try_cast(freight_value AS DECIMAL(10,2)) AS freight_value, loaded_at
+FROM clean_items"""
+
+FIRST_ARRIVAL_ORDER_LINES = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY loaded_at ASC,
+         {_asc('product_id, seller_id, shipping_limit_date, price, freight_value')}) AS rn
+  FROM order_lines WHERE order_id IS NOT NULL) WHERE rn = 1"""
+
+LATE_OR_TIMELESS_ORDERS = f"""
+WITH r AS (SELECT order_id, order_purchase_timestamp, CAST(loaded_at AS TIMESTAMP) AS loaded_at, {_ts('order_purchase_timestamp')} AS p FROM purchase_orders)
+SELECT order_id, order_purchase_timestamp, loaded_at,
+       CAST(CASE WHEN p IS NOT NULL THEN floor((epoch(loaded_at) - epoch(p)) / 86400) END AS INTEGER) AS lag_days,
+       CASE WHEN p IS NULL THEN 'no_event_time' ELSE 'late' END AS reason
+FROM r WHERE p IS NULL OR epoch(loaded_at) - epoch(p) > 30 * 86400"""
+
+HOURLY_ORDER_COUNTS = f"""
+WITH r AS (SELECT DISTINCT order_id, date_trunc('hour', {_ts('order_purchase_timestamp')}) AS h FROM purchase_orders WHERE order_id IS NOT NULL)
+SELECT CAST(h AS TIMESTAMP) AS window_start, CAST(h + INTERVAL 1 HOUR AS TIMESTAMP) AS window_end, CAST(count(*) AS BIGINT) AS orders
+FROM r WHERE h IS NOT NULL GROUP BY h"""
+
+LINES_WITH_FIRST_ORDER = f"""
+WITH o AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at ASC,
+           {_asc('customer_id, order_status, ' + ', '.join(ORDER_TS))}) AS rn
+    FROM purchase_orders WHERE order_id IS NOT NULL) WHERE rn = 1),
+l AS (SELECT DISTINCT * FROM order_lines WHERE order_id IS NOT NULL)
+SELECT l.order_id, l.order_item_id, l.product_id, l.seller_id, l.price, CAST(l.loaded_at AS TIMESTAMP) AS line_loaded_at,
+       o.customer_id, {_ts('o.order_purchase_timestamp')} AS order_purchase_timestamp
+FROM l JOIN o USING (order_id)"""
+
+RUNNING_DAILY_VALUE = f"""
+WITH {_CTE_FACTS},
+items AS (SELECT order_id, count(*) AS n, sum(price) AS p, sum(freight_value) AS f FROM latest_items GROUP BY order_id)
+SELECT o.purchase_date, CAST(count(*) AS BIGINT) AS orders, CAST(coalesce(sum(i.n), 0) AS BIGINT) AS items,
+       CAST(coalesce(sum(i.p), 0) AS DECIMAL(18,2)) AS gross_value, CAST(coalesce(sum(i.f), 0) AS DECIMAL(18,2)) AS freight_value
+FROM (SELECT order_id, CAST(order_purchase_timestamp AS DATE) AS purchase_date FROM latest_orders) o
+LEFT JOIN items i USING (order_id)
+WHERE o.purchase_date IS NOT NULL GROUP BY o.purchase_date"""
+
+PRODUCT_HISTORY = f"""
+WITH {_CTE_CLEAN_PRODUCTS},
+n AS (SELECT product_id, loaded_at, product_category_name AS category_name, product_weight_g AS weight_g,
+             product_volume_cm3 AS volume_cm3, product_photos_qty AS photos_qty FROM cp_vol WHERE product_id IS NOT NULL),
+t AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, loaded_at ORDER BY {_asc('category_name, weight_g, volume_cm3, photos_qty')}) AS rn FROM n)
+  WHERE rn = 1),
+c AS (SELECT *, lag(struct_pack(category_name, weight_g, volume_cm3, photos_qty)) OVER (PARTITION BY product_id ORDER BY loaded_at) AS prev FROM t),
+v AS (SELECT * FROM c WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack(category_name, weight_g, volume_cm3, photos_qty))
+SELECT product_id, loaded_at AS valid_from, category_name, weight_g, volume_cm3, photos_qty,
+       lead(loaded_at) OVER (PARTITION BY product_id ORDER BY loaded_at) AS valid_to,
+       lead(loaded_at) OVER (PARTITION BY product_id ORDER BY loaded_at) IS NULL AS is_current
+FROM v"""
+
+QUALITY_SUMMARY = f"""
+WITH s AS ({QUALITY_SUITE})
+SELECT dataset, bool_and(passed) AS passed, CAST(count(*) FILTER (WHERE NOT passed) AS BIGINT) AS failed_checks,
+       CAST(max(total_rows) AS BIGINT) AS total_rows
+FROM s GROUP BY dataset"""
+
+
+def _bad_value(table: str) -> str:
+    conds = []
+    for c in {"purchase_orders": ORDER_TS, "order_lines": ["shipping_limit_date"]}.get(table, []):
+        conds.append(f"({c} IS NOT NULL AND {_ts(c)} IS NULL)")
+    for c in {"order_lines": ["price", "freight_value"], "order_payments": ["payment_value"]}.get(table, []):
+        conds.append(f"({c} IS NOT NULL AND {_dec(c)} IS NULL)")
+    if table == "products":
+        conds += [f"({c} IS NOT NULL AND {_int(c)} IS NULL)" for c in _PRODUCT_COUNTS]
+        conds += [f"({c} IS NOT NULL AND {_dec(c, 12)} IS NULL)" for c in _PRODUCT_SIZES]
+    return " OR ".join(conds) if conds else "false"
+
+
+def _landing_day(t: str, cols: list[str]) -> str:
+    """Exact repeats are groups of rows equal in every column (NULL equal to NULL)."""
+    return f"""SELECT '{t}' AS table_name, d AS landing_date, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(n) FILTER (WHERE k IS NULL), 0) AS BIGINT) AS null_key_rows,
+       CAST(sum(n - 1) AS BIGINT) AS repeated_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE bad), 0) AS BIGINT) AS bad_value_rows
+       FROM (SELECT CAST(any_value(loaded_at) AS DATE) AS d, any_value({cols[0]}) AS k, bool_or({_bad_value(t)}) AS bad, count(*) AS n
+             FROM {t} GROUP BY {', '.join(cols)}) GROUP BY d"""
+
+
+LANDING_DAY_QUALITY = " UNION ALL ".join(_landing_day(t, cols) for t, cols in _RAW_COLUMNS.items())
+
+_LENGTHS = {
+    "purchase_orders": {"order_id": 50, "customer_id": 50, "order_status": 20},
+    "order_lines": {"order_id": 50, "product_id": 50, "seller_id": 50},
+    "order_payments": {"order_id": 50, "payment_type": 30},
+    "customers": {"customer_id": 50, "customer_unique_id": 50, "customer_zip_code_prefix": 10, "customer_city": 100, "customer_state": 5},
+    "products": {"product_id": 50, "product_category_name": 100},
+    "sellers": {"seller_id": 50, "seller_zip_code_prefix": 10, "seller_city": 100, "seller_state": 5},
+}
+_NOT_NULL = {"purchase_orders": ["customer_id"], "order_lines": ["product_id"]}
+_PRECISION = {"order_lines": {"price": 18, "freight_value": 18}, "order_payments": {"payment_value": 18}, "products": {c: 12 for c in _PRODUCT_SIZES}}
+
+
+def _constraints(t: str) -> str:
+    keys = _KEYS[t]
+    first = keys.split(",")[0].strip()
+    any_null = " OR ".join(f"{k.strip()} IS NULL" for k in keys.split(","))
+    parts = [
+        f"""SELECT '{t}' AS table_name, '{first}' AS column_name, 'primary_key' AS rule,
+            CAST(coalesce(sum(CASE WHEN nk THEN n ELSE n - 1 END), 0) AS BIGINT) AS violations
+            FROM (SELECT bool_or({any_null}) AS nk, count(*) AS n FROM {t} GROUP BY {keys})"""
+    ]
+    for c in _NOT_NULL.get(t, []):
+        parts.append(f"SELECT '{t}', '{c}', 'not_null', CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) FROM {t}")
+    for c, n in _LENGTHS[t].items():
+        parts.append(f"SELECT '{t}', '{c}', 'max_length', CAST(count(*) FILTER (WHERE length({c}) > {n}) AS BIGINT) FROM {t}")
+    for c, p in _PRECISION.get(t, {}).items():
+        parts.append(f"SELECT '{t}', '{c}', 'precision', CAST(count(*) FILTER (WHERE abs({_dec(c, p)}) >= 100000000) AS BIGINT) FROM {t}")
+    return " UNION ALL ".join(parts)
+
+
+STAGING_CONSTRAINTS = " UNION ALL ".join(_constraints(t) for t in _KEYS)
+
+
+def _quarantine(t: str) -> str:
+    first = _RAW_COLUMNS[t][0]
+    null_key = f"{first} IS NULL"
+    if t == "order_lines":
+        null_key += " OR product_id IS NULL"
+    if t == "purchase_orders":
+        null_key += " OR customer_id IS NULL"
+    cases = [f"WHEN {null_key} THEN 'null_key'"]
+    if t == "purchase_orders":
+        cases.append("WHEN " + " OR ".join(f"({c} IS NOT NULL AND NOT regexp_full_match({_strip(c)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?'))" for c in ORDER_TS) + " THEN 'bad_timestamp'")
+    money = {"order_lines": ["price", "freight_value"], "order_payments": ["payment_value"]}.get(t, [])
+    if money:
+        cases.append("WHEN " + " OR ".join(f"({c} IS NOT NULL AND NOT regexp_full_match({_strip(c)}, '-?[0-9]+(\\.[0-9]+)?'))" for c in money) + " THEN 'bad_number'")
+        cases.append("WHEN " + " OR ".join(f"coalesce({_dec(c)} < 0, false)" for c in money) + " THEN 'negative_amount'")
+        cases.append(f"WHEN NOT EXISTS (SELECT 1 FROM purchase_orders p WHERE p.order_id IS NOT DISTINCT FROM x.order_id) THEN 'orphan'")
+    return f"SELECT '{t}' AS table_name, CASE {' '.join(cases)} END AS reason FROM {t} x"
+
+
+QUARANTINE_COUNTS = f"""
+WITH r AS ({' UNION ALL '.join(_quarantine(t) for t in _RAW_COLUMNS)})
+SELECT table_name, reason, CAST(count(*) AS BIGINT) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL"""
+
 # Query name -> SQL stating its expected result.
 BY_QUERY = {
     "clean_orders": CLEANED_ORDERS,
@@ -614,5 +797,27 @@ BY_QUERY = {
     "check_value_ranges": VALUE_RANGES,
     "quality_suite": QUALITY_SUITE,
     "fulfilment_stage_durations": FULFILMENT_STAGE_DURATIONS,
+    "quality_summary": QUALITY_SUMMARY,
+    "check_constraints": STAGING_CONSTRAINTS,
+    "landing_day_quality": LANDING_DAY_QUALITY,
+    "validate_and_quarantine": QUARANTINE_COUNTS,
+    "product_history_scd2": PRODUCT_HISTORY,
+    "transform_all": TRANSFORM_REPORT,
+    "load_staging": STAGING_LOAD_REPORT,
+    "conform_schema": CONFORMED_ORDER_ITEMS,
+    "incremental_daily_revenue": DAILY_REVENUE_FULL_HISTORY,
+    "read_landed_csv": LANDED_CSV_ORDER_LINES,
+    "extract_datasets": EXTRACT_REPORT,
+    "jdbc_load": CLEANED_CUSTOMERS,
+    "write_table": CLEANED_ORDERS,
+    "upsert": ORDER_CURRENT_STATE,
+    "stream_orders_to_staging": CLEANED_ORDERS,
+    "stream_restart_from_checkpoint": CLEANED_ORDERS,
+    "stream_order_status_upsert": ORDER_CURRENT_STATE,
+    "stream_dedupe_order_lines": FIRST_ARRIVAL_ORDER_LINES,
+    "stream_late_row_quarantine": LATE_OR_TIMELESS_ORDERS,
+    "stream_hourly_order_counts": HOURLY_ORDER_COUNTS,
+    "stream_lines_orders_join": LINES_WITH_FIRST_ORDER,
+    "stream_daily_revenue": RUNNING_DAILY_VALUE,
     "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
 }

@@ -5,7 +5,11 @@ import pytest
 from orderlake import checking, duckdb_sql, jobs
 
 
-@pytest.mark.parametrize("name", sorted(duckdb_sql.BY_QUERY))
+# Library jobs with expected-result SQL; the slow incremental job has its own test.
+LIBRARY_JOBS = sorted(n for n in duckdb_sql.BY_QUERY if hasattr(jobs, n) and n != "incremental_daily_revenue")
+
+
+@pytest.mark.parametrize("name", LIBRARY_JOBS)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_query_matches_expected_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
@@ -24,3 +28,9 @@ def test_facts_and_scorecard_match_sql_apart_from_keys(spark, data_root, folder)
     assert checking.compare(items, checking.duckdb_result(data_dir, duckdb_sql.FACT_ORDER_ITEMS_WITHOUT_KEYS)) == []
     scorecard = jobs.seller_performance(spark, data_dir).drop("seller_key")
     assert checking.compare(scorecard, checking.duckdb_result(data_dir, duckdb_sql.SELLER_SCORECARD)) == []
+
+
+def test_incremental_daily_revenue_matches_full_history(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    expected = checking.duckdb_result(data_dir, duckdb_sql.DAILY_REVENUE_FULL_HISTORY)
+    assert checking.compare(jobs.incremental_daily_revenue(spark, data_dir, days_per_batch=60), expected) == []
