@@ -286,3 +286,26 @@ def test_identity_components_on_landed_rows(spark, small_dir):
         persons = {b for a, b in rows if a in members and b}
         for a in members:
             assert (got[a]["component_id"], got[a]["component_size"], got[a]["person_ids"]) == (min(members), len(members), len(persons))
+
+
+def test_sample_and_quantile_bounds_on_landed_data(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    s = jobs.star(spark, d)
+    n = {r[0]: r[1] for r in s.fact_orders().groupBy("order_status").count().collect()}
+    k = {r[0]: r[1] for r in jobs.sample_orders_stratified(spark, d).groupBy("order_status").count().collect()}
+    for status, count in n.items():
+        assert abs(k.get(status, 0) - 0.01 * count) <= 4 * math.sqrt(0.01 * count) + 2
+    delivered = s.orders.filter((F.col("order_status") == "delivered") & F.col("delivery_days").isNotNull()).select("order_id", "delivery_days")
+    pairs = s.items.select("seller_key", "order_id").distinct().join(delivered, "order_id").join(s.dim_sellers.select("seller_key", "seller_id"), "seller_key")
+    values = {}
+    for r in pairs.select("seller_id", "delivery_days").collect():
+        values.setdefault(r[0], []).append(r[1])
+    got = {r["seller_id"]: r for r in jobs.approx_delivery_days_quantiles(spark, d).collect()}
+    assert set(got) == set(values)
+    for seller, v in values.items():
+        v.sort()
+        size, tol = len(v), max(1, 0.01 * len(v))
+        assert got[seller]["n_orders"] == size
+        for q, col in ((0.5, "p50_days"), (0.9, "p90_days")):
+            ranks = [i + 1 for i, y in enumerate(v) if y == got[seller][col]]
+            assert ranks and min(abs(r - math.ceil(q * size)) for r in ranks) <= tol
