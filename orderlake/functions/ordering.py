@@ -35,3 +35,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("
     """One row per key: the greatest by `order`, then by the remaining columns in
     table order, NULL counting as the smallest value."""
     return _pick(df, keys, order, F.max)
+
+
+def split_by_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose key the batch does not carry, and stored rows whose key it does.
+
+    The distinct batch keys are the small side of both joins: when they fit the
+    broadcast threshold, adaptive execution broadcasts them and the stored table is
+    only scanned and filtered, never shuffled.
+    """
+    names = [f"_touched_{i}" for i in range(len(keys))]
+    touched = batch.select(*[F.col(k).alias(n) for k, n in zip(keys, names)]).distinct()
+    cond = None
+    for k, n in zip(keys, names):
+        c = stored[k].eqNullSafe(touched[n])
+        cond = c if cond is None else cond & c
+    return stored.join(touched, cond, "left_anti"), stored.join(touched, cond, "left_semi")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ordering import first_per_key, latest_per_key
+from ..functions.ordering import first_per_key, latest_per_key, split_by_keys
 from ..session import materialize
 from .cleaning import normalize_columns, normalize_location
 
@@ -22,10 +22,13 @@ def merge_latest(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]
 
     "Latest" is the greatest loaded_at, then the greatest by the other columns.
     The merge is idempotent and commutative, so batches can be merged in any order
-    and re-merged safely.
+    and re-merged safely. Only stored rows whose key the batch carries are
+    re-aggregated; the rest pass through untouched.
     """
-    rows = batch if stored is None else stored.unionByName(batch)
-    return latest_per_key(rows, keys)
+    if stored is None:
+        return latest_per_key(batch, keys)
+    untouched, touched = split_by_keys(stored, batch, keys)
+    return untouched.unionByName(latest_per_key(touched.unionByName(batch), keys))
 
 
 def customer_current_state(customers_raw: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ordering import latest_per_key
+from ..functions.ordering import latest_per_key, split_by_keys
 from ..session import create_exclusive, delete_own_path, path_exists, read_text_file, write_text_file_atomic
 
 POINTER = "_CURRENT"
@@ -136,24 +136,24 @@ def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     """Keyed merge: batch keys take the batch's values for the columns it supplies
     (NULLs overwrite); columns it omits and keys only in `stored` keep their values.
 
-    A full outer join with a match flag picks each column, so a NULL in the batch
-    is written rather than mistaken for "no update".
+    Stored rows whose key is not in the batch pass through after an anti-join with
+    the batch keys (broadcast by adaptive execution when small), so only the
+    matched stored rows are joined to the batch. A match flag picks each column,
+    so a NULL in the batch is written rather than mistaken for "no update".
     """
     keys = list(keys)
-    s = stored.alias("s")
-    b = batch.withColumn("_in_batch", F.lit(True)).alias("b")
-    cond = [F.col(f"s.{k}") == F.col(f"b.{k}") for k in keys]
-    joined = s.join(b, cond, "full_outer")
-    hit = F.col("b._in_batch").isNotNull()
+    untouched, matched = split_by_keys(stored, batch, keys)
+    s = matched.alias("s")
+    b = batch.alias("b")
+    cond = None
+    for k in keys:
+        c = F.col(f"s.{k}").eqNullSafe(F.col(f"b.{k}"))
+        cond = c if cond is None else cond & c
+    joined = b.join(s, cond, "left")
     cols = []
     for c in stored.columns:
-        if c in keys:
-            cols.append(F.when(hit, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-        elif c in batch.columns:
-            cols.append(F.when(hit, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-        else:
-            cols.append(F.col(f"s.{c}").alias(c))
-    return joined.select(*cols)
+        cols.append((F.col(f"b.{c}") if c in batch.columns else F.col(f"s.{c}")).alias(c))
+    return untouched.unionByName(joined.select(*cols))
 
 
 def upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ("loaded_at",)) -> int:
