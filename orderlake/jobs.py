@@ -259,6 +259,14 @@ def customer_cohort_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.customer_cohort(s.orders, s.dim_customers, "customer_unique_id")
 
 
+def customer_cohort_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention where a customer is an identity group: accounts linked
+    transitively through shared person ids across all landed versions count as one."""
+    s = star(spark, data_dir)
+    groups = history.identity_components(read_raw(spark, data_dir, "customers")).select("customer_id", "component_id")
+    return metrics.customer_cohort(s.orders, s.dim_customers, "component_id", groups)
+
+
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly seller scorecard on delivered orders."""
     s = star(spark, data_dir)

@@ -123,12 +123,18 @@ def category_performance(items: DataFrame, orders: DataFrame, dim_products: Data
     )
 
 
-def customer_months(orders: DataFrame, dim_customers: DataFrame, identity: str = "customer_key") -> DataFrame:
+def customer_months(orders: DataFrame, dim_customers: DataFrame, identity: str = "customer_key", people: DataFrame | None = None) -> DataFrame:
     """One row per customer (by `identity`) and purchase month, with revenue and the
-    customer's cohort month. Orders without customer or purchase date drop."""
-    dims = dim_customers.select("customer_key", "customer_unique_id")
+    customer's cohort month. Orders without customer or purchase date drop.
+
+    `people` optionally maps customer_id to a further identity column (for
+    example an identity component), joined onto the dimension first.
+    """
+    dims = dim_customers.select("customer_key", "customer_id", "customer_unique_id")
+    if people is not None:
+        dims = dims.join(people, "customer_id", "left")
     base = orders.filter(F.col("customer_key").isNotNull() & F.col("order_date_key").isNotNull())
-    base = base.join(dims, "customer_key")
+    base = base.join(dims.drop("customer_id") if identity != "customer_id" else dims, "customer_key")
     base = base.select(F.col(identity).alias("customer"), F.trunc(date_of_key("order_date_key"), "month").alias("order_month"), "total_revenue")
     per_month = base.groupBy("customer", "order_month").agg(F.sum("total_revenue").alias("revenue"))
     first = F.min("order_month").over(Window.partitionBy("customer"))
@@ -144,9 +150,9 @@ def customer_first_order(orders: DataFrame, dim_customers: DataFrame) -> DataFra
     )
 
 
-def customer_cohort(orders: DataFrame, dim_customers: DataFrame, identity: str = "customer_key") -> DataFrame:
+def customer_cohort(orders: DataFrame, dim_customers: DataFrame, identity: str = "customer_key", people: DataFrame | None = None) -> DataFrame:
     """Cohort size, active customers, retention and revenue per cohort and month."""
-    months = customer_months(orders, dim_customers, identity)
+    months = customer_months(orders, dim_customers, identity, people)
     cells = months.groupBy("cohort_month", "order_month").agg(
         F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("cohort_revenue")
     )

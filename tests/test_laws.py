@@ -309,3 +309,19 @@ def test_sample_and_quantile_bounds_on_landed_data(spark, data_root):
         for q, col in ((0.5, "p50_days"), (0.9, "p90_days")):
             ranks = [i + 1 for i, y in enumerate(v) if y == got[seller][col]]
             assert ranks and min(abs(r - math.ceil(q * size)) for r in ranks) <= tol
+
+
+def test_identity_cohort_uses_union_find_groups(spark, small_dir):
+    from orderlake.operators import metrics
+
+    raw = spark.read.parquet(f"{small_dir}/customers.parquet")
+    rows = [(r[0], r[1]) for r in raw.select("customer_id", "customer_unique_id").collect()]
+    find = _union_find([(a, "P" + b) for a, b in rows if a and b])
+    accounts = sorted({a for a, _ in rows if a})
+    groups = {}
+    for a in accounts:
+        groups.setdefault(find(a), []).append(a)
+    mapping = spark.createDataFrame([(a, min(m)) for m in groups.values() for a in m], "customer_id string, component_id string")
+    s = jobs.star(spark, small_dir)
+    expected = metrics.customer_cohort(s.orders, s.dim_customers, "component_id", mapping)
+    assert sorted(jobs.customer_cohort_by_identity(spark, small_dir).collect()) == sorted(expected.collect())
