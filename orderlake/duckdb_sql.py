@@ -761,6 +761,36 @@ QUARANTINE_COUNTS = f"""
 WITH r AS ({' UNION ALL '.join(_quarantine(t) for t in _RAW_COLUMNS)})
 SELECT table_name, reason, CAST(count(*) AS BIGINT) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL"""
 
+SELLER_DELIVERY_SLA = f"""
+WITH {_CTE_FACTS}, {_CTE_SELLERS},
+pairs AS (
+  SELECT DISTINCT i.seller_id, i.order_id FROM latest_items i JOIN sellers_clean s ON i.seller_id = s.seller_id),
+d AS (
+  SELECT p.seller_id, CAST(date_trunc('month', f.purchase_date) AS DATE) AS report_month, f.is_delivered_on_time
+  FROM pairs p JOIN facts f ON p.order_id = f.order_id
+  WHERE f.order_status = 'delivered' AND f.is_delivered_on_time IS NOT NULL AND f.purchase_date IS NOT NULL)
+SELECT report_month, seller_id, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE NOT is_delivered_on_time) AS BIGINT) AS late_orders,
+       count(*) FILTER (WHERE NOT is_delivered_on_time) / count(*) AS late_share
+FROM d GROUP BY ALL"""
+
+PAYMENT_INSTALLMENT_PROFILE = f"""
+WITH {_CTE_FACTS}, {_CTE_PAYMENTS},
+pl AS (
+  SELECT order_id, payment_sequential, payment_installments
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY
+               {_desc('loaded_at, payment_type, payment_installments, payment_value')}) AS rn FROM order_payments)
+  WHERE rn = 1),
+r AS (
+  SELECT CAST(date_trunc('month', f.purchase_date) AS DATE) AS payment_month, p.payment_type, pl.payment_installments, p.payment_value
+  FROM payments_latest p JOIN pl USING (order_id, payment_sequential) JOIN facts f USING (order_id)
+  WHERE f.purchase_date IS NOT NULL)
+SELECT payment_month, payment_type, CAST(count(*) AS BIGINT) AS payments,
+       avg(CAST(payment_installments AS DOUBLE)) AS avg_installments,
+       count(*) FILTER (WHERE payment_installments > 1) / count(*) AS multi_installment_share,
+       CAST(sum(payment_value) AS DECIMAL(18,2)) AS total_value
+FROM r GROUP BY ALL"""
+
 # Query name -> SQL stating its expected result.
 BY_QUERY = {
     "clean_orders": CLEANED_ORDERS,
@@ -798,6 +828,8 @@ BY_QUERY = {
     "quality_suite": QUALITY_SUITE,
     "fulfilment_stage_durations": FULFILMENT_STAGE_DURATIONS,
     "quality_summary": QUALITY_SUMMARY,
+    "seller_delivery_sla": SELLER_DELIVERY_SLA,
+    "payment_installment_profile": PAYMENT_INSTALLMENT_PROFILE,
     "check_constraints": STAGING_CONSTRAINTS,
     "landing_day_quality": LANDING_DAY_QUALITY,
     "validate_and_quarantine": QUARANTINE_COUNTS,

@@ -341,6 +341,19 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.repeat_purchase_rate(s.orders, s.dim_customers)
 
 
+def seller_delivery_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and purchase month, delivered orders and the order-weighted late share."""
+    s = star(spark, data_dir)
+    return analytics.seller_delivery_sla(s.items, s.orders, s.dim_sellers)
+
+
+def payment_installment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment type and month, instalment profile and value paid."""
+    s = star(spark, data_dir)
+    payments = analytics.latest_payments(read_raw(spark, data_dir, "order_payments"))
+    return analytics.payment_installment_profile(payments, s.orders)
+
+
 # ---------------------------------------------------------------- approximate and sampling
 
 

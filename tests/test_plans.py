@@ -44,6 +44,9 @@ PLANNED = [
     "sample_orders_stratified",
     "fulfilment_stage_durations",
     "repeat_purchase_rate",
+    "seller_delivery_sla",
+    "payment_installment_profile",
+    "customer_cohort_by_identity",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]
 
