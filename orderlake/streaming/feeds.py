@@ -245,8 +245,9 @@ JOINED_SCHEMA = T.StructType(
 JOIN_STATE = "known boolean, customer_id string, purchase string, seen array<string>, pending array<string>"
 
 
-def _line_key(row) -> str:
-    return json.dumps([None if pd.isna(row[c]) else str(row[c]) for c in LINE_COLUMNS])
+def _line_keys(lines: pd.DataFrame) -> list[str]:
+    """Exact text identity of each line (all landed columns), for de-duplication."""
+    return [json.dumps([None if pd.isna(v) else str(v) for v in t]) for t in lines[LINE_COLUMNS].itertuples(index=False, name=None)]
 
 
 def _join_lines(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -264,8 +265,7 @@ def _join_lines(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         customer = None if pd.isna(customer) else customer
         purchase = None if pd.isna(purchase) else purchase
     seen_set = set(seen)
-    for _, line in rows[rows["kind"] == "line"].iterrows():
-        k = _line_key(line)
+    for k in _line_keys(rows[rows["kind"] == "line"]):
         if k not in seen_set:
             seen_set.add(k)
             seen.append(k)
