@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import first_per_key, latest_per_key, split_by_keys
-from ..session import materialize
+from ..session import stored
 from .cleaning import normalize_columns, normalize_location
+from .components import connected_components
 
 
 def merge_latest(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,32 +119,22 @@ def customer_history(customers_raw: DataFrame) -> DataFrame:
     return scd2_history(customer_versions(customers_raw), "customer_id", CUSTOMER_TRACKED)
 
 
-def identity_components(customers_raw: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_components(customers_raw: DataFrame) -> DataFrame:
     """Group accounts linked through shared person ids, transitively.
 
-    Min-label propagation on the bipartite account-person graph: each round gives
-    every person the least label of its accounts and every account the least label
-    of its persons, both as map-side-combined aggregates, so a person with a huge
-    number of accounts never sits in one task whole. Each round's labels are
-    checkpointed to keep the plan short. Rounds stop when no label changes.
+    Every account is linked with the least account of each of its persons (one
+    map-side-combined aggregate, so a person with very many accounts never sits in
+    one task whole); the groups are the connected components of these links.
     """
     edges = customers_raw.select("customer_id", "customer_unique_id").filter(
         F.col("customer_id").isNotNull() & F.col("customer_unique_id").isNotNull()
-    ).distinct()
-    edges = materialize(edges)
+    )
+    edges = stored(edges.distinct(), "identity-edges")
+    least = edges.groupBy("customer_unique_id").agg(F.min("customer_id").alias("least"))
+    groups = connected_components(edges.join(least, "customer_unique_id").select("customer_id", "least"))
     accounts = customers_raw.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-    labels = materialize(accounts.withColumn("label", F.col("customer_id")))
-    for _ in range(max_rounds):
-        person = edges.join(labels, "customer_id").groupBy("customer_unique_id").agg(F.min("label").alias("plabel"))
-        pulled = edges.join(person, "customer_unique_id").groupBy("customer_id").agg(F.min("plabel").alias("nlabel"))
-        nxt = labels.join(pulled, "customer_id", "left").select(
-            "customer_id", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"), (F.col("nlabel") < F.col("label")).alias("_moved")
-        )
-        nxt = materialize(nxt)
-        moved = nxt.filter("_moved").limit(1).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            break
+    labels = accounts.join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+    labels = stored(labels.select("customer_id", F.coalesce("component", "customer_id").alias("label")), "identity-labels")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     persons = edges.join(labels, "customer_id").groupBy("label").agg(F.count_distinct("customer_unique_id").cast("bigint").alias("person_ids"))
     out = labels.join(sizes, "label").join(persons, "label", "left")

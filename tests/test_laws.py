@@ -144,6 +144,14 @@ def test_identity_components_match_union_find(spark):
         assert got[a]["person_ids"] == len(persons)
 
 
+def test_long_chain_of_accounts_is_one_group(spark):
+    # Made-up ids: account i shares one person id with account i + 1, 300 accounts long.
+    rows = [(f"c{i:03d}", f"u{j:03d}") for i in range(300) for j in (i, i + 1)]
+    df = spark.createDataFrame(rows, "customer_id string, customer_unique_id string")
+    got = history.identity_components(df).select("component_id", "component_size", "person_ids").distinct().collect()
+    assert [tuple(r) for r in got] == [("c000", 300, 301)]
+
+
 def test_heavy_hitters_guarantees(spark):
     rnd = random.Random(5)
     values = ["hot"] * 3000 + ["warm"] * 150 + [f"s{rnd.randint(0, 4000)}" for _ in range(6850)] + [None] * 50
