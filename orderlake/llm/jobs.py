@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, packing, quality
+from . import extraction, mixing, near_text, near_vectors, packing, quality, token_counts, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,3 +28,31 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     docs = read(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
     return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    weights = toxicity.train(docs, read(spark, data_dir, "labels"))
+    return toxicity.score(docs, weights).select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, by shingles of two words."""
+    found = near_text.near_duplicates(read(spark, data_dir, "documents").select("doc_id", "text"), words=2, keep_text=False)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extraction.extract(read(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return token_counts.count_tokens(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every vector."""
+    return near_vectors.near_vectors(read(spark, data_dir, "embeddings"))

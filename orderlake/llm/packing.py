@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import PerWord, column_values, tokenizer_json, word_encoder
+from .words import column_values, token_ids, tokenizer_json
 
 
 def first_fit_decreasing(lengths: list[int], room: int) -> list[int]:
@@ -64,11 +65,10 @@ def pack(
     def run(batches: Iterator) -> Iterator:
         from pyspark import TaskContext
 
-        encode = word_encoder(definition.value)
-        ids_of = PerWord(lambda word: b"".join(i.to_bytes(4, "little") for i in encode(word)[0]))
+        tokens = token_ids(definition.value)
         sequence, group, held = TaskContext.get().partitionId() << 33, [], 0
         for doc_id, text in column_values(batches, ["doc_id", "text"]):
-            ids = b"".join(map(ids_of.__getitem__, text.split())) + end
+            ids = tokens.encode(text) + end
             group.append((doc_id, ids))
             held += len(ids) // 4
             if held >= group_tokens:
@@ -88,8 +88,6 @@ def pack(
 
 def _packed(group: list[tuple], sequence: int, most: int, batch_bytes: int = 1 << 25) -> Callable:
     """Yield the pieces of one group as Arrow batches; return the next free sequence number."""
-    import pyarrow as pa
-
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     sizes = [len(ids) // 4 for _, ids in group]
     rests = [i for i, size in enumerate(sizes) if size % most]

@@ -8,7 +8,9 @@ every other occurrence.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column
@@ -29,7 +31,7 @@ def split_words(text: Column) -> Column:
 class PerWord(dict):
     """Values by word, made on first use; forgets all of them when it holds `limit`."""
 
-    def __init__(self, make: Callable[[bytes], object], limit: int = 1 << 20):
+    def __init__(self, make: Callable[[bytes], object], limit: int = 3 << 19):
         super().__init__()
         self.make, self.limit = make, limit
 
@@ -52,22 +54,43 @@ def tokenizer_json(path: str | None = None) -> str:
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
     ids = lambda text: Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
-    if ids("so it\n goes") != ids("so") + ids("it") + ids("goes"):
-        raise ValueError("the tokenizer must drop white space between words")
+    if ids("So it,\n goes") != ids("so") + ids("it") + ids(",") + ids("goes"):
+        raise ValueError("the tokenizer must drop white space between words and ignore case")
     return definition
 
 
-def word_encoder(definition: str) -> Callable[[bytes], tuple[list[int], list[tuple[int, int]]]]:
-    """A function from one word to its token ids and their character spans in the word."""
-    from tokenizers import Tokenizer
+ENDS, PLAIN = b".,;:!?'\"()", frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
+
+
+def _stem(word: bytes) -> bytes:
+    """The word without punctuation marks at its end, where tokens certainly end too."""
+    stem = word.rstrip(ENDS)
+    return stem if stem and stem[-1] in PLAIN else word
+
+
+class TokenIds(PerWord):
+    """Little-endian unsigned 32-bit token ids by word, in one string of bytes."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(definition)
+        ids = lambda word: tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        super().__init__(lambda word: struct.pack(f"<{len(found := ids(word))}I", *found))
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = _stem(word)
+        return super().__missing__(word) if stem == word else self[stem] + self[word[len(stem) :]]
 
-    tokenizer = Tokenizer.from_str(definition)
+    def encode(self, text: bytes) -> bytes:
+        """All ids of a text. The tokenizer ignores case, but for its special tokens."""
+        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
-    def encode(word: bytes) -> tuple[list[int], list[tuple[int, int]]]:
-        found = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-        return found.ids, found.offsets
 
-    return encode
+@lru_cache(maxsize=1)
+def token_ids(definition: str) -> TokenIds:
+    """The ids found so far, shared by the tasks that one worker process runs."""
+    return TokenIds(definition)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
