@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import mixing, packing, quality
+from orderlake.llm import mixing, near_text, packing, quality, toxicity
 from orderlake.session import stored
 
 
@@ -18,6 +18,17 @@ def passing_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return quality.judge(docs).where("kept").select(docs.columns)
 
 
+def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that a classifier learnt from the `labels` table does not take for toxic."""
+    weights = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return toxicity.score(docs, weights).where("predicted = 0").select(docs.columns)
+
+
+def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return near_text.near_duplicates(docs).where("chosen").select(docs.columns)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of the sources starts to take it: 0, 1 or 2 times."""
     sized = docs.withColumn("size", mixing.word_count())
@@ -32,6 +43,8 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", passing_quality),
+    ("toxicity", not_toxic),
+    ("near-duplicates", distinct_texts),
     ("mixing sources", mixed),
     ("packing", packed),
 ]
