@@ -748,7 +748,7 @@ def _quarantine(t: str) -> str:
         null_key += " OR customer_id IS NULL"
     cases = [f"WHEN {null_key} THEN 'null_key'"]
     if t == "purchase_orders":
-        cases.append("WHEN " + " OR ".join(f"({c} IS NOT NULL AND NOT regexp_full_match({_strip(c)}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?'))" for c in ORDER_TS) + " THEN 'bad_timestamp'")
+        cases.append("WHEN " + " OR ".join(f"({c} IS NOT NULL AND {_ts(c)} IS NULL)" for c in ORDER_TS) + " THEN 'bad_timestamp'")
     money = {"order_lines": ["price", "freight_value"], "order_payments": ["payment_value"]}.get(t, [])
     if money:
         cases.append("WHEN " + " OR ".join(f"({c} IS NOT NULL AND NOT regexp_full_match({_strip(c)}, '-?[0-9]+(\\.[0-9]+)?'))" for c in money) + " THEN 'bad_number'")

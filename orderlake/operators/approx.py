@@ -2,21 +2,19 @@
 
 Distinct counts use DataSketches HLL (`hll_sketch_agg`), quantiles use
 Greenwald-Khanna summaries (`percentile_approx`); both merge partial states
-map-side, so memory per task stays bounded whatever the key skew. Heavy hitters
-use Misra-Gries summaries built per Arrow batch inside each task.
+map-side, so memory per task stays bounded whatever the key skew, and so does the
+frequent-items sketch behind the heavy hitters.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import date_of_key
-from ..session import materialize
 
 
 def daily_unique_persons(orders: DataFrame, dim_customers: DataFrame, lg_k: int = 16) -> DataFrame:
@@ -45,43 +43,18 @@ def seller_delivery_quantiles(items: DataFrame, orders: DataFrame, dim_sellers:
     return agg.select("seller_id", "n_orders", F.col("_q")[0].cast("int").alias("p50_days"), F.col("_q")[1].cast("int").alias("p90_days"))
 
 
-def _misra_gries(column: str, capacity: int):
-    """Per-task Misra-Gries summary over Arrow batches, plus the task's row count."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            seen += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        keys = list(counters.index) + [None]
-        yield pd.DataFrame({"key": keys, "cnt": list(counters.values) + [seen], "is_total": [False] * len(counters) + [True]})
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Values of `column` whose share of non-null rows may reach `support`.
+    """Values of `column` that hold at least `support` of its non-null rows, with estimated counts.
 
-    Each task keeps at most ceil(1/error) counters; summed summaries under-count a
-    value by at most error x N. Every value with share >= support is reported, none
-    with share < support - error, and `est_lines` is within error x N of the truth.
+    Counts come from a frequent-items sketch, which merges on every mapper and keeps a
+    bounded number of values. Estimates are within `error` x N of the truth, so no value
+    with a share below `support - 2 * error` is reported.
     """
-    capacity = math.ceil(1.0 / error)
-    summary = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, capacity), "key string, cnt long, is_total boolean"
-    )
-    merged = materialize(summary.groupBy("key", "is_total").agg(F.sum("cnt").alias("cnt")))
-    total = merged.filter("is_total").agg(F.sum("cnt")).first()[0] or 0
-    threshold = (support - error) * total
-    return merged.filter(~F.col("is_total") & (F.col("cnt") >= F.lit(threshold)) & (F.col("cnt") > 0)).select(
-        F.col("key").alias(column), F.col("cnt").cast("double").alias("est_lines")
-    )
+    tracked, most = math.ceil(4 / error), math.ceil(1 / (support - 2 * error))
+    sketch = F.expr(f"approx_top_k({column}, {most}, {tracked})")
+    found = df.where(F.col(column).isNotNull()).agg(F.count(F.lit(1)).alias("_rows"), sketch.alias("_top"))
+    found = found.select("_rows", F.inline("_top").alias("_item", "_count"))
+    return found.where(F.col("_count") >= (support - error) * F.col("_rows")).select(F.col("_item").alias(column), F.col("_count").cast("double").alias("est_lines"))
 
 
 def stratified_sample(df: DataFrame, key: str, fraction: float | Mapping[str, float], seed: int, stratum: str = "order_status") -> DataFrame:

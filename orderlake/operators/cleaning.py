@@ -116,7 +116,10 @@ def clean_customers(df: DataFrame) -> DataFrame:
 
 
 def parse_product_row(df: DataFrame) -> DataFrame:
-    """Per-row product parsing shared by the cleaner and the product history."""
+    """Per-row product parsing shared by the cleaner and the product history.
+
+    A volume too large for its column is NULL.
+    """
     df = normalize_columns(df)
     sizes = {c: parse_decimal(c, 2, 12) for c in PRODUCT_SIZES}
     volume = sizes["product_length_cm"] * sizes["product_height_cm"] * sizes["product_width_cm"]
@@ -126,7 +129,7 @@ def parse_product_row(df: DataFrame) -> DataFrame:
         *[parse_int(c).alias(c) for c in PRODUCT_COUNTS],
         *[v.alias(k) for k, v in sizes.items()],
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
-        F.round(volume, 2).cast("decimal(24,2)").alias("product_volume_cm3"),
+        F.round(volume, 2).try_cast("decimal(24,2)").alias("product_volume_cm3"),
     )
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import (
     is_decimal_text,
-    is_timestamp_text,
     month_start,
     parse_decimal,
     parse_int,
@@ -163,12 +162,8 @@ MAX_LENGTHS = {
     "sellers": {"seller_id": 50, "seller_zip_code_prefix": 10, "seller_city": 100, "seller_state": 5},
 }
 NOT_NULL = {"purchase_orders": ["customer_id"], "order_lines": ["product_id"]}
-# Columns stored as decimal(10,2), with the parse rule for each.
-PRECISION_COLUMNS = {
-    "order_lines": {"price": parse_money, "freight_value": parse_money},
-    "order_payments": {"payment_value": parse_money},
-    "products": {c: (lambda c: parse_decimal(c, 2, 12)) for c in PRODUCT_SIZES},
-}
+# Columns stored as decimal(10,2).
+PRECISION_COLUMNS = {"order_lines": ["price", "freight_value"], "order_payments": ["payment_value"], "products": PRODUCT_SIZES}
 DECIMAL_10_2_LIMIT = 100_000_000
 
 
@@ -186,8 +181,10 @@ def table_constraints(df: DataFrame, table: str) -> DataFrame:
         checks.append((c, "not_null", F.col(c).isNull()))
     for c, n in MAX_LENGTHS.get(table, {}).items():
         checks.append((c, "max_length", F.length(c) > n))
-    for c, parse in PRECISION_COLUMNS.get(table, {}).items():
-        checks.append((c, "precision", F.abs(parse(c)) >= DECIMAL_10_2_LIMIT))
+    for c in PRECISION_COLUMNS.get(table, []):
+        # Numbers with too many digits for the widest decimal are over the limit too.
+        over = F.coalesce(F.abs(parse_decimal(c, 2, 36)) >= DECIMAL_10_2_LIMIT, F.lit(True))
+        checks.append((c, "precision", is_decimal_text(c) & over))
     names = [f"_c{i}" for i in range(len(checks))]
     wide = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(n) for n, (_, _, cond) in zip(names, checks)])
     rows = F.array(
@@ -291,7 +288,7 @@ def quarantine_reason(df: DataFrame, table: str, order_ids: DataFrame | None = N
         null_key = null_key | F.col("customer_id").isNull()
     cases = [(null_key, "null_key")]
     if table == "purchase_orders":
-        bad_ts = reduce(lambda a, b: a | b, [F.col(c).isNotNull() & ~is_timestamp_text(c) for c in ORDER_TIMESTAMPS])
+        bad_ts = reduce(lambda a, b: a | b, [F.col(c).isNotNull() & parse_timestamp(c).isNull() for c in ORDER_TIMESTAMPS])
         cases.append((bad_ts, "bad_timestamp"))
     money = MONEY_COLUMNS.get(table, [])
     if money:
@@ -334,12 +331,11 @@ def unparseable_values(df: DataFrame, table: str, samples: int = 5) -> DataFrame
     counts = long.groupBy("column_name").agg(
         F.count("value").alias("non_null_rows"), F.count_if("bad").alias("bad_rows")
     )
-    # One candidate per (column, hash bucket), found by a map-side-combined min, so a
-    # column with millions of distinct bad texts never sorts them in one task.
-    buckets = max(16, 2 * samples)
-    bad = long.filter("bad").withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(buckets)))
-    candidates = bad.groupBy("column_name", "_b").agg(F.min("value").alias("value"))
-    ranked = candidates.withColumn("_r", F.row_number().over(Window.partitionBy("column_name").orderBy("value")))
+    # The least distinct texts, ranked within hash buckets first, so a column with
+    # millions of distinct bad texts never sorts them in one task.
+    bad = long.filter("bad").select("column_name", "value").distinct().withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(64)))
+    within = F.row_number().over(Window.partitionBy("column_name", "_b").orderBy("value"))
+    ranked = bad.withColumn("_r", within).filter(F.col("_r") <= samples).withColumn("_r", F.row_number().over(Window.partitionBy("column_name").orderBy("value")))
     examples = ranked.filter(F.col("_r") <= samples).groupBy("column_name").agg(F.sort_array(F.collect_list("value")).alias("sample_values"))
     out = counts.join(examples, "column_name", "left")
     return out.select(

@@ -11,6 +11,7 @@ loaded twice.
 from __future__ import annotations
 
 import json
+import logging
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -36,6 +37,8 @@ METRIC_KEYS = {
     "seller_performance": ["report_month", "seller_id"],
 }
 
+log = logging.getLogger(__name__)
+
 
 def transform_all(raw: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Clean every dataset (unknown ones pass through), write each under
@@ -66,7 +69,7 @@ def load_staging(datasets: Mapping[str, DataFrame], staging_dir: str) -> DataFra
             n = write_table(df, f"{staging_dir}/{name}", "replace")
             rows.append((name, n, "success", None))
         except Exception as exc:
-            rows.append((name, 0, "failed", str(exc)[:500]))
+            rows.append((name, 0, "failed", str(exc)))
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, status string, error string")
 
 
@@ -115,6 +118,7 @@ def run_all_metrics(spark: SparkSession, builders: Mapping, metrics_dir: str) ->
             n = metric_refresh(VersionedTable(spark, f"{metrics_dir}/{name}"), build(), METRIC_KEYS[name])
             rows.append((name, "success", n))
         except Exception:
+            log.exception("refreshing %s failed", name)
             rows.append((name, "failed", 0))
     return spark.createDataFrame(rows, "metric_name string, status string, rows_affected bigint")
 

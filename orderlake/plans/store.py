@@ -1,12 +1,12 @@
 """Stored tables on plain Parquet: append / replace / refuse writes and keyed upserts.
 
 Parquet folders cannot be rewritten while they are read, and have no MERGE. A
-stored table is therefore a folder of immutable versions (`v000001`, ...) plus a
-`_CURRENT` pointer file; an upsert reads the current version, writes the merged
-result as the next version and then replaces the pointer, so readers see either
-the old or the new table, never a half-written one. A writer holds an exclusive
-lock file while it publishes, so a second concurrent writer fails instead of
-racing on the pointer.
+stored table is therefore a folder of immutable versions and a log of commits: small
+files numbered from 1 that name the version to read and are never changed or removed.
+An upsert reads the current version, writes the merged result as a new version and
+adds the next commit. A stop at any point leaves the last commit in force, and the
+next writer can go on at once. Of two writers that start from the same commit, the
+second fails instead of undoing the first one's work.
 """
 
 from __future__ import annotations
@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ordering import latest_per_key, split_by_keys
-from ..session import create_exclusive, delete_own_path, path_exists, read_text_file, write_text_file_atomic
+from ..session import list_names, path_exists, read_text_file, write_text_file_atomic
 
-POINTER = "_CURRENT"
-LOCK = "_WRITER"
+COMMITS = "_commits"
 
 
-class TableLocked(RuntimeError):
-    """Another writer holds the table."""
+class WriteConflict(RuntimeError):
+    """Another writer committed first."""
 
 
 def write_counted(df: DataFrame, writer_fn) -> int:
@@ -68,12 +67,16 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def last_commit(self) -> int:
+        """Number of the commit in force; 0 before the first."""
+        return max((int(name) for name in list_names(self.spark, f"{self.path}/{COMMITS}") if name.isdigit()), default=0)
+
     def current(self) -> str | None:
-        name = read_text_file(self.spark, f"{self.path}/{POINTER}")
-        return f"{self.path}/{name.strip()}" if name else None
+        number = self.last_commit()
+        return f"{self.path}/{read_text_file(self.spark, f'{self.path}/{COMMITS}/{number:09d}')}" if number else None
 
     def exists(self) -> bool:
-        return self.current() is not None
+        return self.last_commit() > 0
 
     def read(self) -> DataFrame:
         cur = self.current()
@@ -81,44 +84,27 @@ class VersionedTable:
             raise FileNotFoundError(f"no published version of {self.path}")
         return self.spark.read.parquet(cur)
 
-    def _next_name(self) -> str:
-        cur = self.current()
-        n = int(cur.rsplit("/v", 1)[1]) + 1 if cur else 1
-        return f"v{n:06d}"
-
-    def publish(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Write `df` as the next version and make it current. Returns its row count.
+    def publish(self, df: DataFrame, partition_by: Sequence[str] = (), after: int | None = None) -> int:
+        """Write `df` as a new version and make it current. Returns its row count.
 
-        The next version's folder is not visible until the pointer moves, so a
-        retried publish may overwrite a half-written folder left by a failed one.
-        With `partition_by`, readers filtering on those columns read only the
-        matching folders.
+        `after` is the commit that `df` was made from; if another one was added since,
+        WriteConflict is raised and the table stays as it is. With `partition_by`, readers
+        filtering on those columns read only the matching folders.
         """
-        token = uuid.uuid4().hex
-        lock = f"{self.path}/{LOCK}"
-        if not create_exclusive(self.spark, lock, token):
-            raise TableLocked(f"{self.path} is being written by another writer (remove {lock} if that writer is gone)")
-        try:
-            return self._publish(df, partition_by)
-        finally:
-            if read_text_file(self.spark, lock) == token:
-                delete_own_path(self.spark, lock)
-
-    def _publish(self, df: DataFrame, partition_by: Sequence[str]) -> int:
-        name, rows = self.stage(df, partition_by)
+        name, rows = self.stage(df, partition_by, after)
         self.commit(name)
         return rows
 
-    def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[str, int]:
-        """Write `df` as the next version without making it current.
+    def stage(self, df: DataFrame, partition_by: Sequence[str] = (), after: int | None = None) -> tuple[str, int]:
+        """Write `df` as a new version without making it current.
 
         Returns the version name and its row count; `commit(name)` publishes it.
-        Staging again before a commit overwrites the staged folder.
         """
-        name = self._next_name()
+        number = (self.last_commit() if after is None else after) + 1
+        name = f"v{number:09d}-{uuid.uuid4().hex[:12]}"
 
         def write(d: DataFrame) -> None:
-            w = d.write.mode("overwrite")
+            w = d.write
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.parquet(f"{self.path}/{name}")
@@ -126,10 +112,12 @@ class VersionedTable:
         return name, write_counted(df, write)
 
     def commit(self, name: str) -> None:
-        """Make a staged version current (an atomic pointer replacement)."""
+        """Make a staged version current. Committing the current version again changes nothing."""
         if not path_exists(self.spark, f"{self.path}/{name}"):
             raise FileNotFoundError(f"no staged version {name} of {self.path}")
-        write_text_file_atomic(self.spark, f"{self.path}/{POINTER}", name)
+        commit = f"{self.path}/{COMMITS}/{name[1:10]}"
+        if not write_text_file_atomic(self.spark, commit, name, replace=False) and read_text_file(self.spark, commit) != name:
+            raise WriteConflict(f"{self.path} was changed by another writer")
 
 
 def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -170,11 +158,12 @@ def upsert(table: VersionedTable, batch: DataFrame, keys: Sequence[str], order_b
     if not batch.filter(null_key).isEmpty():
         raise ValueError(f"upsert batch has NULL values in key columns {keys}")
     last = latest_per_key(batch, keys, order_by) if order_by else batch.dropDuplicates(keys)
-    if not table.exists():
-        return table.publish(last)
+    after = table.last_commit()
+    if not after:
+        return table.publish(last, after=after)
     obs = Observation("batch_keys")
     last = last.observe(obs, F.count(F.lit(1)).alias("rows"))
-    table.publish(merge_rows(table.read(), last, keys))
+    table.publish(merge_rows(table.read(), last, keys), after=after)
     return int(obs.get["rows"])
 
 
@@ -183,9 +172,10 @@ def metric_refresh(table: VersionedTable, produced: DataFrame, keys: Sequence[st
 
     Returns the number of rows the metric produced.
     """
-    if not table.exists():
-        return table.publish(produced)
+    after = table.last_commit()
+    if not after:
+        return table.publish(produced, after=after)
     obs = Observation("produced")
     produced = produced.observe(obs, F.count(F.lit(1)).alias("rows"))
-    table.publish(merge_rows(table.read(), produced, keys))
+    table.publish(merge_rows(table.read(), produced, keys), after=after)
     return int(obs.get["rows"])

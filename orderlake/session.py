@@ -104,41 +104,35 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_file_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file by writing a sibling and renaming it over the target.
+def write_text_file_atomic(spark: SparkSession, path: str, text: str, replace: bool = True) -> bool:
+    """Write a small text file whole or not at all, by one rename.
 
-    Used to publish table versions: readers see either the old or the new pointer.
+    A file of that name is replaced in the same step, so readers see the old or the new
+    text and never none. With `replace=False` an existing file stays, and False is returned.
     """
     fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    tmp = hadoop.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
-
-
-def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file only if it does not exist; False when it already does."""
-    fs, p = _fs(spark, path)
+    rename = getattr(hadoop, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE if replace else rename.NONE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
     try:
-        out = fs.create(p, False)
+        files.rename(fs.makeQualified(tmp), fs.makeQualified(p), how)
     except Exception:
+        fs.delete(tmp, False)
+        if replace or not fs.exists(p):
+            raise
         return False
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
     return True
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it does not exist."""
     fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []

@@ -140,7 +140,7 @@ def late_row_routing(orders_raw: DataFrame, max_lag_days: int = 30) -> DataFrame
     landing more than `max_lag_days` after it, NULL otherwise."""
     purchase = parse_timestamp("order_purchase_timestamp")
     seconds = F.timestamp_diff("SECOND", purchase, F.col("loaded_at"))
-    reason = F.when(purchase.isNull(), "no_event_time").when(seconds > max_lag_days * 86400, "late")
+    reason = F.when(purchase.isNull(), "no_event_time").when(F.col("loaded_at") > purchase + F.expr(f"INTERVAL '{max_lag_days}' DAY"), "late")
     lag = F.when(purchase.isNotNull(), F.floor(seconds / 86400).cast("int"))
     return orders_raw.select(
         "order_id", "order_purchase_timestamp", "loaded_at", lag.alias("lag_days"), reason.alias("reason"), *[c for c in orders_raw.columns if c not in ("order_id", "order_purchase_timestamp", "loaded_at")]

@@ -37,25 +37,21 @@ def test_clean_orders_drops_keyless_rows_and_parses(spark):
     assert o4["order_purchase_timestamp"] is None and o4["order_year"] is None and o4["order_day_of_week"] is None
 
 
-def test_clean_order_items_money_and_ratio(spark):
+def test_order_lines_keep_bad_money_as_zero_and_drop_negative_prices(spark):
     schema = "order_id string, order_item_id int, product_id string, seller_id string, shipping_limit_date string, price string, freight_value string, loaded_at timestamp_ntz"
-    # Made-up order lines; "12,50" and "n/a" are deliberately malformed money.
-    rows = [
-        ("o1", 1, "p1", "s1", "2020-01-01", "29.99", "5.00", TS),
-        ("o1", 2, "p2", "s1", "2020-01-01", "-1.00", "5.00", TS),
-        ("o2", 1, "p3", "s2", "2020-01-01", "49.99", "8.50", TS),
-        ("o3", 1, "p4", "s2", "2020-01-01", "12,50", "n/a", TS),
-        ("o4", 1, None, "s2", "2020-01-01", "1.00", "1.00", TS),
-        ("o5", 1, "p5", "s2", "2020-01-01", "0.50", "0.01", TS),
-    ]
-    out = {r["order_id"]: r for r in cleaning.clean_order_items(spark.createDataFrame(rows, schema)).collect()}
-    assert set(out) == {"o1", "o2", "o3", "o5"}
-    assert out["o1"]["total_item_value"] == Decimal("34.99") and out["o1"]["freight_ratio"] == 0.1429
-    assert out["o2"]["total_item_value"] == Decimal("58.49") and out["o2"]["freight_ratio"] == 0.1453
-    assert out["o3"]["price"] == Decimal("0.00") and out["o3"]["freight_ratio"] is None
-    # 0.01 / 0.51 = 0.0196078... ; half-to-even matters only on exact ties
-    assert out["o5"]["freight_ratio"] == 0.0196
-    assert out["o1"]["shipping_limit_date"] == "2020-01-01"
+    # Made-up money texts, some deliberately malformed, with the price, total and freight share expected of each.
+    cases = {
+        "3": ("1", "3.00", "4.00", 0.25),
+        " 7.125 ": ("0.875", "7.13", "8.01", 0.1099),
+        "free": ("2.40", "0.00", "2.40", 1.0),
+        "6,80": ("-", "0.00", "0.00", None),
+        "9": ("-3", "9.00", "6.00", -0.5),
+    }
+    rows = [(text, 1, "p", None, "soon", text, freight, TS) for text, (freight, *_) in cases.items()]
+    rows += [("below zero", 1, "p", None, None, "-0.01", "9", TS), ("no product", 1, None, None, None, "3", "1", TS), (None, 1, "p", None, None, "3", "1", TS)]
+    out = cleaning.clean_order_items(spark.createDataFrame(rows, schema)).collect()
+    found = {r["order_id"]: (str(r["price"]), str(r["total_item_value"]), r["freight_ratio"]) for r in out}
+    assert found == {text: tuple(expected) for text, (_, *expected) in cases.items()}
 
 
 def test_freight_ratio_ties_round_to_even(spark):
@@ -100,3 +96,11 @@ def test_clean_products_unknown_category_and_volume(spark):
     assert out["p2"]["product_name_lenght"] == 40 and out["p2"]["product_weight_g"] == Decimal("1200.00")
     assert out["p3"]["product_category_name"] == "" and out["p3"]["product_name_lenght"] is None and out["p3"]["product_volume_cm3"] is None
     assert None in out
+
+
+def test_volume_that_overflows_is_null(spark):
+    names = ["product_id", "product_category_name", *cleaning.PRODUCT_COUNTS, *cleaning.PRODUCT_SIZES]
+    row = ("p1", "toys", *["1"] * len(cleaning.PRODUCT_COUNTS), *["99999999"] * len(cleaning.PRODUCT_SIZES), TS)
+    df = spark.createDataFrame([row], ", ".join(f"{c} string" for c in names) + ", loaded_at timestamp_ntz")
+    found = cleaning.clean_products(df).first()
+    assert found["product_volume_cm3"] is None and found["product_length_cm"] == Decimal("99999999.00")

@@ -259,15 +259,33 @@ def test_first_month_retention_is_one_and_items_reconcile(spark, small_dir):
     assert orders.filter(F.col("p").isNotNull() & (F.col("p") != F.col("total_revenue"))).count() == 0
 
 
-def test_second_writer_is_refused(spark):
-    from orderlake.session import create_exclusive
-
-    table = store.VersionedTable(spark, f"{work_dir(spark, 'test-lock')}/t")
-    table.publish(spark.createDataFrame([(1,)], "x int"))
-    assert create_exclusive(spark, f"{table.path}/_WRITER", "someone-else")
-    with pytest.raises(store.TableLocked):
-        table.publish(spark.createDataFrame([(2,)], "x int"))
-    assert [r[0] for r in table.read().collect()] == [1]
+def test_second_writer_from_the_same_commit_is_refused(spark):
+    table = store.VersionedTable(spark, f"{work_dir(spark, 'test-conflict')}/t")
+    one = lambda x: spark.createDataFrame([(x,)], "x int")
+    table.publish(one(1))
+    slow, _ = table.stage(one(2))
+    table.publish(one(3))
+    with pytest.raises(store.WriteConflict):
+        table.commit(slow)
+    assert [r[0] for r in table.read().collect()] == [3]
+
+
+def test_writer_stopped_before_its_commit_leaves_the_table_and_blocks_nobody(spark):
+    table = store.VersionedTable(spark, f"{work_dir(spark, 'test-stop')}/t")
+    rows = lambda *keys: spark.createDataFrame([(k, 1) for k in keys], "k string, n int")
+    store.upsert(table, rows("a", "b"), ["k"], ())
+    table.stage(rows("lost"))  # the writer ends here
+    assert {r["k"] for r in table.read().collect()} == {"a", "b"}
+    store.upsert(table, rows("c"), ["k"], ())
+    assert {r["k"] for r in table.read().collect()} == {"a", "b", "c"}
+
+
+def test_rows_a_moment_over_the_lag_are_late(spark):
+    from orderlake.streaming.feeds import late_row_routing
+
+    at = lambda micros: dt.datetime(2021, 3, 31, 8, 0, 0, micros)
+    df = spark.createDataFrame([("on time", "2021-03-01 08:00:00", at(0)), ("late", "2021-03-01 08:00:00", at(1))], "order_id string, order_purchase_timestamp string, loaded_at timestamp_ntz")
+    assert {r["order_id"]: r["reason"] for r in late_row_routing(df).collect()} == {"on time": None, "late": "late"}
 
 
 def test_build_warehouse_twice_gives_same_tables(spark, small_dir):

@@ -11,68 +11,65 @@ def one(df):
     return rows[0]
 
 
-def test_nulls_under_threshold(spark):
-    df = spark.createDataFrame([(None,)] + [(str(i),) for i in range(9)], "id string")
-    r = one(quality.check_nulls(df, "t", ["id"], 15.0))
-    assert (r["null_rows"], r["null_pct"], r["passed"]) == (1, 10.0, True)
+def table(spark, schema, *rows):
+    return spark.createDataFrame(list(rows), schema)
 
 
-def test_nulls_over_threshold(spark):
-    df = spark.createDataFrame([(None,), (None,), (None,), ("a",)], "id string")
-    r = one(quality.check_nulls(df, "t", ["id"], 5.0))
-    assert (r["null_rows"], r["null_pct"], r["passed"]) == (3, 75.0, False)
+def test_null_share_counts_nulls_only_and_includes_the_threshold(spark):
+    # 2 of 40 postal codes are missing, exactly the 5 percent allowed; blank text is a value.
+    codes = table(spark, "zip string, city string", *[(None if i in (7, 31) else " ", "lund" if i else None) for i in range(40)])
+    found = {r["column_name"]: (r["null_rows"], r["null_pct"], r["passed"]) for r in quality.check_nulls(codes, "stops", ["zip", "city"], 5.0).collect()}
+    assert found == {"zip": (2, 5.0, True), "city": (1, 2.5, True)}
+    assert not one(quality.check_nulls(codes, "stops", ["zip"], 4.99))["passed"]
 
 
-def test_nulls_missing_column_fails(spark):
-    df = spark.createDataFrame([("a",)], "id string")
-    r = one(quality.check_nulls(df, "t", ["missing"], 5.0))
-    assert r["null_pct"] is None and r["passed"] is False
+def test_null_share_is_unknown_without_rows_or_column(spark):
+    depots = table(spark, "depot string", ("north",), ("south",))
+    for df, column in ((depots, "region"), (depots.where("depot = 'west'"), "depot")):
+        found = one(quality.check_nulls(df, "depots", [column], 100.0))
+        assert (found["null_pct"], found["passed"]) == (None, False)
 
 
-def test_nulls_empty_input_fails(spark):
-    df = spark.createDataFrame([], "id string")
-    r = one(quality.check_nulls(df, "t", ["id"], 5.0))
-    assert r["null_pct"] is None and r["passed"] is False
+def test_every_row_beyond_the_first_of_a_key_is_a_duplicate(spark):
+    # Keys: (7, x) three times, (7, null) twice, (null, null) twice; "X" differs from "x".
+    keys = [(7, "x")] * 3 + [(7, None)] * 2 + [(None, None)] * 2 + [(7, "X")]
+    found = one(quality.check_duplicates(table(spark, "shelf int, slot string", *keys), "slots", ["shelf", "slot"]))
+    assert (found["duplicate_count"], found["duplicate_pct"], found["passed"]) == (4, 50.0, False)
+    assert one(quality.check_duplicates(table(spark, "shelf int, slot string", *set(keys)), "slots", ["shelf", "slot"]))["passed"]
 
 
-def test_duplicates(spark):
-    df = spark.createDataFrame([("a",), ("b",), ("c",)], "order_id string")
-    r = one(quality.check_duplicates(df, "t", ["order_id"]))
-    assert (r["duplicate_count"], r["passed"]) == (0, True)
-    df2 = df.union(spark.createDataFrame([("a",)], "order_id string"))
-    r2 = one(quality.check_duplicates(df2, "t", ["order_id"]))
-    assert (r2["duplicate_count"], r2["duplicate_pct"], r2["passed"]) == (1, 25.0, False)
+def test_orphans_are_counted_per_row_and_null_needs_a_null_parent(spark):
+    routes = table(spark, "depot string", ("north",), ("north",), ("South",), (None,), ("east",), ("east",), ("east",), ("north",))
+    depots = table(spark, "code string", ("north",), ("north",), ("south",))
+    found = one(quality.check_referential_integrity(routes, "depot", depots, "code", "routes.depot"))
+    assert (found["orphan_count"], found["orphan_pct"], found["passed"]) == (5, 62.5, False)
+    with_null = depots.union(table(spark, "code string", (None,)))
+    assert one(quality.check_referential_integrity(routes, "depot", with_null, "code", "routes.depot"))["orphan_count"] == 4
 
 
-def test_duplicate_null_keys_are_equal(spark):
-    df = spark.createDataFrame([(None, 1), (None, 1), ("a", None), ("a", None)], "k string, j int")
-    assert one(quality.check_duplicates(df, "t", ["k", "j"]))["duplicate_count"] == 2
+def test_range_bounds_are_allowed_values(spark):
+    tilts = table(spark, "tilt double", (-4.5,), (0.25,), (None,), (12.0,), (-4.5,))
+    check = lambda low: one(quality.check_value_range(tilts, "panels", "tilt", F.col("tilt"), low))
+    assert (check(0.25)["violations"], check(0.25)["min_value"], check(0.25)["max_value"]) == (2, -4.5, 12.0)
+    assert check(-4.5)["passed"] and not check(-4.4)["passed"]
 
 
-def test_referential_integrity(spark):
-    parent = spark.createDataFrame([("o1",), ("o2",)], "order_id string")
-    child = spark.createDataFrame([("o1", 1), ("o2", 1)], "order_id string, item_id int")
-    assert one(quality.check_referential_integrity(child, "order_id", parent, "order_id", "r"))["orphan_count"] == 0
-    child2 = spark.createDataFrame([("o1", 1), ("o9", 1)], "order_id string, item_id int")
-    r = one(quality.check_referential_integrity(child2, "order_id", parent, "order_id", "r"))
-    assert (r["orphan_count"], r["orphan_pct"], r["passed"]) == (1, 50.0, False)
+def test_impossible_dates_are_quarantined(spark):
+    # Made-up orders; the first two have a well-formed but impossible date.
+    dates = ["2021-02-30", "0000-00-00 00:00:00", "2021-02-28", None, "28/02/2021 10:00"]
+    columns = ["order_id", "customer_id", *quality.ORDER_TIMESTAMPS]
+    rows = [(f"o{i}", "c", d, *[None] * (len(columns) - 3)) for i, d in enumerate(dates)]
+    found = quality.quarantine_reason(table(spark, ", ".join(f"{c} string" for c in columns), *rows), "purchase_orders")
+    assert [r["reason"] for r in found.orderBy("order_id").collect()] == ["bad_timestamp", "bad_timestamp", None, None, "bad_timestamp"]
 
 
-def test_null_child_matches_null_parent(spark):
-    parent = spark.createDataFrame([(None,), ("a",)], "k string")
-    child = spark.createDataFrame([(None,), (None,)], "k string")
-    assert one(quality.check_referential_integrity(child, "k", parent, "k", "r"))["orphan_count"] == 0
-    parent2 = spark.createDataFrame([("a",)], "k string")
-    assert one(quality.check_referential_integrity(child, "k", parent2, "k", "r"))["orphan_count"] == 2
-
-
-def test_value_ranges(spark):
-    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,)], "price double")
-    r = one(quality.check_value_range(df, "t", "price", F.col("price"), 0))
-    assert (r["violations"], r["min_value"], r["max_value"], r["passed"]) == (0, 1.0, 3.0, True)
-    df2 = df.union(spark.createDataFrame([(-1.0,), (None,)], "price double"))
-    r2 = one(quality.check_value_range(df2, "t", "price", F.col("price"), 0))
-    assert (r2["violations"], r2["min_value"], r2["passed"]) == (1, -1.0, False)
+def test_precision_violations_have_no_upper_limit(spark):
+    # Made-up weights: at the limit, just below it, far over it, and more digits than any decimal holds.
+    weights = ["100000000", "99999999.99", "20000000000", "9" * 60, "-100000000.00", "n/a", None]
+    names = ["product_id", "product_category_name", *quality.PRODUCT_SIZES]
+    rows = [(f"p{i}", "toys", w, *[None] * (len(names) - 3)) for i, w in enumerate(weights)]
+    found = quality.table_constraints(table(spark, ", ".join(f"{c} string" for c in names), *rows), "products")
+    assert found.where(f"rule = 'precision' and column_name = '{quality.PRODUCT_SIZES[0]}'").first()["violations"] == 4
 
 
 def test_suite_and_summary_on_dirty_cleaned_data(spark):
