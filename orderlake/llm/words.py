@@ -53,7 +53,8 @@ def tokenizer_json(path: str | None = None) -> str:
 
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
-    ids = lambda text: Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    tokenizer = Tokenizer.from_str(definition)
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     if ids("So it,\n goes") != ids("so") + ids("it") + ids(",") + ids("goes"):
         raise ValueError("the tokenizer must drop white space between words and ignore case")
     return definition
