@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import materialize, stored
 from .words import split_words
 
 # Points are multiples of the golden ratio in units of 2^-30: every value once in 2^30 steps.
@@ -137,7 +137,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: fl
     files, not on chance, so reruns agree. An empty table gives an empty result.
     """
     names = [c for c in docs.columns if c not in ("source_size", "target", "taken")]
-    rows = stored(docs.select(*names, F.monotonically_increasing_id().alias("_row")), "mix-documents")
+    rows = materialize(docs.select(*names, F.monotonically_increasing_id().alias("_row")))
     sizes = rows.select(F.col("_row").alias("row"), "source", "size")
     targets = stored(source_targets(sizes, cyclic_weights(sizes, weights), share, repeats), "mix-targets")
     taken = taken_words(sizes, targets, block_words).withColumnRenamed("row", "_row")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import materialize, stored
 from .words import split_words
 
 # Rules that reject a document wherever it comes from.
@@ -74,12 +74,15 @@ def host_verdicts(rows: DataFrame, host: str = "source", failed: str = "failed")
     do not differ, every host gets the mean. Null is a host of its own.
     """
     hosts = rows.groupBy(host).agg(F.count(F.lit(1)).alias("documents"), F.count_if(F.col(failed)).alias("failures"))
+    hosts = stored(hosts, "quality-hosts")
     rate = F.col("failures") / F.col("documents")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("spread"))
-    weight = F.when(F.col("spread") > 0, F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("spread") - 1, F.lit(0.0)))
-    shrunk = F.coalesce((F.col("failures") + F.col("mean") * weight) / (F.col("documents") + weight), "mean")
-    judged = hosts.join(F.broadcast(prior), how="cross").withColumn("failure_rate", shrunk)
-    return judged.select(host, "documents", "failures", "failure_rate", (F.col("failure_rate") > MAX_HOST_FAILURES).alias("distrusted"))
+    mean, spread = hosts.agg(F.coalesce(F.avg(rate), F.lit(0.0)), F.coalesce(F.var_samp(rate), F.lit(0.0))).first()
+    if spread:
+        weight = max(mean * (1 - mean) / spread - 1, 0.0)
+        shrunk = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
+    else:
+        shrunk = F.lit(mean)
+    return hosts.withColumn("failure_rate", shrunk).withColumn("distrusted", F.col("failure_rate") > MAX_HOST_FAILURES)
 
 
 def judge(docs: DataFrame, host: str = "source", keep_text: bool = True) -> DataFrame:
@@ -98,7 +101,7 @@ def judge(docs: DataFrame, host: str = "source", keep_text: bool = True) -> Data
     )
     counted = with_counts(docs).withColumn("base_failed", failed)
     counted = counted if keep_text else counted.drop("text")
-    counted = stored(counted.withColumn("_failed", F.col("base_failed") | over(1.0)), "quality-counts")
+    counted = materialize(counted.withColumn("_failed", F.col("base_failed") | over(1.0)))
     hosts = host_verdicts(counted, host, "_failed").select(F.col(host).alias("_host"), F.col("distrusted").alias("_distrusted"))
     judged = counted.join(hosts, F.col(host).eqNullSafe(F.col("_host")), "left").withColumn("distrusted", F.col("_distrusted"))
     rejected = F.col("_failed") | (F.col("distrusted") & over(TIGHTER))
