@@ -62,7 +62,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, prior: float, rounds: int = 12, b
     return weights * np.append(scale, 1)
 
 
-def _evidence(rows: list[np.ndarray], toxic: np.ndarray, least: float = 2.5) -> np.ndarray:
+def _evidence(rows: list[np.ndarray], toxic: np.ndarray, least: float = 3.0) -> np.ndarray:
     """Log ratio of each feature's shares of toxic and other texts; 0 below `least` standard errors."""
     texts = lambda kind: np.bincount(np.concatenate([np.unique(r) for r, t in zip(rows, toxic, strict=True) if t == kind] or [rows[0][:0]]), minlength=1 << BITS)
     sure, rest, n, m = texts(True), texts(False), toxic.sum(), (~toxic).sum()
@@ -92,7 +92,10 @@ def train(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
     toxic = pick(known.where("toxic = 1"), MAX_TOXIC).withColumn("sure", F.lit(True))
     others = pick(docs.where(~held_out(F.col("doc_id"))), MAX_UNLABELLED).withColumn("sure", F.lit(False))
     sample = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).join(F.broadcast(toxic.union(others)), "doc_id")
-    sample = sample.select("text", "sure", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CLASSIFIERS)).alias("part"))
+    # Each classifier learns from all toxic texts and a part of the others.
+    own = F.array(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CLASSIFIERS)).cast("int"))
+    every = F.array(*map(F.lit, range(CLASSIFIERS)))
+    sample = sample.select("text", "sure", F.explode(F.when(F.col("sure"), every).otherwise(own)).alias("part"))
 
     def run(group):
         weights = fit(group.column("text").to_pylist(), group.column("sure").to_numpy(), prior)
