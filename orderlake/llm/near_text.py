@@ -4,8 +4,10 @@ Every text is a set of word shingles. Each tree of the forest orders the sets by
 signature of its own, a list of minimum hashes; the more alike two sets are, the longer
 the prefix that they have in common, so neighbours in the order are the candidates.
 Crowded regions of a tree are thereby told apart by long prefixes and sparse ones by
-short prefixes. Candidates are confirmed on the full sets. Equal sets are one member of
-the forest, however many texts have them.
+short prefixes. Where more sets share a prefix than are neighbours, those that the
+neighbours did not bring together are compared by their whole signatures. Candidates are
+confirmed on the full sets. Equal sets are one member of the forest, however many texts
+have them.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ TREES, LEVELS = 24, 8
 # Candidates share at least LEAST levels of a tree (8 bytes), and are among the next
 # NEIGHBOURS in its order.
 LEAST, NEIGHBOURS = 4, 3
+# Sets of a crowded region compared at once.
+BLOCK = 2048
 FACTORS = (np.random.default_rng(7).integers(1, 1 << 31, TREES * LEVELS) * 2 + 1).astype(np.uint32)
 
 
@@ -89,9 +93,10 @@ def _alike(words: int, percent: int):
 
 
 def _neighbours(batches: Iterator) -> Iterator:
-    """Pairs of near rows in the order given, and the rows at both ends for the next step.
+    """Pairs of near rows in the order given, the rows at both ends for the next step, and crowded regions.
 
     Rows are `tree`, `levels` and `member`; pairs fill `a` and `b`, ends the other columns.
+    A region with more rows than are paired fills `tree` and `levels`, its first LEAST ones.
     """
     kind = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("tree", pa.int8()), ("levels", pa.binary()), ("member", pa.int64())])
     none = lambda n, t: pa.nulls(n, t)
@@ -107,35 +112,97 @@ def _neighbours(batches: Iterator) -> Iterator:
             continue
         rows = pa.Table.from_batches([batch]).select(["tree", "levels", "member"])
         if not begun:
-            yield ends(rows.slice(0, NEIGHBOURS))
+            yield ends(rows.slice(0, NEIGHBOURS + 1))
             begun = True
         rows = pa.concat_tables([last, rows]).combine_chunks() if last else rows
         held = len(last) if last else 0
         levels = np.frombuffer(b"".join(rows.column("levels").to_pylist()), np.uint64).reshape(len(rows), -1)[:, 0]
         tree, member = rows.column("tree").to_numpy(), rows.column("member").to_numpy()
-        for gap in range(1, NEIGHBOURS + 1):
+        for gap in range(1, NEIGHBOURS + 2):
             near = np.flatnonzero((levels[gap:] == levels[:-gap]) & (tree[gap:] == tree[:-gap]))
             near = near[near + gap >= held]
+            if gap > NEIGHBOURS:
+                near = near[np.flatnonzero(np.append(True, (levels[near[1:]] != levels[near[:-1]]) | (tree[near[1:]] != tree[near[:-1]]))[: len(near)])]
+                region = [pa.array(tree[near], pa.int8()), pa.array([x.tobytes() for x in levels[near]], pa.binary())]
+                yield pa.RecordBatch.from_arrays([none(len(near), pa.int64()), none(len(near), pa.int64()), *region, none(len(near), pa.int64())], schema=kind)
+                break
             a, b = member[near], member[near + gap]
             pairs = [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), none(len(near), pa.int8()), none(len(near), pa.binary()), none(len(near), pa.int64())]
             yield pa.RecordBatch.from_arrays(pairs, schema=kind)
-        last = rows.slice(max(0, len(rows) - NEIGHBOURS))
+        last = rows.slice(max(0, len(rows) - NEIGHBOURS - 1))
     if begun:
         yield ends(last)
 
 
-def candidates(members: DataFrame) -> DataFrame:
-    """Distinct pairs `a` < `b` of members (`member`, `signature`) that are neighbours in some tree."""
+def _branches(members: DataFrame, *names: str) -> DataFrame:
+    """Every member in every tree: `names`, `tree` and `levels`."""
     branch = [F.struct(F.lit(t).cast("byte").alias("tree"), F.substring("signature", 2 * LEVELS * t + 1, 2 * LEVELS).alias("levels")) for t in range(TREES)]
-    rows = members.select("member", F.inline(F.array(*branch)))
+    return members.select(*names, F.inline(F.array(*branch)))
+
+
+def candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs `a` < `b` of members (`member`, `signature`) that are neighbours in some tree.
+
+    Also the regions (`tree`, `start`) that hold more members than are paired.
+    """
     order, kind = ["tree", "levels", "member"], "a long, b long, tree byte, levels binary, member long"
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ordered = _branches(members, "member").repartitionByRange(parts, *order).sortWithinPartitions(*order)
     found = stored(ordered.select(*order).mapInArrow(_neighbours, kind), "near-candidates")
     # Where one part of the order ends and the next begins: a few rows for each part.
-    seams = found.where("member is not null").select(*order).coalesce(1).sortWithinPartitions(*order)
-    pairs = found.union(seams.mapInArrow(_neighbours, kind)).where("a < b")
-    return pairs.select("a", "b").distinct()
+    seams = found.where("member is not null").select(*order).distinct().coalesce(1).sortWithinPartitions(*order)
+    found = found.union(seams.mapInArrow(_neighbours, kind))
+    regions = found.where("a is null and member is null").select("tree", F.col("levels").alias("start"))
+    return found.where("a < b").select("a", "b").distinct(), regions.distinct()
+
+
+def _similar(percent: int):
+    """Pairs of one block whose signatures agree in about `percent` of the places, four standard errors less at most."""
+    share, places = percent / 100, TREES * LEVELS
+    least = places * share - 4 * (places * share * (1 - share)) ** 0.5
+
+    def run(block: pa.Table) -> pa.Table:
+        group, member, other = (block.column(c).to_numpy() for c in ("group", "member", "other"))
+        signatures = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint16).reshape(len(block), -1).T.copy()
+        right, found = np.flatnonzero(other), []
+        for rows in np.array_split(np.flatnonzero(~other), len(block) // 128 + 1):
+            equal = np.zeros((len(rows), len(right)), np.uint8)
+            for place in signatures:
+                equal += place[rows, None] == place[right]
+            i, j = np.nonzero((equal >= least) & (group[rows, None] != group[right]))
+            found.append((member[rows[i]], member[right[j]]))
+        a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return run
+
+
+def crowd_candidates(members: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs `a` < `b` of members of different groups that share a crowded region and look alike.
+
+    `members` has `member`, `signature` and `group`. In each region, the members outside
+    its largest group are compared with all, block by block; a region of one group
+    costs nothing.
+    """
+    region = ["tree", "start"]
+    rows = _branches(members, "member", "group").withColumn("start", F.substring("levels", 1, 2 * LEAST)).drop("levels")
+    rows = stored(rows.join(regions, region), "near-regions")
+    sizes = rows.groupBy(*region, "group").agg(F.count(F.lit(1)).alias("n")).groupBy(*region)
+    sizes = sizes.agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).where("main.n < n")
+    blocks = lambda n: F.ceil(n / BLOCK)
+    sizes = sizes.select(*region, F.col("main.group").alias("main"), blocks(F.col("n")).alias("lefts"), blocks(F.col("n") - F.col("main.n")).alias("rights"))
+    own = lambda n: F.pmod(F.xxhash64("member"), n)
+    place = lambda left, right, other: F.struct(left.alias("left"), right.alias("right"), F.lit(other).alias("other"))
+    every = lambda n, at: F.transform(F.sequence(F.lit(0).cast("long"), F.col(n) - 1), at)
+    places = F.concat(
+        every("rights", lambda right: place(own(F.col("lefts")), right, False)),
+        F.when(F.col("group") == F.col("main"), F.array()).otherwise(every("lefts", lambda left: place(left, own(F.col("rights")), True))),
+    )
+    rows = rows.join(sizes, region).select("member", "group", *region, F.inline(places)).join(members.select("member", "signature"), "member")
+    block = [*region, "left", "right"]
+    # A given number of parts: adaptive execution would join small rows with much work into one task.
+    rows = rows.repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), *block)
+    return rows.groupBy(*block).applyInArrow(_similar(percent), "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, keep_text: bool = True) -> DataFrame:
@@ -153,13 +220,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, keep_tex
     sets = rows.where("_size > 0").groupBy("_set").agg(F.min(F.struct("_row", "_signature")).alias("one"))
     sets = stored(sets.select("_set", F.col("one._row").alias("member"), F.col("one._signature").alias("signature")), "near-sets")
 
-    pairs = candidates(sets.select("member", "signature"))
     text = lambda side: rows.select(F.col("_row").alias(side), F.col("text").cast("binary").alias(f"{side}_text"))
-    links = pairs.join(text("a"), "a").join(text("b"), "b").where(_alike(words, percent)(F.col("a_text"), F.col("b_text")))
-    groups = connected_components(links.select("a", "b"))
-
-    member = sets.select("_set", "member").join(groups.withColumnRenamed("node", "member"), "member", "left")
-    member = member.select("_set", F.coalesce("component", "member").alias("_group"))
+    confirmed = lambda pairs: pairs.join(text("a"), "a").join(text("b"), "b").where(_alike(words, percent)(F.col("a_text"), F.col("b_text"))).select("a", "b")
+    grouped = lambda column, groups: sets.join(groups.withColumnRenamed("node", column), column, "left").withColumn("group", F.coalesce("component", column)).drop("component")
+    pairs, regions = candidates(sets.select("member", "signature"))
+    sets = stored(grouped("member", connected_components(confirmed(pairs))), "near-sets")
+    links = confirmed(crowd_candidates(sets, regions, percent))
+    of = lambda side: sets.select(F.col("member").alias(side), F.col("group").alias(f"{side}_group"))
+    sets = grouped("group", connected_components(links.join(of("a"), "a").join(of("b"), "b").select("a_group", "b_group")))
+    member = sets.select("_set", F.col("group").alias("_group"))
     placed = rows.select("_row", "doc_id", "_size", "_set").join(member, "_set", "left").withColumn("_group", F.coalesce("_group", "_row"))
     placed = stored(placed.drop("_set"), "near-groups")
     heads = placed.groupBy("_group").agg(
