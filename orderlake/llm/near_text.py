@@ -5,8 +5,8 @@ signature of its own, a list of minimum hashes; the more alike two sets are, the
 the prefix that they have in common, so neighbours in the order are the candidates.
 Crowded regions of a tree are thereby told apart by long prefixes and sparse ones by
 short prefixes. Where more sets share a prefix than are neighbours, those that the
-neighbours did not bring together are compared by their whole signatures. Candidates are
-confirmed on the full sets. Equal sets are one member of the forest, however many texts
+neighbours did not bring together are all compared, by their whole signatures first.
+Candidates are confirmed on the full sets. Equal sets are one member of the forest, however many texts
 have them.
 """
 
@@ -28,8 +28,8 @@ TREES, LEVELS = 24, 8
 # Candidates share at least LEAST levels of a tree (8 bytes), and are among the next
 # NEIGHBOURS in its order.
 LEAST, NEIGHBOURS = 4, 3
-# Sets of a crowded region compared at once.
-BLOCK = 2048
+# Sets of a crowded region compared at once, and shingles that they hold together.
+BLOCK, ROOM = 2048, 1 << 22
 FACTORS = (np.random.default_rng(7).integers(1, 1 << 31, TREES * LEVELS) * 2 + 1).astype(np.uint32)
 
 
@@ -156,53 +156,70 @@ def candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found.where("a < b").select("a", "b").distinct(), regions.distinct()
 
 
-def _similar(percent: int):
-    """Pairs of one block whose signatures agree in about `percent` of the places, four standard errors less at most."""
+def _link_groups(words: int, percent: int):
+    """Links between the groups of one block, as many as join all groups that have any.
+
+    Sets whose signatures agree in less than `percent` of the places by over four standard
+    errors are not compared in full.
+    """
     share, places = percent / 100, TREES * LEVELS
     least = places * share - 4 * (places * share * (1 - share)) ** 0.5
 
     def run(block: pa.Table) -> pa.Table:
-        group, member, other = (block.column(c).to_numpy() for c in ("group", "member", "other"))
-        signatures = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint16).reshape(len(block), -1).T.copy()
-        right, found = np.flatnonzero(other), []
+        group, member, other, whole = (block.column(c).to_numpy() for c in ("group", "member", "other", "is_main"))
+        texts, tree, found = block.column("text"), block.column("tree")[0].as_py(), []
+        signatures = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint16).reshape(len(block), TREES, LEVELS)
+        by_place, right = signatures.reshape(len(block), -1).T.copy(), np.flatnonzero(other)
+        known = lru_cache(maxsize=None)(lambda i: shingles(texts[i].as_py(), words))
         for rows in np.array_split(np.flatnonzero(~other), len(block) // 128 + 1):
             equal = np.zeros((len(rows), len(right)), np.uint8)
-            for place in signatures:
+            for place in by_place:
                 equal += place[rows, None] == place[right]
-            i, j = np.nonzero((equal >= least) & (group[rows, None] != group[right]))
-            found.append((member[rows[i]], member[right[j]]))
-        a, b = (np.concatenate(side) for side in zip(*found, strict=True))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            i, j = np.nonzero((equal >= least) & (group[rows, None] != group[right]) & (whole[rows, None] | (member[rows, None] < member[right])))
+            i, j = rows[i], right[j]
+            # Pairs that share a region of an earlier tree are compared there.
+            met = (signatures[i, :tree, :LEAST] == signatures[j, :tree, :LEAST]).all(axis=2).any(axis=1)
+            for x, y in zip(i[~met].tolist(), j[~met].tolist(), strict=True):
+                if group[x] != group[y]:
+                    both = len(np.intersect1d(known(x), known(y), assume_unique=True))
+                    if 100 * both >= percent * (len(known(x)) + len(known(y)) - both):
+                        found.append((member[x], member[y]))
+                        group = np.where(group == group[y], group[x], group)
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
     return run
 
 
-def crowd_candidates(members: DataFrame, regions: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs `a` < `b` of members of different groups that share a crowded region and look alike.
+def crowd_links(members: DataFrame, regions: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links `a`, `b` between members of different groups that share a crowded region.
 
-    `members` has `member`, `signature` and `group`. In each region, the members outside
-    its largest group are compared with all, block by block; a region of one group
-    costs nothing.
+    `members` has `member`, `size`, `signature`, `text` and `group`. In each region, the
+    members outside its largest group are compared with all, block by block; a region of
+    one group costs nothing. Links that join no further groups are left out.
     """
     region = ["tree", "start"]
-    rows = _branches(members, "member", "group").withColumn("start", F.substring("levels", 1, 2 * LEAST)).drop("levels")
+    rows = _branches(members, "member", "size", "group").withColumn("start", F.substring("levels", 1, 2 * LEAST)).drop("levels")
     rows = stored(rows.join(regions, region), "near-regions")
-    sizes = rows.groupBy(*region, "group").agg(F.count(F.lit(1)).alias("n")).groupBy(*region)
-    sizes = sizes.agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).where("main.n < n")
-    blocks = lambda n: F.ceil(n / BLOCK)
-    sizes = sizes.select(*region, F.col("main.group").alias("main"), blocks(F.col("n")).alias("lefts"), blocks(F.col("n") - F.col("main.n")).alias("rights"))
+    sizes = rows.groupBy(*region, "group").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("held")).groupBy(*region)
+    sizes = sizes.agg(F.sum("n").alias("n"), F.sum("held").alias("held"), F.max(F.struct("n", "group", "held")).alias("main")).where("main.n < n")
+    blocks = lambda n, held: F.greatest(F.ceil(n / BLOCK), F.ceil(held / ROOM))
+    rest = blocks(F.col("n") - F.col("main.n"), F.col("held") - F.col("main.held"))
+    sizes = sizes.select(*region, F.col("main.group").alias("main"), blocks(F.col("n"), F.col("held")).alias("lefts"), rest.alias("rights"))
     own = lambda n: F.pmod(F.xxhash64("member"), n)
     place = lambda left, right, other: F.struct(left.alias("left"), right.alias("right"), F.lit(other).alias("other"))
     every = lambda n, at: F.transform(F.sequence(F.lit(0).cast("long"), F.col(n) - 1), at)
+    is_main = F.col("group") == F.col("main")
     places = F.concat(
         every("rights", lambda right: place(own(F.col("lefts")), right, False)),
-        F.when(F.col("group") == F.col("main"), F.array()).otherwise(every("lefts", lambda left: place(left, own(F.col("rights")), True))),
+        F.when(is_main, F.array()).otherwise(every("lefts", lambda left: place(left, own(F.col("rights")), True))),
     )
-    rows = rows.join(sizes, region).select("member", "group", *region, F.inline(places)).join(members.select("member", "signature"), "member")
+    rows = rows.join(sizes, region).select("member", "group", is_main.alias("is_main"), *region, F.inline(places))
+    rows = rows.join(members.select("member", "signature", "text"), "member")
     block = [*region, "left", "right"]
     # A given number of parts: adaptive execution would join small rows with much work into one task.
     rows = rows.repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), *block)
-    return rows.groupBy(*block).applyInArrow(_similar(percent), "a long, b long").distinct()
+    return rows.groupBy(*block).applyInArrow(_link_groups(words, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, keep_text: bool = True) -> DataFrame:
@@ -217,15 +234,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, keep_tex
     names = [c for c in docs.columns if c not in ("n_shingles", "component_id", "chosen")]
     rows = docs.select(*names, F.monotonically_increasing_id().alias("_row"), _describe(words)(F.col("text").cast("binary")).alias("_found"))
     rows = stored(rows.select(*names, "_row", "_found.size", "_found.set", "_found.signature").toDF(*names, "_row", "_size", "_set", "_signature"), "near-texts")
-    sets = rows.where("_size > 0").groupBy("_set").agg(F.min(F.struct("_row", "_signature")).alias("one"))
-    sets = stored(sets.select("_set", F.col("one._row").alias("member"), F.col("one._signature").alias("signature")), "near-sets")
+    sets = rows.where("_size > 0").groupBy("_set").agg(F.min(F.struct("_row", "_signature", "_size")).alias("one"))
+    sets = stored(sets.select("_set", F.col("one._row").alias("member"), F.col("one._signature").alias("signature"), F.col("one._size").alias("size")), "near-sets")
 
     text = lambda side: rows.select(F.col("_row").alias(side), F.col("text").cast("binary").alias(f"{side}_text"))
     confirmed = lambda pairs: pairs.join(text("a"), "a").join(text("b"), "b").where(_alike(words, percent)(F.col("a_text"), F.col("b_text"))).select("a", "b")
     grouped = lambda column, groups: sets.join(groups.withColumnRenamed("node", column), column, "left").withColumn("group", F.coalesce("component", column)).drop("component")
     pairs, regions = candidates(sets.select("member", "signature"))
     sets = stored(grouped("member", connected_components(confirmed(pairs))), "near-sets")
-    links = confirmed(crowd_candidates(sets, regions, percent))
+    links = crowd_links(sets.join(text("member").withColumnRenamed("member_text", "text"), "member"), regions, words, percent)
     of = lambda side: sets.select(F.col("member").alias(side), F.col("group").alias(f"{side}_group"))
     sets = grouped("group", connected_components(links.join(of("a"), "a").join(of("b"), "b").select("a_group", "b_group")))
     member = sets.select("_set", F.col("group").alias("_group"))

@@ -238,20 +238,23 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_text.near_duplicates(found.limit(0)).count() == 0
 
 
-def test_alike_texts_of_a_crowded_region_are_all_compared(spark, monkeypatch):
+def test_links_within_a_crowded_region_are_all_found(spark, monkeypatch):
     monkeypatch.setattr(near_text, "BLOCK", 70)  # so that a crowd of this size is compared in several blocks
     random = np.random.default_rng(8)
     # Made-up texts from one template, too different to be linked, and for some of them a copy that just is.
     changed = lambda words, n: [f"new{random.integers(10**9)}" if hit else w for w, hit in zip(words, random.permutation(400) < n, strict=True)]
     crowd = [changed([f"w{i}" for i in range(400)], 16) for _ in range(200)]
-    sets = [near_text.shingles(" ".join(w).encode(), 2) for w in [*crowd, *(changed(words, 20) for words in crowd[:40])]]
-    rows = [(i, i // 3 if i < 30 else i, bytearray(near_text.signature(x))) for i, x in enumerate(sets)]
-    members = spark.createDataFrame(rows, "member long, group long, signature binary")
+    texts = [" ".join(w).encode() for w in [*crowd, *(changed(words, 20) for words in crowd[:40])]]
+    sets = [near_text.shingles(text, 2) for text in texts]
+    rows = [(i, i // 3 if i < 30 else i, len(x), bytearray(near_text.signature(x)), bytearray(text)) for i, (x, text) in enumerate(zip(sets, texts, strict=True))]
+    members = spark.createDataFrame(rows, "member long, group long, size long, signature binary, text binary")
     _, regions = near_text.candidates(members)
-    found = {(r["a"], r["b"]) for r in near_text.crowd_candidates(members, regions, 80).collect()}
-    assert {(i, 200 + i) for i in range(40)} <= found
-    assert all(a < b and rows[a][1] != rows[b][1] for a, b in found)
-    assert near_text.crowd_candidates(members.withColumn("group", F.lit(1)), regions, 80).count() == 0
+    crowded = {(r["tree"], bytes(r["start"])) for r in regions.collect()}
+    starts = [[(t, bytes(row[3][16 * t : 16 * t + 8])) for t in range(near_text.TREES)] for row in rows]
+    first_shared = {(i, 200 + i): next((x for x, y in zip(starts[i], starts[200 + i], strict=True) if x == y), None) for i in range(40)}
+    found = {tuple(sorted(r)) for r in near_text.crowd_links(members, regions, 2, 80).collect()}
+    assert found and found == {pair for pair, region in first_shared.items() if region in crowded}
+    assert near_text.crowd_links(members.withColumn("group", F.lit(1).cast("long")), regions, 2, 80).count() == 0
 
 
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
