@@ -2,8 +2,9 @@
 
 Every stage reads what the previous stage wrote, so a stopped run resumes from the
 first unfinished stage: a stage writes its outputs, then a small marker holding its
-report rows. A resumed run skips stages with markers and replays their report
-rows; a stage without a marker is redone from scratch (staged versions and
+report rows. Markers belong to one run, named by its time: the next day's run does
+all stages anew into the same tables. A resumed run skips stages with markers and
+replays their report rows; a stage without a marker is redone from scratch (staged versions and
 warehouse tables are overwritten, metric upserts are idempotent), so nothing is
 loaded twice.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from ..operators import cleaning, metrics, quality, warehouse
 from ..session import read_text_file, write_text_file_atomic
 from ..sources.files import extract_datasets
-from ..sources.landed import DATASET_OF_TABLE
+from ..sources.landed import DATASET_OF_TABLE, RAW_SCHEMAS, TABLE_OF_DATASET
 from .store import VersionedTable, metric_refresh, write_counted, write_table
 
 DATASETS = list(DATASET_OF_TABLE.values())
@@ -138,8 +140,19 @@ class StopRequested(Exception):
     """Raised to stop a run after a given stage (used to pause and resume a run)."""
 
 
-def _marker(work_dir: str, stage: str) -> str:
-    return f"{work_dir}/_stages/{stage}.json"
+def _marker(work_dir: str, run_ts: str, stage: str) -> str:
+    run = re.sub(r"\D+", "-", run_ts)
+    return f"{work_dir}/_stages/{run}/{stage}.json"
+
+
+def read_staging(spark: SparkSession, work_dir: str, name: str, version: str | None = None) -> DataFrame:
+    """A staging table, or its given version; without rows if no run has loaded the dataset yet."""
+    table = VersionedTable(spark, f"{work_dir}/staging/{name}")
+    if version:
+        return spark.read.parquet(f"{table.path}/{version}")
+    if table.exists():
+        return table.read()
+    return cleaning.clean_dataset(name, spark.createDataFrame([], RAW_SCHEMAS[TABLE_OF_DATASET[name]]))
 
 
 def run_batch(
@@ -152,7 +165,10 @@ def run_batch(
     fmt: str = "parquet",
     stop_after: str | None = None,
 ) -> RunReport:
-    """Run the whole batch job, resuming after any stage already recorded in `work_dir`.
+    """Run the whole batch job, resuming after any stage that the run of `run_ts` has recorded in `work_dir`.
+
+    A dataset that is missing is reported as skipped; its staging table keeps the rows of
+    earlier runs, and the warehouse is built from those.
 
     Layout under `work_dir`: `staging/`, `warehouse/`, `metrics/` and the stage
     markers in `_stages/`. The clean stage writes each cleaned dataset once, as the
@@ -167,16 +183,16 @@ def run_batch(
     success = True
 
     def done(stage: str) -> list | None:
-        text = read_text_file(spark, _marker(work_dir, stage))
+        text = read_text_file(spark, _marker(work_dir, run_ts, stage))
         return None if text is None else [tuple(r) for r in json.loads(text)]
 
     def finish(stage: str, rows: list[tuple]) -> None:
-        write_text_file_atomic(spark, _marker(work_dir, stage), json.dumps(rows))
+        write_text_file_atomic(spark, _marker(work_dir, run_ts, stage), json.dumps(rows))
         report.extend(rows)
         if stop_after == stage:
             raise StopRequested(stage)
 
-    staged_text = read_text_file(spark, f"{work_dir}/_stages/staged.json")
+    staged_text = read_text_file(spark, _marker(work_dir, run_ts, "staged"))
     staged: dict[str, str] = json.loads(staged_text) if staged_text else {}
     try:
         for stage in STAGES:
@@ -197,14 +213,11 @@ def run_batch(
                     version, n = VersionedTable(spark, f"{work_dir}/staging/{name}").stage(out)
                     staged[name] = version
                     rows.append(("clean", name, n, "success"))
-                write_text_file_atomic(spark, f"{work_dir}/_stages/staged.json", json.dumps(staged))
+                write_text_file_atomic(spark, _marker(work_dir, run_ts, "staged"), json.dumps(staged))
             elif stage == "quality":
                 rows = []
                 if not skip_quality:
-                    st = f"{work_dir}/staging"
-                    suite = quality.quality_suite(
-                        spark.read.parquet(f"{st}/orders/{staged['orders']}"), spark.read.parquet(f"{st}/order_items/{staged['order_items']}")
-                    )
+                    suite = quality.quality_suite(*(read_staging(spark, work_dir, n, staged.get(n)) for n in ("orders", "order_items")))
                     for r in quality.quality_summary(suite).collect():
                         rows.append(("quality", r["dataset"], r["failed_checks"], "passed" if r["passed"] else "failed"))
             elif stage == "load":
@@ -219,7 +232,7 @@ def run_batch(
                     except Exception:
                         rows.append(("load", name, 0, "failed"))
             elif stage == "warehouse":
-                staging = {n: VersionedTable(spark, f"{work_dir}/staging/{n}").read() for n in ("orders", "order_items", "customers", "products", "sellers")}
+                staging = {n: read_staging(spark, work_dir, n) for n in ("orders", "order_items", "customers", "products", "sellers")}
                 star = warehouse.Star(
                     orders_clean=staging["orders"],
                     items_clean=staging["order_items"],

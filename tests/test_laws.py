@@ -235,6 +235,23 @@ def test_restarted_batch_run_equals_uninterrupted(spark, small_dir):
     assert sorted(third.rows.collect()) == sorted(again.rows.collect())
 
 
+def test_next_day_runs_anew_into_the_same_tables(spark, small_dir):
+    from orderlake.plans.etl import run_batch
+    from orderlake.sources.landed import RAW_TABLES, landed_before, read_raw
+
+    landed, folder = work_dir(spark, "test-etl-landed"), work_dir(spark, "test-etl-days")
+    for table in RAW_TABLES:
+        if table != "sellers":  # the first day comes without this dataset
+            landed_before(read_raw(spark, small_dir, table), "2020-06-01").write.parquet(f"{landed}/{table}.parquet")
+    days = [run_batch(spark, d, folder, ts, jobs.AS_OF) for d, ts in ((landed, "2021-12-31 00:00:00"), (small_dir, jobs.RUN_TS))]
+    assert [d.error for d in days] == [None, None]
+    first, second = ({(r["stage"], r["dataset"]): (r["rows"], r["status"]) for r in d.rows.collect()} for d in days)
+    assert first["extract", "sellers"] == (0, "skipped") and first["warehouse", "dim_sellers"][0] == 0
+    assert second["extract", "orders"][0] == read_raw(spark, small_dir, "purchase_orders").count() > first["extract", "orders"][0] > 0
+    assert second["warehouse", "dim_sellers"][0] > 0
+    assert store.VersionedTable(spark, f"{folder}/staging/orders").read().count() == second["load", "orders"][0]
+
+
 def test_csv_round_trip_with_markers(spark, small_dir):
     from orderlake.sources import files
 
