@@ -1,7 +1,7 @@
 """Main text of HTML pages by scoring the page's tree.
 
 Parts that are never article text (menus, footers, forms, scripts, adverts, comments)
-are left out by their tags and names. Every paragraph passes points for its length and
+are left out by their tags and names, unless the element wraps the article. Every paragraph passes points for its length and
 commas to the elements around it, less to the outer ones; an element's score is
 discounted by the share of its text that lies in links. The best element is kept, or the
 article that holds it, with the siblings that score like text.
@@ -22,13 +22,17 @@ BLOCKS = frozenset(
     "header hgroup html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements that never hold article text.
-DROPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+DROPPED = frozenset("aside button dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
 # Words in a class, id or role that name parts around an article.
 AROUND = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "disqus footer login masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
+# Those of them that can hold more text than the article itself.
+LONG = frozenset("comment comments consent cookie cookies disqus modal popup".split())
+# Words that make a name tell what an element has, not what it is: "has-sidebar", "comments-open".
+STATES = frozenset("closed has no open with without".split())
 # Elements whose end tag may be left out, and the start tags that end them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "p": BLOCKS}
 
@@ -39,11 +43,14 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.out = ["#page"], [0], [False]
+        self.names, self.in_article = [frozenset()], [False]
         self.open, self.links, self.linked, self.pieces = [0], 0, 0, []
         self.blocks: list[tuple[int, str, int]] = []
         self.feed(html)
         self.close()
         self.end_block()
+        self.leave_out(LONG)
+        self.leave_out(AROUND | {"form", "header"})
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -60,19 +67,56 @@ class Page(HTMLParser):
             parent = self.open[-1]
             self.tags.append(tag)
             self.parents.append(parent)
-            self.out.append(self.out[parent] or tag in DROPPED or self.is_around(tag, parent, attrs))
+            self.in_article.append(self.in_article[parent] or self.tags[parent] in ("article", "main"))
+            hidden = tag not in ("html", "body", "main") and any(k == "hidden" for k, _ in attrs)
+            self.out.append(self.out[parent] or tag in DROPPED or hidden)
+            self.names.append(self.around_names(tag, attrs))
             self.open.append(len(self.tags) - 1)
         elif tag == "a":
             self.links = 1
         elif tag in ("br", "hr", "img"):
             self.pieces.append(" ")
 
-    def is_around(self, tag: str, parent: int, attrs: list[tuple[str, str | None]]) -> bool:
-        names = set(re.findall("[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-        in_article = any(self.tags[i] in ("article", "main") for i in self.open)
-        if (tag == "header" or names & {"header"}) and not in_article:
-            return True
-        return tag not in ("html", "body", "main") and bool(names & AROUND or any(k == "hidden" for k, _ in attrs))
+    def around_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        """Words that name the newest element as a part around an article."""
+        if tag in ("html", "body", "main"):
+            return frozenset()
+        names = {tag} & {"form", "header"}
+        for name in " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split():
+            words = set(re.findall("[a-z]+", name))
+            if not words & STATES:
+                names |= words & (AROUND | {"header"})
+        return frozenset(names - {"header"} if self.in_article[-1] else names)
+
+    def leave_out(self, words: frozenset[str]) -> None:
+        """Leave out the elements named by one of the words, but none that wraps the article.
+
+        A wrapper holds an article or main element, or most of the text outside links while
+        no article is elsewhere. A part that can be longer than the article counts as one
+        only if it holds the page's title, its main element or all of its text.
+        """
+        if not any(words & names for names in self.names):
+            return
+        plain, linked, titles, mains, articles = ([0] * len(self.tags) for _ in range(5))
+        for node, text, links in self.blocks:
+            plain[node] += len(text) - links
+            linked[node] += links
+            titles[node] += self.tags[node] == "h1"
+        for i in range(len(self.tags) - 1, 0, -1):
+            parent, tag = self.parents[i], self.tags[i]
+            for sums in (plain, linked, titles, mains, articles):
+                sums[parent] += sums[i]
+            mains[parent] += tag == "main"
+            articles[parent] += tag in ("article", "main") and plain[i] > linked[i]
+        for i in range(1, len(self.tags)):
+            wraps = True
+            if self.names[i] & words & LONG:
+                wraps = titles[i] or mains[i] or plain[i] == plain[0]
+            elif self.names[i] & words:
+                own = articles[i] + (self.tags[i] == "article" and plain[i] > linked[i])
+                wraps = articles[i] and not self.in_article[i] or 2 * plain[i] > plain[0] and own == articles[0]
+            self.out[i] = self.out[i] or self.out[self.parents[i]] or not wraps
+        self.blocks = [block for block in self.blocks if not self.out[block[0]]]
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # as browsers do, the slash is ignored

@@ -176,6 +176,20 @@ def test_main_text_without_its_surroundings():
     assert [extraction.main_text(x) for x in ("", "<p>", "<script>x", "just text")] == ["", "", "", "just text"]
 
 
+def test_main_text_inside_elements_named_by_their_layout():
+    # Made-up pages: the article's wrappers, or the article itself, bear names of parts around it.
+    text, remark = "<p>Some long text, with commas, and more.</p>" * 3, "<p>I disagree, at length, with all of it.</p>" * 30
+    around = f"<div class=sidebar><p>About me.</p></div><div id=comments class=comments-area>{remark}</div>"
+    wrappers = ['<div class="content-sidebar-wrap"><article>', '<div class="container has-sidebar"><div>', '<article class="post comments-open">', '<form><div class="has-header"><main>', "<div class=sidebar-layout>"]
+    expected = " ".join(["Some long text, with commas, and more."] * 3)
+    for start in wrappers:
+        end = "".join(f"</{tag}>" for tag in reversed(re.findall("<([a-z]+)", start)))
+        assert extraction.main_text(f"<body class=has-header>{start}{text}{end}") == expected
+        assert extraction.main_text(f"<body>{start}{text}{end}{around}") == expected
+    assert extraction.main_text(f"<body><div class=content-sidebar-wrap><article>{text}</article>{around}</div>") == expected
+    assert extraction.main_text("<body><div class=ad>An advert, longer than it all.</div><article><h1>A</h1><p>B</article>") == "A B"
+
+
 def test_extract_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>a  b</p>", None), (2, "<p>a  b</p>", None)], "page_id long, html string, text string")
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in extraction.extract(pages).collect()) == [(1, "", 0), (2, "a b", 3), (2, "a b", 3)]
