@@ -3,8 +3,9 @@
 Parts that are never article text (menus, footers, forms, scripts, adverts, comments)
 are left out by their tags and names, unless the element wraps the article. Every paragraph passes points for its length and
 commas to the elements around it, less to the outer ones; an element's score is
-discounted by the share of its text that lies in links. The best element is kept, or the
-article that holds it, with the siblings that score like text.
+discounted by the share of its text that lies in links. The article that holds the best
+element is kept. Without one, the best element is kept with all paragraph text beside it
+and beside the elements around it, however short.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ AROUND = frozenset(
 LONG = frozenset("comment comments consent cookie cookies disqus modal popup".split())
 # Words that make a name tell what an element has, not what it is: "has-sidebar", "comments-open".
 STATES = frozenset("closed has no open with without".split())
+# Elements whose text is a paragraph, whatever its length; other text is one if it is long or ends like a sentence.
+PARAGRAPHS = frozenset("blockquote dd dt figcaption li p pre summary td th".split())
+PARAGRAPH_CHARS, SENTENCE_ENDS = 40, tuple(".!?:…。！？।؟")
+# Text beside the best element has a smaller share of its characters in links.
+MOST_LINKED = 0.3
 # Elements whose end tag may be left out, and the start tags that end them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "p": BLOCKS}
 
@@ -134,10 +140,14 @@ class Page(HTMLParser):
         self.linked += len(data) * self.links
 
 
+def is_paragraph(tag: str, text: str) -> bool:
+    return tag in PARAGRAPHS or len(text) >= PARAGRAPH_CHARS or text.endswith(SENTENCE_ENDS)
+
+
 def main_text(html: str) -> str:
     """Text of the article of one page; empty if it has none."""
     page = Page(html)
-    scores, chars, linked = ([0.0] * len(page.tags) for _ in range(3))
+    scores, chars, linked, paragraphs = ([0.0] * len(page.tags) for _ in range(4))
     for node, text, links in page.blocks:
         points, share = 1 + text.count(",") + len(text) / 100, 1.0
         # A paragraph's own element is no container; its points start at the parent.
@@ -148,7 +158,9 @@ def main_text(html: str) -> str:
             if not above:
                 break
             above, share = page.parents[above], share / 2
+        paragraph = is_paragraph(page.tags[node], text)
         while True:
+            paragraphs[node] += paragraph
             chars[node] += len(text)
             linked[node] += links
             if not node:
@@ -163,16 +175,22 @@ def main_text(html: str) -> str:
         node = page.parents[node]
     best = node or best
     kept = {best}
+    beside = set()
     if not node:
+        path, node = set(), best
+        while node and page.tags[node] != "main":
+            path.add(node)
+            node = page.parents[node]
+            beside.add(node)
         for i in range(1, len(worth)):
-            if page.parents[i] == page.parents[best] and chars[i]:
-                heading = page.tags[i][:1] == "h" and page.tags[i][1:].isdigit()
-                if linked[i] < 0.3 * chars[i] and (heading or page.tags[i] == "p" or worth[i] >= 0.2 * worth[best]):
+            if page.parents[i] in beside and i not in path and not page.names[i] and linked[i] < MOST_LINKED * chars[i]:
+                if paragraphs[i] or page.tags[i][:1] == "h" and page.tags[i][1:].isdigit():
                     kept.add(i)
     inside = [False] * len(page.tags)
     for i in range(len(inside)):
         inside[i] = i in kept or (i > 0 and inside[page.parents[i]])
-    return " ".join(text for node, text, _ in page.blocks if inside[node])
+    loose = lambda node, text, links: node in beside and links < MOST_LINKED * len(text) and is_paragraph(page.tags[node], text)
+    return " ".join(text for node, text, links in page.blocks if inside[node] or loose(node, text, links))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -190,6 +190,17 @@ def test_main_text_inside_elements_named_by_their_layout():
     assert extraction.main_text("<body><div class=ad>An advert, longer than it all.</div><article><h1>A</h1><p>B</article>") == "A B"
 
 
+def test_main_text_keeps_short_parts_beside_long_ones():
+    # Made-up pages without an article element.
+    intro, body = "A short lead of one line.", "Much longer text, of the body, with commas, and more, and more. " * 8
+    long = f"<p>{body}</p>" * 20
+    expected = " ".join([intro, *[body.strip()] * 20, "The end."])
+    links = "<div><a href=a>Other pages.</a></div>"
+    assert extraction.main_text(f"<body><div><p>{intro}</p></div><div>{long}</div>{links}<div>The end.</div>") == expected
+    assert extraction.main_text(f"<body><div><p>{intro}</p></div><div><div>{long}</div>{links}</div><section><div><p>The end.</p></div></section>") == expected
+    assert extraction.main_text(f"<body><div>{intro}<div>{long}</div>The end.</div><div class=sidebar><p>About me.</p></div>") == expected
+
+
 def test_extract_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>a  b</p>", None), (2, "<p>a  b</p>", None)], "page_id long, html string, text string")
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in extraction.extract(pages).collect()) == [(1, "", 0), (2, "a b", 3), (2, "a b", 3)]
