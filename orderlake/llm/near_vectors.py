@@ -1,10 +1,11 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
-Every vector is described by its nearest reference vectors (pivots) in order. Near
-vectors have near the same description. Inverted lists name the vectors of each pair
-of pivots, so vectors that share at least two pivots meet in a list, where their cosine
-is computed in full. Long lists are compared block by block, and results are counts and
-group labels per vector, never all pairs.
+Every vector is described by its nearest reference vectors (pivots) in order. Near vectors
+have near the same description. Inverted lists name the vectors of each pair of pivots, so
+vectors that share at least two pivots meet in a list, where their cosine is computed in
+full. Vectors of each length have pivots, and so lists, of their own. Long lists are
+compared block by block, and results are counts and group labels per vector, never all
+pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from ..session import stored
 
 # The pivots are a sample of 2 * sqrt(vectors), MAX_PIVOTS at most, so that lists stay short.
 MAX_PIVOTS, NEAREST = 4096, 6
+# A list's key holds the numbers of two pivots, each below this.
+PIVOT_NUMBERS = 1 << 31
 # Vectors of a list compared at once.
 BLOCK = 4096
 
@@ -49,21 +52,32 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
-def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add `pivots`, the numbers of the NEAREST pivots from near to far."""
-    sent = vectors.sparkSession.sparkContext.broadcast(pivots)
+def describe(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """Add `pivots`, the numbers of the NEAREST pivots of the vector's length from near to far.
+
+    The pivots of all lengths are numbered through. A length without pivots gets no numbers.
+    """
+    firsts = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())]).tolist(), strict=False))
+    sent = vectors.sparkSession.sparkContext.broadcast((pivots, firsts))
 
     @F.arrow_udf("array<int>")
     def nearest(column: pa.Array) -> pa.Array:
-        near = np.argsort(-(_unit(_matrix(column)) @ sent.value.T), axis=1)[:, :NEAREST] if len(column) else np.zeros((0, 1))
-        return pa.array(near.astype(np.int32).tolist(), pa.list_(pa.int32()))
+        (pivots, firsts), sizes = sent.value, column.value_lengths().to_numpy()
+        found: list[list[int]] = [[]] * len(column)
+        for size in set(sizes.tolist()) & pivots.keys():
+            rows = np.flatnonzero(sizes == size)
+            near = np.argsort(-(_unit(_matrix(column.take(pa.array(rows)))) @ pivots[size].T), axis=1)[:, :NEAREST]
+            for row, numbers in zip(rows.tolist(), (near + firsts[size]).tolist(), strict=True):
+                found[row] = numbers
+        return pa.array(found, pa.list_(pa.int32()))
 
     return vectors.withColumn("pivots", nearest("vector"))
 
 
 def _lists(pivots):
     """Keys of the lists that a description belongs to: its pairs of pivots, or its only pivot."""
-    at = lambda i, j: F.greatest(F.get(pivots, F.lit(i)), F.get(pivots, F.lit(j))).cast("long") + F.least(F.get(pivots, F.lit(i)), F.get(pivots, F.lit(j))) * (1 << 20)
+    number = lambda i: F.get(pivots, F.lit(i)).cast("long")
+    at = lambda i, j: F.greatest(number(i), number(j)) + F.least(number(i), number(j)) * F.lit(PIVOT_NUMBERS)
     pairs = F.filter(F.array(*(F.when(F.size(pivots) > j, at(i, j)) for i, j in combinations(range(NEAREST), 2))), lambda key: key.isNotNull())
     return F.when(F.size(pivots) == 1, F.array(at(0, 0))).otherwise(pairs)
 
@@ -91,7 +105,7 @@ def _groups(batches: Iterator) -> Iterator[pa.Table]:
 
 def _first_meeting(key: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether this list is the first that two descriptions share, so that each pair counts once."""
-    low, high = key >> 20, key & ((1 << 20) - 1)
+    low, high = divmod(key, PIVOT_NUMBERS)
     kinds_a, at_a = np.unique(np.sort(a, axis=1), axis=0, return_inverse=True)
     kinds_b, at_b = np.unique(np.sort(b, axis=1), axis=0, return_inverse=True)
     earlier = np.zeros((len(kinds_a), len(kinds_b)), bool)
@@ -142,21 +156,18 @@ def near_vectors(rows: DataFrame, least: float = 0.95) -> DataFrame:
 
     Returns one row per row: `vec_id`; `n_links`, other vectors linked directly;
     `component_id`, the least vec_id reachable over links; and `kept`, whether that is its
-    own. Null, empty and zero vectors, those with null or non-finite parts, and those of
-    another length than most have no links. Equal vectors are compared once and counted
+    own. Only vectors of one length are linked. Null, empty and zero vectors and those with
+    null or non-finite parts have no links. Equal vectors are compared once and counted
     as often as they occur. Repeated rows count as vectors of their own.
     """
     vector = F.col("embedding").cast("array<double>")
     fits = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
     rows = stored(rows.select("vec_id", F.monotonically_increasing_id().alias("row"), F.when(fits, vector).alias("vector")), "vectors")
-    length = rows.where("vector is not null").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = F.size("vector") == (length.n if length else 0)
-    classes = rows.where(usable).groupBy("vector").agg(F.min("row").alias("member"), F.count(F.lit(1)).alias("copies"))
+    classes = rows.where("vector is not null").groupBy("vector").agg(F.min("row").alias("member"), F.count(F.lit(1)).alias("copies"))
     classes = stored(classes, "vector-classes")
-    count = classes.count()
-    groups = counts = None
-    if count > 1:
-        found = _links(classes, count, least)
+    lengths = {row.n: row["count"] for row in classes.groupBy(F.size("vector").alias("n")).count().where("count > 1").collect()}
+    if lengths:
+        found = _links(classes, lengths, least)
         groups = connected_components(found.select("member", "label")).withColumnRenamed("node", "member")
         counts = found.groupBy("member").agg(F.sum("links").alias("links"))
         classes = classes.join(groups, "member", "left").join(counts, "member", "left")
@@ -169,9 +180,13 @@ def near_vectors(rows: DataFrame, least: float = 0.95) -> DataFrame:
     return placed.join(heads, "group").select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _links(classes: DataFrame, count: int, least: float) -> DataFrame:
-    """Partial link counts and labels of the classes, from every list that they are in."""
-    described = stored(describe(classes, choose_pivots(classes, count)), "vector-pivots")
+def _links(classes: DataFrame, lengths: dict[int, int], least: float) -> DataFrame:
+    """Partial link counts and labels of the classes, from every list that they are in.
+
+    `lengths` has the number of classes by length of their vectors.
+    """
+    pivots = {size: choose_pivots(classes.where(F.size("vector") == size), count) for size, count in lengths.items()}
+    described = stored(describe(classes, pivots), "vector-pivots")
     keys = described.select("member", F.explode(_lists(F.col("pivots"))).alias("key"))
     sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     listed = keys.join(sizes.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key").join(described, "member")

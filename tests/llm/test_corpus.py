@@ -306,6 +306,16 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert near_vectors.near_vectors(rows.where("vec_id = 900")).first()["n_links"] == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    random = np.random.default_rng(7)
+    vectors = [*random.normal(size=(9, 16)), *[random.normal(size=8)] * 2, *random.normal(size=(3, 8)), random.normal(size=5)]
+    vectors += [vectors[11] + 1e-3, vectors[0] * 2]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_vectors(rows).collect()}
+    linked = {0: (1, 0), 16: (1, 0), 9: (1, 9), 10: (1, 9), 11: (1, 11), 15: (1, 11)}
+    assert got == {i: linked.get(i, (0, i)) for i in range(len(vectors))}
+
+
 def test_audit_finds_the_damaged_records_only(spark):
     pages = [(i, f"https://example.org/{i}", "text " * (i % 700)) for i in range(600)] + [(None, None, None), (7, "again", "")]
     records = warc.to_records(spark.createDataFrame(pages, "page_id long, url string, html string"), pages_per_file=200).cache()
