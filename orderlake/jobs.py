@@ -453,10 +453,16 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, run_ts: str = RUN
 
 
 def conform_schema(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
-    """Cleaned order lines cast to the declared staging table."""
+    """Cleaned order lines cast to the declared staging table.
+
+    Rows with values that do not fit are written, as they were, to the folder `misfits`
+    of a new `conform-...` folder below the checkpoint root.
+    """
     from .schemas import STAGING, conform
+    from .session import work_dir
 
-    conformed, _ = conform(clean_order_items(spark, data_dir), STAGING["order_items"], run_ts)
+    conformed, misfits = conform(clean_order_items(spark, data_dir), STAGING["order_items"], run_ts)
+    misfits.write.parquet(f"{work_dir(spark, 'conform')}/misfits")
     return conformed
 
 

@@ -49,8 +49,8 @@ def orders_to_staging(
 ) -> StreamingQuery:
     """Clean each landed order row and append it to the staging folder exactly once.
 
-    Rows landed and rows staged are observed per micro-batch; `batch_drops` turns
-    the query's progress into the number of dropped rows per batch.
+    Rows landed and rows staged are observed per micro-batch; `report_drops` writes
+    the number of dropped rows per batch while the query runs.
     """
     raw = landing_stream(spark, source_dir, schema, files_per_batch)
     landed = raw.observe("landed", F.count(F.lit(1)).alias("rows"))
@@ -70,6 +70,24 @@ def batch_drops(query: StreamingQuery) -> list[dict]:
     return out
 
 
+def report_drops(query: StreamingQuery, report_dir: str, every: float = 5) -> None:
+    """Append the counts of `batch_drops` to a Parquet folder until the query ends.
+
+    The query keeps the progress of its last batches only, so it is read every few seconds.
+    An error of the query is raised after its last finished batches are written. A batch
+    that is repeated after a restart can be reported twice, with the same counts.
+    """
+    spark, last, ended = SparkSession.active(), -1, False
+    while not ended:
+        try:
+            ended = query.awaitTermination(every)
+        finally:
+            new = [row for row in batch_drops(query) if row["batch_id"] > last]
+            if new:
+                spark.createDataFrame(new, "batch_id long, landed long, staged long, dropped long").coalesce(1).write.mode("append").parquet(report_dir)
+                last = new[-1]["batch_id"]
+
+
 def order_state_upsert(
     spark: SparkSession,
     source_dir: str,

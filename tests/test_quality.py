@@ -93,3 +93,13 @@ def test_suite_on_empty_input(spark):
     assert suite[("orders", "null_order_id")]["passed"] is False
     assert suite[("orders", "duplicate_order_id")]["passed"] is True
     assert suite[("orders", "null_order_id")]["failing_pct"] is None
+
+
+def test_rows_that_do_not_fit_the_staging_table_are_written(spark, tmp_path, monkeypatch):
+    from orderlake import jobs, session
+
+    lines = spark.createDataFrame([("a", 1, 5.0), ("b", 1, 100000000.0), ("c", 2, None)], "order_id string, order_item_id int, price double")
+    monkeypatch.setattr(jobs, "clean_order_items", lambda *_: lines)
+    monkeypatch.setattr(session, "work_dir", lambda _, name: str(tmp_path / name))
+    assert {r["order_id"]: r["price"] for r in jobs.conform_schema(spark, "").collect()} == {"a": 5, "b": None, "c": None}
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "conform" / "misfits")).collect()] == [("b", 1, 100000000.0)]
