@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import extraction, mixing, near_text, near_vectors, packing, quality, token_counts, toxicity
+from . import extraction, mixing, near_text, near_vectors, packing, quality, rule_ensemble, token_counts, toxicity, whitening
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -56,3 +56,16 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of every vector."""
     return near_vectors.near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, by rules over its statistics."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return rule_ensemble.quality_scores(docs, read(spark, data_dir, "labels")).select("doc_id", "held_out", "score", "predicted")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four leading principal components, scaled to unit variance."""
+    found = whitening.whiten(read(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    found = found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+    return found.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
