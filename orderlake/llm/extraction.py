@@ -11,6 +11,7 @@ and beside the elements around it, however short.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -30,10 +31,19 @@ AROUND = frozenset(
     "disqus footer login masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
+# Words beside them in the name of such a part: "site-footer", "related-posts". With any other word,
+# a name tells the subject of a text: "related-work", "share-price".
+GENERIC = frozenset(
+    "area article articles bar block bottom box button buttons container content desktop global group header inner item items left "
+    "link links list main mobile module page pages panel post posts right section site strip top widget widgets wrap wrapper".split()
+)
+# Words that are subjects of articles as well; within an article, such a part must also look like one.
+SUBJECTS = frozenset("banner login menu modal navigation notice notices popup related search share sharing signup social sponsor subscribe".split())
+SHORT_PART = 200
+# Elements that hold running text, whatever their names.
+TEXT_ELEMENTS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th tr".split())
 # Those of them that can hold more text than the article itself.
 LONG = frozenset("comment comments consent cookie cookies disqus modal popup".split())
-# Words that make a name tell what an element has, not what it is: "has-sidebar", "comments-open".
-STATES = frozenset("closed has no open with without".split())
 # Elements whose text is a paragraph, whatever its length; other text is one if it is long or ends like a sentence.
 PARAGRAPHS = frozenset("blockquote dd dt figcaption li p pre summary td th".split())
 PARAGRAPH_CHARS, SENTENCE_ENDS = 40, tuple(".!?:…。！？।؟")
@@ -50,7 +60,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.out = ["#page"], [0], [False]
         self.names, self.in_article = [frozenset()], [False]
-        self.open, self.links, self.linked, self.pieces = [0], 0, 0, []
+        self.open, self.open_tags = [0], Counter()
+        self.links, self.linked, self.pieces = 0, 0, []
         self.blocks: list[tuple[int, str, int]] = []
         self.feed(html)
         self.close()
@@ -69,7 +80,7 @@ class Page(HTMLParser):
             self.end_block()
             top = self.tags[self.open[-1]]
             if tag in ENDED_BY.get(top, ()):
-                self.open.pop()
+                self.leave()
             parent = self.open[-1]
             self.tags.append(tag)
             self.parents.append(parent)
@@ -78,19 +89,26 @@ class Page(HTMLParser):
             self.out.append(self.out[parent] or tag in DROPPED or hidden)
             self.names.append(self.around_names(tag, attrs))
             self.open.append(len(self.tags) - 1)
+            self.open_tags[tag] += 1
         elif tag == "a":
-            self.links = 1
+            self.links = int(any(k == "href" for k, _ in attrs))
         elif tag in ("br", "hr", "img"):
             self.pieces.append(" ")
 
+    def leave(self) -> str:
+        """Close the innermost open element and return its tag."""
+        tag = self.tags[self.open.pop()]
+        self.open_tags[tag] -= 1
+        return tag
+
     def around_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
         """Words that name the newest element as a part around an article."""
-        if tag in ("html", "body", "main"):
+        if tag in ("html", "body", "main") or tag in TEXT_ELEMENTS:
             return frozenset()
         names = {tag} & {"form", "header"}
         for name in " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split():
             words = set(re.findall("[a-z]+", name))
-            if not words & STATES:
+            if words <= AROUND | GENERIC:
                 names |= words & (AROUND | {"header"})
         return frozenset(names - {"header"} if self.in_article[-1] else names)
 
@@ -99,18 +117,20 @@ class Page(HTMLParser):
 
         A wrapper holds an article or main element, or most of the text outside links while
         no article is elsewhere. A part that can be longer than the article counts as one
-        only if it holds the page's title, its main element or all of its text.
+        only if it holds the page's title, its main element or all of its text. Within an
+        article, a part named by a possible subject is left out if it is mostly links or short.
         """
         if not any(words & names for names in self.names):
             return
-        plain, linked, titles, mains, articles = ([0] * len(self.tags) for _ in range(5))
+        plain, linked, titles, mains, articles, headings = ([0] * len(self.tags) for _ in range(6))
         for node, text, links in self.blocks:
             plain[node] += len(text) - links
             linked[node] += links
             titles[node] += self.tags[node] == "h1"
+            headings[node] += is_heading(self.tags[node])
         for i in range(len(self.tags) - 1, 0, -1):
             parent, tag = self.parents[i], self.tags[i]
-            for sums in (plain, linked, titles, mains, articles):
+            for sums in (plain, linked, titles, mains, articles, headings):
                 sums[parent] += sums[i]
             mains[parent] += tag == "main"
             articles[parent] += tag in ("article", "main") and plain[i] > linked[i]
@@ -118,6 +138,8 @@ class Page(HTMLParser):
             wraps = True
             if self.names[i] & words & LONG:
                 wraps = titles[i] or mains[i] or plain[i] == plain[0]
+            elif self.in_article[i] and self.names[i] & words and self.names[i] <= SUBJECTS:
+                wraps = linked[i] < MOST_LINKED * (plain[i] + linked[i]) and (headings[i] or plain[i] > SHORT_PART)
             elif self.names[i] & words:
                 own = articles[i] + (self.tags[i] == "article" and plain[i] > linked[i])
                 wraps = articles[i] and not self.in_article[i] or 2 * plain[i] > plain[0] and own == articles[0]
@@ -130,9 +152,9 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = 0
-        elif (tag in BLOCKS or tag in DROPPED) and any(self.tags[i] == tag for i in self.open):
+        elif self.open_tags[tag] > 0:
             self.end_block()
-            while self.tags[self.open.pop()] != tag:
+            while self.leave() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
@@ -140,6 +162,10 @@ class Page(HTMLParser):
         self.linked += len(data) * self.links
 
 
+def is_heading(tag: str) -> bool:
+    return tag[:1] == "h" and tag[1:].isdigit()
+
+
 def is_paragraph(tag: str, text: str) -> bool:
     return tag in PARAGRAPHS or len(text) >= PARAGRAPH_CHARS or text.endswith(SENTENCE_ENDS)
 
@@ -147,25 +173,23 @@ def is_paragraph(tag: str, text: str) -> bool:
 def main_text(html: str) -> str:
     """Text of the article of one page; empty if it has none."""
     page = Page(html)
-    scores, chars, linked, paragraphs = ([0.0] * len(page.tags) for _ in range(4))
+    scores, own, chars, linked, paragraphs = ([0.0] * len(page.tags) for _ in range(5))
     for node, text, links in page.blocks:
-        points, share = 1 + text.count(",") + len(text) / 100, 1.0
+        points = 1 + text.count(",") + len(text) / 100
         # A paragraph's own element is no container; its points start at the parent.
-        above = page.parents[node] if page.tags[node] in ("p", "pre", "li", "td", "blockquote") or page.tags[node][:1] == "h" else node
-        scores[node] += points * (above != node)
-        while True:
-            scores[above] += points * share
-            if not above:
-                break
-            above, share = page.parents[above], share / 2
-        paragraph = is_paragraph(page.tags[node], text)
-        while True:
-            paragraphs[node] += paragraph
-            chars[node] += len(text)
-            linked[node] += links
-            if not node:
-                break
-            node = page.parents[node]
+        if page.tags[node] in ("p", "pre", "li", "td", "blockquote") or page.tags[node][:1] == "h":
+            own[node] += points
+            scores[page.parents[node]] += points
+        else:
+            scores[node] += points
+        chars[node] += len(text)
+        linked[node] += links
+        paragraphs[node] += is_paragraph(page.tags[node], text)
+    for i in range(len(page.tags) - 1, 0, -1):  # elements come after those around them
+        scores[page.parents[i]] += scores[i] / 2
+        for sums in (chars, linked, paragraphs):
+            sums[page.parents[i]] += sums[i]
+    scores = [a + b for a, b in zip(scores, own, strict=True)]
     if not page.blocks:
         return ""
     worth = [s * (1 - x / n) if n else 0.0 for s, x, n in zip(scores, linked, chars, strict=True)]
@@ -184,7 +208,7 @@ def main_text(html: str) -> str:
             beside.add(node)
         for i in range(1, len(worth)):
             if page.parents[i] in beside and i not in path and not page.names[i] and linked[i] < MOST_LINKED * chars[i]:
-                if paragraphs[i] or page.tags[i][:1] == "h" and page.tags[i][1:].isdigit():
+                if paragraphs[i] or is_heading(page.tags[i]):
                     kept.add(i)
     inside = [False] * len(page.tags)
     for i in range(len(inside)):

@@ -48,9 +48,10 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract(read(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
-def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every line of every document."""
-    return token_counts.count_tokens(read(spark, data_dir, "documents").select("doc_id", "text"))
+def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every thousand characters of every document."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, token_counts.every(1000))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,17 +105,18 @@ def schedule(sources: DataFrame, block_words: int = 1024) -> DataFrame:
 
 
 def taken_words(sizes: DataFrame, targets: DataFrame, block_words: int = 1024) -> DataFrame:
-    """Per row of `sizes` (`row`, `source`, `size`): how many of its words the mix takes, repeats counted.
+    """Per row of `sizes` (`row`, `key`, `source`, `size`): how many of its words the mix takes, repeats counted.
 
+    A source's rows are shuffled by a hash of their key and size, however they are stored.
     Rows without words are left out.
     """
     keys = targets.select(F.col("source").alias("_source"), "source_id")
     rows = sizes.where("size > 0").join(keys, F.col("source").eqNullSafe(F.col("_source")))
-    rows = rows.select("row", "source_id", "size", F.xxhash64("row").alias("place")).withColumn("part", F.pmod("place", F.lit(SHUFFLE_PARTS)))
+    rows = rows.select("row", "key", "source_id", "size", F.xxhash64("key", "size").alias("place")).withColumn("part", F.pmod("place", F.lit(SHUFFLE_PARTS)))
     parts = rows.groupBy("source_id", "part").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("source_id", "part", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("earlier"))
-    within = F.sum("size").over(Window.partitionBy("source_id", "part").orderBy("place", "row"))
+    within = F.sum("size").over(Window.partitionBy("source_id", "part").orderBy("place", "key", "size", "row"))
     rows = rows.withColumn("upto", within).join(parts, ["source_id", "part"]).withColumn("end", F.col("upto") + F.col("earlier"))
     rows = rows.withColumn("begin", F.col("end") - F.col("size"))
     block = lambda at: F.floor(at / block_words).cast("long")
@@ -127,18 +128,19 @@ def taken_words(sizes: DataFrame, targets: DataFrame, block_words: int = 1024) -
     return met.groupBy("row").agg(F.sum(F.greatest(part, F.lit(0))).alias("taken"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5, repeats: int = 2, block_words: int = 1024) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5, repeats: int = 2, block_words: int = 1024, key: str = "doc_id") -> DataFrame:
     """Add `source_size`, `target` and `taken` to documents given with their `size` in words.
 
     `weights` go to the sources in code point order, null last, and repeat. Sources reach
     their targets to the word. No document is taken more than `repeats` times in full;
     those without words are taken 0 times. Null sources form one source. Repeated rows
-    count as documents of their own. The result depends on the rows' order in their
-    files, not on chance, so reruns agree. An empty table gives an empty result.
+    count as documents of their own. The result depends on the documents' keys, sizes and
+    sources alone, not on how they are stored or on the number of tasks. An empty table gives an
+    empty result.
     """
     names = [c for c in docs.columns if c not in ("source_size", "target", "taken")]
     rows = materialize(docs.select(*names, F.monotonically_increasing_id().alias("_row")))
-    sizes = rows.select(F.col("_row").alias("row"), "source", "size")
+    sizes = rows.select(F.col("_row").alias("row"), F.col(key).alias("key"), "source", "size")
     targets = stored(source_targets(sizes, cyclic_weights(sizes, weights), share, repeats), "mix-targets")
     taken = taken_words(sizes, targets, block_words).withColumnRenamed("row", "_row")
     wide = targets.select(F.col("source").alias("_source"), "source_size", "target")

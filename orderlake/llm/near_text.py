@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..session import stored
-from .words import PerWord, mix
+from .words import PerWord, kept_by_worker, mix
 
 TREES, LEVELS = 24, 8
 # Candidates share at least LEAST levels of a tree (8 bytes), and are among the next
@@ -33,11 +33,10 @@ BLOCK, ROOM = 2048, 1 << 22
 FACTORS = (np.random.default_rng(7).integers(1, 1 << 31, TREES * LEVELS) * 2 + 1).astype(np.uint32)
 
 
-@lru_cache(maxsize=1)
 def _word_hashes() -> PerWord:
     import xxhash
 
-    return PerWord(lambda word: xxhash.xxh3_64_digest(word))
+    return kept_by_worker("word hashes", lambda: PerWord(lambda word: xxhash.xxh3_64_digest(word)))
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:

@@ -4,7 +4,7 @@ Every document is counted (words, symbols, repeated lines, repeated word windows
 tested by fixed rules. The failures are added up by host. The share of failing
 documents of a host is drawn towards the shares of the other hosts by a beta prior
 fitted to all of them, so a host with few documents is not judged by chance. Documents
-of a host whose share stays high have to keep tighter limits; no document is rejected
+of a host whose share lies far above what the prior expects have to keep tighter limits; no document is rejected
 for its host alone.
 """
 
@@ -23,7 +23,10 @@ MAX_REPEATED_WORDS = 0.5
 MAX_SYMBOLS = 0.3
 MAX_REPEATED_LINES = 0.5
 TIGHTER = 0.2
-MAX_HOST_FAILURES = 0.5
+# A host is distrusted if its share of failures is so many standard deviations of the prior above its mean.
+MAX_DEVIATIONS = 1.5
+# The prior is fitted to hosts with so many documents; the shares of smaller ones are mostly chance.
+MIN_DOCUMENTS = 20
 
 
 def with_counts(docs: DataFrame) -> DataFrame:
@@ -70,19 +73,21 @@ def _covered(windows: Column) -> Column:
 def host_verdicts(rows: DataFrame, host: str = "source", failed: str = "failed") -> DataFrame:
     """Per host: `documents`, `failures`, the shrunk `failure_rate` and `distrusted`.
 
-    The prior is fitted to the hosts' own rates by their mean and variance. Where they
-    do not differ, every host gets the mean. Null is a host of its own.
+    The prior is fitted to the larger hosts' own rates by their mean and variance, and also sets the
+    rate from which a host is distrusted. Where the rates do not differ, every host gets the
+    mean and none is distrusted. Null is a host of its own.
     """
     hosts = rows.groupBy(host).agg(F.count(F.lit(1)).alias("documents"), F.count_if(F.col(failed)).alias("failures"))
     hosts = stored(hosts, "quality-hosts")
     rate = F.col("failures") / F.col("documents")
-    mean, spread = hosts.agg(F.coalesce(F.avg(rate), F.lit(0.0)), F.coalesce(F.var_samp(rate), F.lit(0.0))).first()
+    mean, spread = hosts.where(F.col("documents") >= MIN_DOCUMENTS).agg(F.coalesce(F.avg(rate), F.lit(0.0)), F.coalesce(F.var_samp(rate), F.lit(0.0))).first()
     if spread:
         weight = max(mean * (1 - mean) / spread - 1, 0.0)
         shrunk = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
     else:
-        shrunk = F.lit(mean)
-    return hosts.withColumn("failure_rate", shrunk).withColumn("distrusted", F.col("failure_rate") > MAX_HOST_FAILURES)
+        shrunk = F.lit(mean)  # also where no host is large enough to judge by
+    limit = mean + MAX_DEVIATIONS * spread**0.5
+    return hosts.withColumn("failure_rate", shrunk).withColumn("distrusted", F.col("failure_rate") > F.lit(limit) if spread else F.lit(False))
 
 
 def judge(docs: DataFrame, host: str = "source", keep_text: bool = True) -> DataFrame:

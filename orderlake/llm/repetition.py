@@ -27,7 +27,7 @@ from .words import mix
 # A run has at least so many periods, and so many words.
 LEAST_PERIODS, LEAST_WORDS = 4, 6
 # Texts are compressed together up to so many words; places are compared so many at a time.
-TOGETHER, AT_ONCE = 1 << 18, 1 << 20
+TOGETHER, AT_ONCE = 1 << 16, 1 << 17
 
 
 class Level(NamedTuple):

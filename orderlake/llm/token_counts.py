@@ -1,62 +1,47 @@
 """Token counts of the sections of a text.
 
 Counting each section on its own would cut tokens at the sections' edges and count too
-many. Here a text is encoded once, as a model sees it, with the place of each token, and
-the places are matched with the sections. A token that lies in two sections counts for
-the one in which it begins, so the counts of the sections add up to the text's count.
+many. Here a text is encoded once, as a model sees it, with the characters that each token
+covers, and these are matched with the sections. A token that reaches over an edge counts for
+the section in which it begins, so the counts of the sections add up to the text's count.
 """
 
 from __future__ import annotations
 
-import struct
-from functools import lru_cache
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import PerWord, tokenizer_json
+from .words import kept_by_worker, tokenizer_json
 
-IS_GAP = np.isin(np.arange(256), list(b" \t\n\r\x0b\f"))
 
-
-@lru_cache(maxsize=1)
-def _token_places(definition: str) -> PerWord:
-    """First byte of each token of a word, as little-endian unsigned 32-bit numbers."""
+def _token_begins(definition: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to the first character of each of its tokens, in order."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-
-    def places(word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        found = [begin for begin, _ in tokenizer.encode(text, add_special_tokens=False).offsets]
-        if len(text) < len(word):
-            found = [len(text[:begin].encode()) for begin in found]
-        return struct.pack(f"<{len(found)}I", *found)
-
-    return PerWord(places)
+    return lambda text: np.array([begin for begin, _ in tokenizer.encode(text, add_special_tokens=False).offsets], np.int64)
 
 
-def section_tokens(text: bytes, places: PerWord, starts: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+def section_tokens(text: str, token_begins: Callable[[str], np.ndarray], starts: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """First character and number of tokens of each section; sections are lines if not given.
 
     `starts` are the sections' first characters; what comes before the first start belongs
     to a section from 0.
     """
-    data = np.frombuffer(text, np.uint8)
-    characters = np.flatnonzero((data & 0xC0) != 0x80)
     if starts is None:
-        begins = np.append(0, np.flatnonzero(data[:-1] == 10) + 1)
-        starts = np.searchsorted(characters, begins)
+        starts = np.cumsum([0] + [len(line) + 1 for line in text.split("\n")[:-1]])
     else:
-        starts = np.unique(np.append(0, [s for s in starts if s is not None and 0 < s < len(characters)])).astype(np.int64)
-        begins = characters[starts] if len(characters) else starts
-    gap = IS_GAP[data]
-    words = np.flatnonzero(~gap & np.append(True, gap[:-1])[: len(gap)])
-    found = list(map(places.__getitem__, (text if b"<|" in text else text.lower()).split()))
-    tokens = np.frombuffer(b"".join(found), np.uint32) + np.repeat(words, [len(x) // 4 for x in found])
-    return starts, np.bincount(np.searchsorted(begins, tokens, "right") - 1, minlength=len(begins))
+        starts = np.unique([0] + [s for s in starts if s is not None and 0 < s < len(text)])
+    return starts, np.bincount(np.searchsorted(starts, token_begins(text), "right") - 1, minlength=len(starts))
+
+
+def every(characters: int, text: Column | str = "text") -> Column:
+    """Starts of sections of equal length in characters; the last one may be shorter."""
+    return F.sequence(F.lit(0), F.coalesce(F.length(text), F.lit(0)), F.lit(characters))
 
 
 def count_tokens(docs: DataFrame, starts: Column | None = None, tokenizer_path: str | None = None) -> DataFrame:
@@ -65,16 +50,17 @@ def count_tokens(docs: DataFrame, starts: Column | None = None, tokenizer_path:
     Sections are numbered from 0; `start` is their first character. `starts` is an array of
     first characters; without it, or where it is null, every line is a section, empty ones
     included. Null and empty texts have one section with 0 tokens. Repeated rows stay. The
-    text itself is left out, and columns of the result's names are replaced.
+    text itself is left out, and columns of the result's names are replaced. A task holds
+    one whole text and its tokens at a time.
     """
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer_path))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("n_tokens", pa.int64())]))
 
     @F.arrow_udf("array<struct<start:long,n_tokens:long>>")
     def sections(texts: pa.Array, given: pa.Array) -> pa.Array:
-        places, rows = _token_places(definition.value), []
+        token_begins, rows = kept_by_worker("token begins", lambda: _token_begins(definition.value)), []
         for text, own in zip(texts.to_pylist(), given.to_pylist(), strict=True):
-            begins, counts = section_tokens(text or b"", places, own)
+            begins, counts = section_tokens((text or b"").decode("utf-8", "replace"), token_begins, own)
             rows.append([{"start": s, "n_tokens": n} for s, n in zip(begins.tolist(), counts.tolist(), strict=True)])
         return pa.array(rows, kind)
 

@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import ENDS, PerWord
+from .words import ENDS, PerWord, kept_by_worker
 
 BITS = 18
-# At most so many texts of each kind are learnt from, over all classifiers.
-MAX_TOXIC, MAX_UNLABELLED, CLASSIFIERS = 3000, 9000, 3
+CLASSIFIERS = 3
 
 
 def features(word: bytes) -> list[int]:
@@ -34,7 +33,7 @@ def features(word: bytes) -> list[int]:
 
 def fit(texts: list[bytes], toxic: np.ndarray, prior: float, rounds: int = 12, batch: int = 256, rate: float = 0.1, decay: float = 1e-4) -> np.ndarray:
     """Weights of one linear classifier, the bias last, by non-negative PU learning with AdaGrad."""
-    places = PerWord(lambda word: np.array(features(word), np.int64).tobytes())
+    places = kept_by_worker("word features", lambda: PerWord(lambda word: np.array(features(word), np.int64).tobytes()))
     rows = [np.frombuffer(b"".join(map(places.__getitem__, sorted(set(text.lower().split())))), np.int64) for text in texts]
     scale = _evidence(rows, toxic)
     rows = [row[scale[row] != 0] for row in rows]
@@ -76,12 +75,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
+def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_unlabelled: int = 9000) -> np.ndarray | None:
     """Fit the classifiers side by side on parts of a sample and return their mean weights.
 
     Labels (`doc_id`, `toxic`) are used outside the held-out fifth only: the toxic ones
-    as examples, and the share of toxic ones as the class prior. The samples are the
-    MAX_TOXIC and MAX_UNLABELLED ids of the least hashes. None without a toxic example.
+    as examples, and the share of toxic ones as the class prior. The samples
+    learnt from are bounded: the `most_toxic` toxic and `most_unlabelled` other ids of the least
+    hashes. The prior counts all labels. None without a toxic example.
     """
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     prior = known.agg(F.avg("toxic")).first()[0]
@@ -89,8 +89,8 @@ def train(docs: DataFrame, labels: DataFrame) -> np.ndarray | None:
         return None
     prior = min(max(prior, 0.001), 0.5)
     pick = lambda ids, most: ids.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    toxic = pick(known.where("toxic = 1"), MAX_TOXIC).withColumn("sure", F.lit(True))
-    others = pick(docs.where(~held_out(F.col("doc_id"))), MAX_UNLABELLED).withColumn("sure", F.lit(False))
+    toxic = pick(known.where("toxic = 1"), most_toxic).withColumn("sure", F.lit(True))
+    others = pick(docs.where(~held_out(F.col("doc_id"))), most_unlabelled).withColumn("sure", F.lit(False))
     sample = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).join(F.broadcast(toxic.union(others)), "doc_id")
     # Each classifier learns from all toxic texts and a part of the others.
     own = F.array(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CLASSIFIERS)).cast("int"))
@@ -113,12 +113,13 @@ def score(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
     """
     if weights is None:
         return docs.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
-    sent = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32).tobytes())
+    data = weights.astype(np.float32).tobytes()
+    sent, name = docs.sparkSession.sparkContext.broadcast(data), f"word weights {crc32(data)}"
 
     @F.arrow_udf("double")
     def chance(texts: pa.Array) -> pa.Array:
         weight = array("f", sent.value)
-        of_word = PerWord(lambda word: sum(weight[i] for i in features(word)))
+        of_word = kept_by_worker(name, lambda: PerWord(lambda word: sum(weight[i] for i in features(word))))
         sums = [sum(map(of_word.__getitem__, sorted(set(text.lower().split())))) for text in texts.to_pylist()]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float) + weight[-1], -30, 30))))
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column
@@ -29,19 +28,43 @@ def split_words(text: Column) -> Column:
 
 
 class PerWord(dict):
-    """Values by word, made on first use; forgets all of them when it holds `limit`."""
+    """Values by word, made on first use, in about `room` bytes.
 
-    def __init__(self, make: Callable[[bytes], object], limit: int = 3 << 19):
+    When the words found lately fill half of the room, those found earlier are forgotten.
+    """
+
+    ENTRY_BYTES = 150
+
+    def __init__(self, make: Callable[[bytes], object], room: int = 32 << 20):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.most, self.earlier = make, room // (2 * self.ENTRY_BYTES), {}
 
     def __missing__(self, word: bytes):
-        if len(self) >= self.limit:
+        if len(self) >= self.most:
+            self.earlier = dict(self)
             self.clear()
-        value = self[word] = self.make(word)
+        value = self.earlier.get(word)
+        if value is None:
+            value = self.make(word)
+        self[word] = value
         return value
 
 
+_kept: dict[str, object] = {}
+
+
+def kept_by_worker(name: str, make: Callable[[], object]) -> object:
+    """What the tasks of one operator share in a worker process.
+
+    The first task of another operator releases it, so that memory never holds the words
+    of several operators.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
 def tokenizer_json(path: str | None = None) -> str:
     """The definition of the tokenizer that cuts texts; by default `word_bpe_49k.json` of `TOKENIZER_DIR`.
 
@@ -77,7 +100,8 @@ class TokenIds(PerWord):
 
         tokenizer = Tokenizer.from_str(definition)
         ids = lambda word: tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        super().__init__(lambda word: struct.pack(f"<{len(found := ids(word))}I", *found))
+        # Finding ids is slow, so more words are kept than elsewhere.
+        super().__init__(lambda word: struct.pack(f"<{len(found := ids(word))}I", *found), 128 << 20)
 
     def __missing__(self, word: bytes) -> bytes:
         stem = _stem(word)
@@ -88,10 +112,9 @@ class TokenIds(PerWord):
         return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
 
 
-@lru_cache(maxsize=1)
 def token_ids(definition: str) -> TokenIds:
     """The ids found so far, shared by the tasks that one worker process runs."""
-    return TokenIds(definition)
+    return kept_by_worker(f"token ids {hash(definition)}", lambda: TokenIds(definition))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -149,6 +150,17 @@ def test_distrusted_host_tightens_limits_but_keeps_clean_texts(spark):
     assert (kept["201bad"], kept["202bad"], kept["203good1"], kept["204None"], kept["0bad"]) == (True, False, True, True, False)
 
 
+def test_a_host_far_above_the_others_is_distrusted(spark):
+    # Made-up counts: failures of 100 documents per host; alike hosts, then one that stands out below one half.
+    verdicts = lambda failures: {r["source"]: r for r in quality.host_verdicts(spark.createDataFrame(
+        [(f"h{h}", i < n) for h, n in enumerate(failures) for i in range(100)] + [("tiny", True)], "source string, failed boolean")).collect()}
+    alike = verdicts([16, 18, 20, 17, 19, 16, 20, 18])
+    assert not any(alike[f"h{h}"]["distrusted"] for h in range(8))
+    assert alike["tiny"]["failure_rate"] < 0.7  # its only document failed
+    found = verdicts([16, 18, 20, 17, 19, 16, 20, 18] * 3 + [48] * 3)
+    assert {h for h, r in found.items() if r["distrusted"]} >= {"h24"} and not found["h2"]["distrusted"]
+
+
 def test_mix_reaches_targets_and_bounds(spark):
     rows = [(i, s, n) for i, (s, n) in enumerate([("a", 5000), ("a", 0), ("b", 70000), ("b", 30000), (None, 40000), ("c", 9), ("b", 100000), ("b", 100000)])]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
@@ -164,6 +176,35 @@ def test_mix_reaches_targets_and_bounds(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_is_the_plain_schedule_however_rows_are_stored(spark):
+    random, block = np.random.default_rng(4), 100
+    rows = [(i, "abc"[i % 3], int(n)) for i, n in enumerate(random.integers(0, 400, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumn("place", F.xxhash64("doc_id", "size"))
+    results = [{r["doc_id"]: r for r in mixing.mix(d, block_words=block).collect()} for d in (docs.repartition(1), docs.orderBy(F.desc("size")).repartition(7, "size"))]
+    assert results[0] == results[1]
+    # Restated: each source's shuffled words in blocks, dealt out by the golden-ratio points.
+    order = {s: sorted((r for r in results[0].values() if r["source"] == s and r["size"]), key=lambda r: (r["place"] % mixing.SHUFFLE_PARTS, r["place"])) for s in "abc"}
+    words = {s: [r["doc_id"] for r in own for _ in range(r["size"])] for s, own in order.items()}
+    due = {s: int(own[0]["target"]) for s, own in order.items()}
+    expected = dict.fromkeys(range(90), 0)
+    for s, own in words.items():
+        for i in range(due[s]):
+            expected[own[i % len(own)]] += 1
+    assert {i: r["taken"] for i, r in results[0].items()} == expected
+    targets = mixing.source_targets(docs, mixing.cyclic_weights(docs))
+    slots = sorted(mixing.schedule(targets, block).collect())
+    sizes = {i + 1: len(words[s]) for i, s in enumerate("abc")}
+    wanted = {i: due[s] // sizes[i] * -(-sizes[i] // block) + -(-(due[s] % sizes[i]) // block) for i, s in zip(sizes, "abc", strict=True)}
+    total, taken, edges = sum(wanted.values()), dict.fromkeys(sizes, 0), np.cumsum(list(wanted.values()))
+    plain = []
+    for slot in range(total):
+        source = int(np.searchsorted(edges, slot * mixing.GOLDEN % mixing.CYCLE / mixing.CYCLE * total, "right")) + 1
+        if taken[source] < wanted[source]:
+            plain.append((slot, source, taken[source] % -(-sizes[source] // block)))
+            taken[source] += 1
+    assert [tuple(r)[:3] for r in slots if r["slot"] < total] == plain
+
+
 def test_main_text_without_its_surroundings():
     # Made-up page with unclosed tags, an end tag inside a script, and parts that are no article.
     page = """<html><head><title>T</title><script>var x = "</p>";</script></head><body class="has-sidebar"><header>Site</header><nav><a href=x>Menu</a></nav>
@@ -201,6 +242,34 @@ def test_main_text_keeps_short_parts_beside_long_ones():
     assert extraction.main_text(f"<body><div>{intro}<div>{long}</div>The end.</div><div class=sidebar><p>About me.</p></div>") == expected
 
 
+def test_main_text_keeps_parts_whose_names_are_subjects():
+    # Made-up articles about searching, sharing and notices, with ids made from headings, inside and outside an article element.
+    long = "This part explains, at some length, how it is done, and why it matters. " * 4
+    parts = ['<h2 id="search">Search</h2>', '<h2 id="sharing-data">Sharing data</h2>', f'<section id="related-work"><h3>Related work</h3><p>{long}</p></section>',
+             '<p class="notice-period">Three months.</p>', '<div class="share-price">It rose by two points.</div>', f"<p>{long}</p>"]
+    expected = " ".join(re.sub("<[^>]*>", " ", "".join(parts)).split())
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>")):
+        assert extraction.main_text(f"<body><nav class=menu><a href=x>Home</a></nav>{start}{''.join(parts)}{end}<footer>Foot</footer>") == expected
+    named = f'<article><section id="search"><h2>Search</h2><p>{long}</p></section><div class="related"><a href=x>One</a> <a href=y>Two</a></div><div class="share">Tell others</div><p>End.</p></article>'
+    assert extraction.main_text(named) == f"Search {long}End."
+
+
+def test_only_anchors_that_lead_somewhere_are_links():
+    # Made-up page with a named anchor that is never closed.
+    page = "<body><div><h1><a name=top>Title</h1><p>First paragraph, of some text.</p><p>Second paragraph, of more text.</p></div><div><p>Last one, as long as the others.</p></div>"
+    assert extraction.main_text(page) == "Title First paragraph, of some text. Second paragraph, of more text. Last one, as long as the others."
+
+
+def test_time_grows_in_proportion_to_depth():
+    took = []
+    for depth in (4000, 16000):
+        page = "<div>Text, and more text.</b></i>" * depth + "</p>" * depth
+        begun = time.perf_counter()
+        assert extraction.main_text(page).count("more") == depth
+        took.append(time.perf_counter() - begun)
+    assert took[1] < 10 * took[0]
+
+
 def test_extract_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>a  b</p>", None), (2, "<p>a  b</p>", None)], "page_id long, html string, text string")
     assert sorted((r["page_id"], r["text"], r["n_chars"]) for r in extraction.extract(pages).collect()) == [(1, "", 0), (2, "a b", 3), (2, "a b", 3)]
@@ -217,6 +286,17 @@ def test_section_counts_add_up_and_crossing_tokens_count_where_they_begin(spark,
         assert [r["n_tokens"] for r in sorted(rows, key=lambda r: r["section"]) if r["doc_id"] == doc_id] == [count(line) for line in text.split("\n")]
 
 
+def test_tokens_over_an_edge_inside_a_word_count_once(spark, tokenizer):
+    text = "Straightforward enough, isn't it? Überraschend! " * 40
+    rows = token_counts.count_tokens(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"), token_counts.every(7)).collect()
+    begins = [begin for begin, _ in tokenizer.encode(text, add_special_tokens=False).offsets]
+    found = {r["start"]: r["n_tokens"] for r in rows if r["doc_id"] == 1}
+    assert found == {start: sum(start <= b < start + 7 for b in begins) for start in range(0, len(text), 7)}
+    cut = [text[start : start + 7] for start in found]
+    assert sum(found.values()) == len(begins) < sum(len(tokenizer.encode(part, add_special_tokens=False).ids) for part in cut)
+    assert [r["n_tokens"] for r in rows if r["doc_id"] == 2] == [0]
+
+
 def test_toxicity_is_learnt_from_toxic_examples_alone(spark):
     # Made-up corpus: nonsense words, and an invented slur with changing endings in one text of eight.
     random = np.random.default_rng(3)
