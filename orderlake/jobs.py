@@ -452,6 +452,21 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, run_ts: str = RUN
     return VersionedTable(spark, f"{folder}/metrics/category_performance").read()
 
 
+def etl_daily_reruns(spark: SparkSession, data_dir: str, first_day: str = "2020-12-31", last_day: str = AS_OF) -> DataFrame:
+    """The whole batch job as of an earlier day, then over all rows, into the same tables.
+
+    Reports the rows of every stored table after each run, and how many kept their surrogate key.
+    """
+    from datetime import date, timedelta
+
+    from .plans.etl import run_days
+    from .session import work_dir
+
+    next_day = str(date.fromisoformat(first_day) + timedelta(days=1))
+    days = [{"run_ts": f"{next_day} 00:00:00", "as_of": first_day, "landed_before": next_day}, {"run_ts": RUN_TS, "as_of": last_day}]
+    return run_days(spark, data_dir, work_dir(spark, "etl-days"), days)
+
+
 def conform_schema(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Cleaned order lines cast to the declared staging table.
 

@@ -13,7 +13,7 @@ bounded by the partition count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -80,11 +80,17 @@ def assign_surrogate_keys(natural: DataFrame, key: str, key_col: str, existing:
     return existing.unionByName(dense_keys(fresh, [key], key_col, offset=int(top)))
 
 
-def _with_keys(dim: DataFrame, key: str, key_col: str, existing: DataFrame | None) -> DataFrame:
-    """Attach surrogate keys to a dimension holding one row per non-null `key`."""
-    if existing is None:
-        return hashed_keys(dim, [key], key_col)
-    return dim.join(assign_surrogate_keys(dim, key, key_col, existing), key)
+# Natural key columns and surrogate key of each table that has one.
+SURROGATE_KEYS = {
+    "dim_customers": (["customer_id"], "customer_key"),
+    "dim_products": (["product_id"], "product_key"),
+    "dim_sellers": (["seller_id"], "seller_key"),
+    "fact_orders": (["order_id"], "order_key"),
+    "fact_order_items": (["order_id", "order_item_id"], "item_key"),
+}
+
+# Adds a surrogate key column to a table with one row per natural key.
+Numbering = Callable[[DataFrame, Sequence[str], str], DataFrame]
 
 
 def dim_date(orders_clean: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
@@ -118,8 +124,8 @@ def calendar(dates: DataFrame, holidays: DataFrame | None = None) -> DataFrame:
     return out.join(flags, out.full_date == flags._h, "left").select(*out.columns, F.coalesce("_is", F.lit(False)).alias("is_holiday"))
 
 
-def dim_customers(customers_clean: DataFrame, run_ts: str, existing: DataFrame | None = None) -> DataFrame:
-    return _with_keys(customers_clean, "customer_id", "customer_key", existing).select(
+def dim_customers(customers_clean: DataFrame, run_ts: str, number: Numbering = hashed_keys) -> DataFrame:
+    return number(customers_clean, *SURROGATE_KEYS["dim_customers"]).select(
         "customer_key",
         "customer_id",
         "customer_unique_id",
@@ -142,9 +148,9 @@ def product_attributes(products_clean: DataFrame) -> DataFrame:
     )
 
 
-def dim_products(products_clean: DataFrame, run_ts: str, existing: DataFrame | None = None) -> DataFrame:
+def dim_products(products_clean: DataFrame, run_ts: str, number: Numbering = hashed_keys) -> DataFrame:
     products = products_clean.filter(F.col("product_id").isNotNull())
-    return _with_keys(product_attributes(products), "product_id", "product_key", existing).select(
+    return number(product_attributes(products), *SURROGATE_KEYS["dim_products"]).select(
         "product_key",
         "product_id",
         "category_name",
@@ -164,9 +170,9 @@ def clean_sellers_dim(sellers_raw: DataFrame) -> DataFrame:
     return first_per_key(normalize_location(df, "seller"), ["seller_id"])
 
 
-def dim_sellers(sellers_raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_sellers(sellers_raw: DataFrame, number: Numbering = hashed_keys) -> DataFrame:
     sellers = clean_sellers_dim(sellers_raw)
-    return _with_keys(sellers, "seller_id", "seller_key", existing).select(
+    return number(sellers, *SURROGATE_KEYS["dim_sellers"]).select(
         "seller_key",
         "seller_id",
         F.col("seller_zip_code_prefix").alias("zip_code_prefix"),
@@ -262,9 +268,9 @@ def order_facts(orders_clean: DataFrame, item_lines: DataFrame, dim_customers: D
     )
 
 
-def fact_orders(orders_clean: DataFrame, item_lines: DataFrame, dim_customers: DataFrame) -> DataFrame:
+def fact_orders(orders_clean: DataFrame, item_lines: DataFrame, dim_customers: DataFrame, number: Numbering = hashed_keys) -> DataFrame:
     facts = order_facts(orders_clean, item_lines, dim_customers)
-    return hashed_keys(facts, ["order_id"], "order_key").select(*FACT_ORDER_COLUMNS)
+    return number(facts, *SURROGATE_KEYS["fact_orders"]).select(*FACT_ORDER_COLUMNS)
 
 
 @dataclass
@@ -282,6 +288,7 @@ class Star:
     products_clean: DataFrame
     sellers_raw: DataFrame
     run_ts: str = "2022-01-01 00:00:00"
+    number: Numbering = hashed_keys
     _cache: dict = field(default_factory=dict)
 
     def use(self, name: str, df: DataFrame) -> None:
@@ -299,15 +306,15 @@ class Star:
 
     @property
     def dim_customers(self) -> DataFrame:
-        return self._get("dim_customers", lambda: dim_customers(self.customers_clean, self.run_ts))
+        return self._get("dim_customers", lambda: dim_customers(self.customers_clean, self.run_ts, self.number))
 
     @property
     def dim_products(self) -> DataFrame:
-        return self._get("dim_products", lambda: dim_products(self.products_clean, self.run_ts))
+        return self._get("dim_products", lambda: dim_products(self.products_clean, self.run_ts, self.number))
 
     @property
     def dim_sellers(self) -> DataFrame:
-        return self._get("dim_sellers", lambda: dim_sellers(self.sellers_raw))
+        return self._get("dim_sellers", lambda: dim_sellers(self.sellers_raw, self.number))
 
     @property
     def items(self) -> DataFrame:
@@ -318,10 +325,10 @@ class Star:
         return self._get("orders", lambda: order_facts(self.orders_clean, self.items, self.dim_customers))
 
     def fact_order_items(self) -> DataFrame:
-        return self._get("fact_order_items", lambda: hashed_keys(self.items, ["order_id", "order_item_id"], "item_key").select(*FACT_ITEM_COLUMNS))
+        return self._get("fact_order_items", lambda: self.number(self.items, *SURROGATE_KEYS["fact_order_items"]).select(*FACT_ITEM_COLUMNS))
 
     def fact_orders(self) -> DataFrame:
-        return self._get("fact_orders", lambda: hashed_keys(self.orders, ["order_id"], "order_key").select(*FACT_ORDER_COLUMNS))
+        return self._get("fact_orders", lambda: self.number(self.orders, *SURROGATE_KEYS["fact_orders"]).select(*FACT_ORDER_COLUMNS))
 
     def tables(self) -> dict[str, DataFrame]:
         return {

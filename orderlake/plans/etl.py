@@ -15,16 +15,17 @@ import json
 import logging
 import re
 import time
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, metrics, quality, warehouse
-from ..session import read_text_file, write_text_file_atomic
+from ..session import read_text_file, stored, write_text_file_atomic
 from ..sources.files import extract_datasets
 from ..sources.landed import DATASET_OF_TABLE, RAW_SCHEMAS, TABLE_OF_DATASET
+from .keys import KeyBook
 from .store import VersionedTable, metric_refresh, write_counted, write_table
 
 DATASETS = list(DATASET_OF_TABLE.values())
@@ -75,25 +76,32 @@ def load_staging(datasets: Mapping[str, DataFrame], staging_dir: str) -> DataFra
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, status string, error string")
 
 
-def build_warehouse(star: warehouse.Star, out_dir: str) -> DataFrame:
+def build_warehouse(star: warehouse.Star, out_dir: str, keys: KeyBook | None = None) -> DataFrame:
     """Write the six star-schema tables and report their row counts.
 
+    With `keys`, rows keep the surrogate keys that earlier runs gave to their natural keys.
+
     Dimensions are written first and read back, so the facts join the stored
     dimensions instead of recomputing them; the order fact totals its items from
     the written item fact.
     """
     spark = star.orders_clean.sparkSession
     rows = []
+    if keys:
+        star.number = keys.number
 
     def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_dir}/{name}"
         rows.append((name, write_counted(df, lambda d: d.write.mode("overwrite").parquet(path))))
-        return spark.read.parquet(path)
+        written = spark.read.parquet(path)
+        if keys and name in warehouse.SURROGATE_KEYS:
+            keys.remember(written, *warehouse.SURROGATE_KEYS[name])
+        return written
 
     for name in ("dim_date", "dim_customers", "dim_products", "dim_sellers"):
         star.use(name, write(name, getattr(star, name)))
     items = write("fact_order_items", star.fact_order_items())
-    write("fact_orders", warehouse.fact_orders(star.orders_clean, items, star.dim_customers))
+    write("fact_orders", warehouse.fact_orders(star.orders_clean, items, star.dim_customers, star.number))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
@@ -140,9 +148,12 @@ class StopRequested(Exception):
     """Raised to stop a run after a given stage (used to pause and resume a run)."""
 
 
+def _run_name(run_ts: str) -> str:
+    return re.sub(r"\D+", "-", run_ts)
+
+
 def _marker(work_dir: str, run_ts: str, stage: str) -> str:
-    run = re.sub(r"\D+", "-", run_ts)
-    return f"{work_dir}/_stages/{run}/{stage}.json"
+    return f"{work_dir}/_stages/{_run_name(run_ts)}/{stage}.json"
 
 
 def read_staging(spark: SparkSession, work_dir: str, name: str, version: str | None = None) -> DataFrame:
@@ -164,14 +175,20 @@ def run_batch(
     skip_quality: bool = False,
     fmt: str = "parquet",
     stop_after: str | None = None,
+    landed_before: str | None = None,
+    batch_size: int | None = None,
 ) -> RunReport:
     """Run the whole batch job, resuming after any stage that the run of `run_ts` has recorded in `work_dir`.
 
     A dataset that is missing is reported as skipped; its staging table keeps the rows of
     earlier runs, and the warehouse is built from those.
 
-    Layout under `work_dir`: `staging/`, `warehouse/`, `metrics/` and the stage
-    markers in `_stages/`. The clean stage writes each cleaned dataset once, as the
+    Runs into the same `work_dir` keep every surrogate key. With `landed_before`, only rows
+    landed before that time are read. `batch_size` is the most rows that one staging file
+    holds; by default Spark sets the size of files.
+
+    Layout under `work_dir`: `staging/`, `warehouse/`, `metrics/`, `quality/<run>/` with one row
+    per quality check, the surrogate keys in `keys/` and the stage markers in `_stages/`. The clean stage writes each cleaned dataset once, as the
     next (unpublished) version of its staging table; the load stage publishes those
     versions by moving each table's pointer, so loading copies no data and an empty
     dataset leaves the previous staging version current. `fmt` is the format of the
@@ -201,16 +218,16 @@ def run_batch(
                 report.extend(previous)
                 continue
             if stage == "extract":
-                loaded, extracted = extract_datasets(spark, data_dir, DATASETS, fmt)
+                loaded, extracted = extract_datasets(spark, data_dir, DATASETS, fmt, landed_before)
                 if not loaded:
                     raise RuntimeError("no dataset could be extracted")
                 rows = [("extract", r["dataset"], r["rows"], "success" if r["status"] == "loaded" else "skipped") for r in extracted.collect()]
             elif stage == "clean":
-                loaded, _ = extract_datasets(spark, data_dir, DATASETS, fmt)
+                loaded, _ = extract_datasets(spark, data_dir, DATASETS, fmt, landed_before)
                 rows = []
                 for name, df in loaded.items():
                     out, stats = cleaning.with_row_stats(df, lambda d, n=name: cleaning.clean_dataset(n, d), name)
-                    version, n = VersionedTable(spark, f"{work_dir}/staging/{name}").stage(out)
+                    version, n = VersionedTable(spark, f"{work_dir}/staging/{name}").stage(out, most_rows=batch_size)
                     staged[name] = version
                     rows.append(("clean", name, n, "success"))
                 write_text_file_atomic(spark, _marker(work_dir, run_ts, "staged"), json.dumps(staged))
@@ -218,7 +235,9 @@ def run_batch(
                 rows = []
                 if not skip_quality:
                     suite = quality.quality_suite(*(read_staging(spark, work_dir, n, staged.get(n)) for n in ("orders", "order_items")))
-                    for r in quality.quality_summary(suite).collect():
+                    checks = f"{work_dir}/quality/{_run_name(run_ts)}"
+                    suite.write.mode("overwrite").parquet(checks)
+                    for r in quality.quality_summary(spark.read.parquet(checks)).collect():
                         rows.append(("quality", r["dataset"], r["failed_checks"], "passed" if r["passed"] else "failed"))
             elif stage == "load":
                 counts = {r[1]: r[2] for r in (done("clean") or [])}
@@ -241,7 +260,7 @@ def run_batch(
                     sellers_raw=staging["sellers"],
                     run_ts=run_ts,
                 )
-                built = build_warehouse(star, f"{work_dir}/warehouse")
+                built = build_warehouse(star, f"{work_dir}/warehouse", KeyBook(spark, f"{work_dir}/keys", run_ts))
                 rows = [("warehouse", r["table_name"], r["rows"], "success") for r in built.collect()]
             else:
                 wh = read_warehouse(spark, f"{work_dir}/warehouse")
@@ -255,6 +274,35 @@ def run_batch(
     return RunReport(spark.createDataFrame(report, REPORT_SCHEMA), success, error, time.time() - started)
 
 
+def stored_tables(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]:
+    """All tables that runs into `work_dir` have stored, by name: staging, warehouse, metrics."""
+    staging = {name: read_staging(spark, work_dir, name) for name in DATASETS}
+    return staging | read_warehouse(spark, f"{work_dir}/warehouse") | {name: VersionedTable(spark, f"{work_dir}/metrics/{name}").read() for name in METRIC_KEYS}
+
+
+def run_days(spark: SparkSession, data_dir: str, work_dir: str, days: Sequence[Mapping[str, str]]) -> DataFrame:
+    """Run the whole job once per entry of `days` into the same tables.
+
+    An entry holds arguments of `run_batch`: `run_ts`, `as_of` and, to see the data as it was,
+    `landed_before`. Returns per run and stored table its `rows` and, where it has a surrogate
+    key, `kept_keys`: the rows whose natural key had the same surrogate key after the run before.
+    """
+    counts, before = [], {}
+    for number, day in enumerate(days, 1):
+        report = run_batch(spark, data_dir, work_dir, **day)
+        if not report.success:
+            raise RuntimeError(report.error)
+        for name, table in stored_tables(spark, work_dir).items():
+            kept = None
+            if name in warehouse.SURROGATE_KEYS:
+                natural, key_col = warehouse.SURROGATE_KEYS[name]
+                pairs = table.select(*natural, key_col)
+                kept = pairs.join(before[name], pairs.columns, "left_semi").count() if name in before else 0
+                before[name] = stored(pairs, "keys-before")  # the next run replaces the table
+            counts.append((number, name, table.count(), kept))
+    return spark.createDataFrame(counts, "run_no int, table_name string, rows bigint, kept_keys bigint")
+
+
 def write_partitioned_facts(items: DataFrame, orders: DataFrame, out_dir: str) -> DataFrame:
     """Write the item fact into one folder per purchase month (NULL in its own folder),
     replacing the whole output, and return what reading the folder back gives."""

@@ -95,8 +95,8 @@ class VersionedTable:
         self.commit(name)
         return rows
 
-    def stage(self, df: DataFrame, partition_by: Sequence[str] = (), after: int | None = None) -> tuple[str, int]:
-        """Write `df` as a new version without making it current.
+    def stage(self, df: DataFrame, partition_by: Sequence[str] = (), after: int | None = None, most_rows: int | None = None) -> tuple[str, int]:
+        """Write `df` as a new version without making it current, in files of `most_rows` rows at most.
 
         Returns the version name and its row count; `commit(name)` publishes it.
         """
@@ -104,7 +104,7 @@ class VersionedTable:
         name = f"v{number:09d}-{uuid.uuid4().hex[:12]}"
 
         def write(d: DataFrame) -> None:
-            w = d.write
+            w = d.write.option("maxRecordsPerFile", most_rows or 0)
             if partition_by:
                 w = w.partitionBy(*partition_by)
             w.parquet(f"{self.path}/{name}")

@@ -368,3 +368,36 @@ def test_identity_cohort_uses_union_find_groups(spark, small_dir):
     s = jobs.star(spark, small_dir)
     expected = metrics.customer_cohort(s.orders, s.dim_customers, "component_id", mapping)
     assert sorted(jobs.customer_cohort_by_identity(spark, small_dir).collect()) == sorted(expected.collect())
+
+
+def test_runs_into_the_same_tables_keep_every_surrogate_key(spark, small_dir):
+    from orderlake.operators.warehouse import SURROGATE_KEYS
+    from orderlake.plans.etl import run_days
+
+    early = {"run_ts": "2020-07-01", "as_of": "2020-06-30", "landed_before": "2020-07-01"}
+    late = {"run_ts": jobs.RUN_TS, "as_of": jobs.AS_OF}
+    rows = run_days(spark, small_dir, work_dir(spark, "test-days"), [early, late, late | {"run_ts": "2022-01-02"}]).collect()
+    found = {(r["run_no"], r["table_name"]): (r["rows"], r["kept_keys"]) for r in rows}
+    assert len(found) == 3 * 16
+    for name in {name for _, name in found}:
+        first, second, third = (found[n, name] for n in (1, 2, 3))
+        assert third[0] == second[0] >= first[0] > 0
+        expected = (0, first[0], second[0]) if name in SURROGATE_KEYS else (None, None, None)
+        assert (first[1], second[1], third[1]) == expected
+
+
+def test_new_keys_are_unused_and_a_repeated_run_gives_the_same(spark):
+    from orderlake.plans.keys import KeyBook
+
+    folder = work_dir(spark, "test-keys")
+    ids = lambda first, last: spark.range(first, last).selectExpr("cast(id % 40 AS string) AS a", "cast(id AS int) AS b")
+    keys = lambda df: {(r["a"], r["b"]): r["key"] for r in df.collect()}
+    seen = {}
+    for run, rows in (("one", ids(0, 6000)), ("two", ids(3000, 9000)), ("two", ids(3000, 9000)), ("three", ids(0, 12000))):
+        numbered = KeyBook(spark, folder, run).number(rows, ["a", "b"], "key")
+        KeyBook(spark, folder, run).remember(numbered, ["a", "b"], "key")
+        found = keys(numbered)
+        assert len(found) == rows.count() and all(found[i] == k for i, k in seen.items() if i in found)
+        seen |= found
+        assert len(set(seen.values())) == len(seen)
+    assert len(seen) == 12000
