@@ -792,6 +792,73 @@ SELECT payment_month, payment_type, CAST(count(*) AS BIGINT) AS payments,
 FROM r GROUP BY ALL"""
 
 # Query name -> SQL stating its expected result.
+def _as_of(alias: str, history: str, key: str) -> str:
+    """Numbered versions of each sold line's key: the latest that had begun by the purchase, else the first."""
+    return f"""{alias} AS (
+  SELECT s.order_id, s.order_item_id, h.*, row_number() OVER (PARTITION BY s.order_id, s.order_item_id
+         ORDER BY h.valid_from <= s.purchased_at DESC, CASE WHEN h.valid_from <= s.purchased_at THEN -epoch_us(h.valid_from) ELSE epoch_us(h.valid_from) END) AS rn
+  FROM sold s JOIN ({history}) h USING ({key}))"""
+
+
+SALES_AS_OF_PURCHASE = f"""
+WITH {_CTE_FACTS},
+sold AS (
+  SELECT i.order_id, i.order_item_id, i.product_id, o.customer_id, o.order_purchase_timestamp AS purchased_at, i.total_item_value AS total_value
+  FROM latest_items i JOIN latest_orders o USING (order_id) WHERE o.order_purchase_timestamp IS NOT NULL),
+{_as_of('b', CUSTOMER_HISTORY, 'customer_id')},
+{_as_of('p', PRODUCT_HISTORY, 'product_id')}
+SELECT s.order_id, s.order_item_id, s.purchased_at, s.total_value, b.customer_unique_id, b.zip_code_prefix, b.city, b.state,
+       b.valid_from AS customer_valid_from, p.category_name, p.weight_g, p.valid_from AS product_valid_from
+FROM sold s LEFT JOIN b ON b.rn = 1 AND b.order_id = s.order_id AND b.order_item_id = s.order_item_id
+LEFT JOIN p ON p.rn = 1 AND p.order_id = s.order_id AND p.order_item_id = s.order_item_id"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH {_CTE_DELIVERED_ITEMS},
+baskets AS (SELECT DISTINCT order_id, product_id FROM category_items),
+each_one AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, CAST(p.n AS BIGINT) AS orders_together, CAST(a.n AS BIGINT) AS orders_a, CAST(b.n AS BIGINT) AS orders_b,
+       CAST(p.n AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs p JOIN each_one a ON a.product_id = product_a JOIN each_one b ON b.product_id = product_b"""
+
+SELLER_CANCELLATION_RATE = f"""
+WITH {_CTE_FACTS}, {_CTE_SELLERS},
+sold AS (SELECT DISTINCT order_id, seller_id FROM latest_items JOIN sellers_clean USING (seller_id)),
+counts AS (
+  SELECT date_trunc('month', f.purchase_date) AS report_month, seller_id, count(*) AS total,
+         count(*) FILTER (WHERE f.order_status IN ('canceled', 'unavailable')) AS ended
+  FROM sold JOIN facts f USING (order_id) WHERE f.purchase_date IS NOT NULL GROUP BY ALL)
+SELECT CAST(report_month AS DATE) AS report_month, seller_id, CAST(total AS BIGINT) AS total_orders, CAST(ended AS BIGINT) AS cancelled_orders,
+       CAST({_mean('ended', 'total', 4)} AS DECIMAL(6,4)) AS cancellation_rate
+FROM counts"""
+
+REPORTED_REVENUE_AUDIT = f"""
+WITH {_CTE_FACTS}, {_CTE_CLEAN_PRODUCTS},
+landed AS (
+  SELECT coalesce({_dec('price')}, 0) AS price, coalesce({_dec('price')}, 0) + coalesce({_dec('freight_value')}, 0) AS value, order_id, product_id FROM order_lines),
+steps AS (
+  SELECT 'dropped' AS outcome, value, 1 AS n FROM landed WHERE order_id IS NULL OR product_id IS NULL OR price < 0
+  UNION ALL SELECT 'superseded', total_item_value, 1 FROM clean_items
+  UNION ALL SELECT 'superseded', -total_item_value, -1 FROM latest_items
+  UNION ALL SELECT CASE WHEN f.order_id IS NULL THEN 'unknown_order' WHEN f.purchase_date IS NULL THEN 'no_purchase_date'
+                        WHEN f.order_status IS DISTINCT FROM 'delivered' THEN 'not_delivered'
+                        WHEN p.product_id IS NULL THEN 'unknown_product' ELSE 'reported' END, i.total_item_value, 1
+  FROM latest_items i LEFT JOIN facts f ON f.order_id = i.order_id LEFT JOIN clean_products p ON p.product_id = i.product_id)
+SELECT o.outcome, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, CAST(coalesce(sum(value), 0) AS DECIMAL(28,2)) AS value
+FROM (SELECT unnest(['dropped', 'superseded', 'unknown_order', 'no_purchase_date', 'not_delivered', 'unknown_product', 'reported']) AS outcome) o
+LEFT JOIN steps s ON s.outcome = o.outcome GROUP BY o.outcome"""
+
+ROLLING_ACTIVE_CUSTOMERS = f"""
+WITH {_CTE_FACTS},
+bought AS (
+  SELECT c.customer_unique_id AS person, f.purchase_date AS day, min(f.purchase_date) OVER (PARTITION BY c.customer_unique_id) AS first_day
+  FROM facts f JOIN clean_customers c ON c.customer_id = f.customer_id WHERE f.purchase_date IS NOT NULL)
+SELECT full_date AS report_date, CAST(count(DISTINCT person) AS BIGINT) AS active_persons,
+       CAST(count(DISTINCT CASE WHEN first_day > full_date - 30 THEN person END) AS BIGINT) AS new_persons, CAST(count(person) AS BIGINT) AS orders
+FROM calendar LEFT JOIN bought ON day <= full_date AND day > full_date - 30 GROUP BY full_date"""
+
 BY_QUERY = {
     "clean_orders": CLEANED_ORDERS,
     "clean_order_items": CLEANED_ORDER_ITEMS,
@@ -852,4 +919,9 @@ BY_QUERY = {
     "stream_lines_orders_join": LINES_WITH_FIRST_ORDER,
     "stream_daily_revenue": RUNNING_DAILY_VALUE,
     "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
+    "sales_as_of_purchase": SALES_AS_OF_PURCHASE,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+    "seller_cancellation_rate": SELLER_CANCELLATION_RATE,
+    "reported_revenue_audit": REPORTED_REVENUE_AUDIT,
+    "rolling_active_customers": ROLLING_ACTIVE_CUSTOMERS,
 }

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.ordering import latest_per_key
-from .operators import analytics, cleaning, history, metrics, quality, warehouse
+from .operators import analytics, cleaning, history, metrics, quality, sales, warehouse
 from .operators import approx as approx_ops
 from .sources.landed import landed_before, read_all_raw, read_raw
 
@@ -354,6 +354,39 @@ def payment_installment_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.payment_installment_profile(payments, s.orders)
 
 
+# ---------------------------------------------------------------- sold lines
+
+
+def sales_as_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold lines with the buyer's address and the product's attributes at the time of purchase."""
+    lines, orders = order_items_current_state(spark, data_dir), order_current_state(spark, data_dir)
+    return sales.sales_as_of_purchase(lines, orders, scd2_merge(spark, data_dir), product_history_scd2(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products delivered in one order, with their lift over chance."""
+    s = star(spark, data_dir)
+    return sales.products_bought_together(metrics.category_items(s.items, s.orders, s.dim_products, s.dim_date))
+
+
+def seller_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each seller's monthly orders that end cancelled or unavailable."""
+    s = star(spark, data_dir)
+    return sales.seller_cancellation_rate(s.items, s.orders)
+
+
+def reported_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many landed order lines, worth how much, reach the category report, and where the others are lost."""
+    s = star(spark, data_dir)
+    return sales.revenue_audit(read_raw(spark, data_dir, "order_lines"), s.items_clean, s.items, s.orders)
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
+    """Persons who ordered in the last days, for every day, and how many of them are new."""
+    s = star(spark, data_dir)
+    return sales.rolling_active_customers(s.orders, s.dim_customers, s.dim_date, window_days)
+
+
 # ---------------------------------------------------------------- approximate and sampling
 
 

@@ -97,6 +97,31 @@ def scd2_merge(history: DataFrame, updates: DataFrame, key: str, tracked: Sequen
     return keep.unionByName(fresh)
 
 
+def as_of_join(facts: DataFrame, versions: DataFrame, key: str, at: str, hot_rows: int = 1_000_000) -> DataFrame:
+    """Add to each fact the columns of its key's version that was valid at the time `at`.
+
+    `versions` has disjoint intervals, `valid_from` to `valid_to` (exclusive, null without end).
+    Facts before a key's first version get that one; those without a version or a
+    time get nulls. The facts of a key with more than `hot_rows` of them are dealt to several
+    tasks, each with its own copy of the key's few versions.
+    """
+    first = F.min("valid_from").over(Window.partitionBy(key))
+    begins = F.when(F.col("valid_from") > first, F.col("valid_from"))
+    spans = versions.withColumns({"_from": begins, "_to": F.col("valid_to")}).drop("valid_from", "valid_to").withColumnRenamed(key, "_key")
+    # At most one row per `hot_rows` facts.
+    hot = facts.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot")).agg(F.ceil(F.count(F.lit(1)) / hot_rows).cast("int").alias("_parts")).where("_parts > 1")
+    hot = stored(hot, "hot-keys")
+    valid = (F.col(key) == F.col("_key")) & (F.col("_from").isNull() | (F.col("_from") <= F.col(at))) & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
+    valid = valid & F.col(at).isNotNull()
+    if hot.isEmpty():
+        return facts.join(spans, valid, "left").drop("_key", "_from", "_to")
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = facts.join(F.broadcast(hot), F.col(key) == F.col("_hot"), "left").withColumn("_part", F.pmod(F.xxhash64(*facts.columns), parts).cast("int"))
+    copies = spans.join(F.broadcast(hot), F.col("_key") == F.col("_hot"), "left").withColumn("_copy", F.explode(F.sequence(F.lit(0), parts - 1)))
+    joined = dealt.drop("_hot", "_parts").join(copies.drop("_hot", "_parts"), valid & (F.col("_part") == F.col("_copy")), "left")
+    return joined.drop("_key", "_from", "_to", "_part", "_copy")
+
+
 CUSTOMER_TRACKED = ["customer_unique_id", "zip_code_prefix", "city", "state"]
 PRODUCT_TRACKED = ["category_name", "weight_g", "volume_cm3", "photos_qty"]
 
