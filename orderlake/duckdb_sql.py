@@ -859,6 +859,40 @@ SELECT full_date AS report_date, CAST(count(DISTINCT person) AS BIGINT) AS activ
        CAST(count(DISTINCT CASE WHEN first_day > full_date - 30 THEN person END) AS BIGINT) AS new_persons, CAST(count(person) AS BIGINT) AS orders
 FROM calendar LEFT JOIN bought ON day <= full_date AND day > full_date - 30 GROUP BY full_date"""
 
+# Columns of the staging tables by cleaned dataset, each with the condition that a value fits.
+_TEXT = lambda n: lambda c: f"length({c}) <= {n}"
+_ANY = lambda c: "true"
+_CENTS = lambda c: f"abs({c}) < 100000000"
+_STAGED = {
+    "orders": ("clean_orders", {"order_id": _TEXT(50), "customer_id": _TEXT(50), "order_status": _TEXT(20), **dict.fromkeys([*ORDER_TS, "loaded_at"], _ANY)}),
+    "order_items": (
+        "clean_items",
+        {"order_id": _TEXT(50), "order_item_id": _ANY, "product_id": _TEXT(50), "seller_id": _TEXT(50), "shipping_limit_date": lambda c: f"{_ts(c)} IS NOT NULL", "price": _CENTS, "freight_value": _CENTS, "loaded_at": _ANY},
+    ),
+    "customers": (
+        "clean_customers",
+        {"customer_id": _TEXT(50), "customer_unique_id": _TEXT(50), "customer_zip_code_prefix": _TEXT(10), "customer_city": _TEXT(100), "customer_state": _TEXT(5), "loaded_at": _ANY},
+    ),
+    "products": (
+        "clean_products",
+        {"product_id": _TEXT(50), "product_category_name": _TEXT(100), **dict.fromkeys(_PRODUCT_COUNTS, _ANY), **dict.fromkeys(_PRODUCT_SIZES, _CENTS), "loaded_at": _ANY},
+    ),
+    "sellers": ("sellers", {"seller_id": _TEXT(50), "seller_zip_code_prefix": _TEXT(10), "seller_city": _TEXT(100), "seller_state": _TEXT(5), "loaded_at": _ANY}),
+    "order_payments": (
+        "order_payments",
+        {"order_id": _TEXT(50), "payment_sequential": _ANY, "payment_type": _TEXT(30), "payment_installments": _ANY, "payment_value": lambda c: f"{_dec(c, 10)} IS NOT NULL", "loaded_at": _ANY},
+    ),
+}
+STAGED_VALUES = f"WITH {_CTE_CLEAN_ORDERS}, {_CTE_CLEAN_ITEMS}, {_CTE_CLEAN_CUSTOMERS}, {_CTE_CLEAN_PRODUCTS} " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND {fits(c)}) AS BIGINT) AS filled,
+       CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND NOT coalesce({fits(c)}, false)) AS BIGINT) AS misfits FROM {source}"""
+    for name, (source, columns) in _STAGED.items()
+    for c, fits in columns.items()
+)
+
+TYPED_CSV_PAYMENTS = "SELECT order_id, payment_sequential, " + f"{_na('payment_type')} AS payment_type, payment_installments, {_na('payment_value')} AS payment_value, CAST(loaded_at AS TIMESTAMP) AS loaded_at FROM order_payments"
+
 BY_QUERY = {
     "clean_orders": CLEANED_ORDERS,
     "clean_order_items": CLEANED_ORDER_ITEMS,
@@ -924,4 +958,6 @@ BY_QUERY = {
     "seller_cancellation_rate": SELLER_CANCELLATION_RATE,
     "reported_revenue_audit": REPORTED_REVENUE_AUDIT,
     "rolling_active_customers": ROLLING_ACTIVE_CUSTOMERS,
+    "conform_staging_tables": STAGED_VALUES,
+    "read_typed_csv": TYPED_CSV_PAYMENTS,
 }

@@ -503,7 +503,7 @@ def etl_daily_reruns(spark: SparkSession, data_dir: str, first_day: str = "2020-
 def conform_schema(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Cleaned order lines cast to the declared staging table.
 
-    Rows with values that do not fit are written, as they were, to the folder `misfits`
+    Values that do not fit are written, with their column and row key, to the folder `misfits`
     of a new `conform-...` folder below the checkpoint root.
     """
     from .schemas import STAGING, conform
@@ -514,6 +514,16 @@ def conform_schema(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) ->
     return conformed
 
 
+def conform_staging_tables(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
+    """All six cleaned datasets in staging tables of the declared types; counts the values that do not fit."""
+    from .plans.etl import load_typed_staging
+    from .session import work_dir
+    from .sources.landed import DATASET_OF_TABLE
+
+    cleaned = {DATASET_OF_TABLE[t]: cleaning.clean_dataset(DATASET_OF_TABLE[t], df) for t, df in read_all_raw(spark, data_dir).items()}
+    return load_typed_staging(cleaned, work_dir(spark, "typed-staging"), run_ts)
+
+
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid and quarantined rows per landed table; count quarantined rows per reason."""
     from .plans.etl import validate_and_quarantine as run

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, metrics, quality, warehouse
+from ..schemas import STAGING, typed_rows
 from ..session import read_text_file, stored, write_text_file_atomic
 from ..sources.files import extract_datasets
 from ..sources.landed import DATASET_OF_TABLE, RAW_SCHEMAS, TABLE_OF_DATASET
@@ -76,6 +77,31 @@ def load_staging(datasets: Mapping[str, DataFrame], staging_dir: str) -> DataFra
     return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, status string, error string")
 
 
+def load_typed_staging(datasets: Mapping[str, DataFrame], staging_dir: str, run_ts: str) -> DataFrame:
+    """Load cleaned datasets into staging tables of their declared columns and types.
+
+    Each dataset is written once, as the next version of `staging_dir/<table>`, with the values
+    that do not fit beside their rows; these are then listed in `staging_dir/misfits`, by
+    table, column and row key. Returns per table and column the rows, and how many
+    hold a value (`filled`) or held one that does not fit (`misfits`).
+    """
+    spark = next(iter(datasets.values())).sparkSession
+    log, report = None, None
+    for name, df in datasets.items():
+        spec = STAGING[name]
+        table = VersionedTable(spark, f"{staging_dir}/{name}")
+        table.publish(typed_rows(df, spec, run_ts))
+        misfits = table.read().select(F.lit(name).alias("table_name"), F.inline("misfits"))
+        log = misfits if log is None else log.unionByName(misfits)
+        counts = [F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count(c).alias("filled")) for c, _ in spec.columns]
+        filled = table.read().agg(F.array(*counts).alias("found")).select(F.inline("found"))
+        report = filled if report is None else report.unionByName(filled)
+    found = VersionedTable(spark, f"{staging_dir}/misfits")
+    found.publish(log)
+    misfits = found.read().groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("misfits"))
+    return report.join(misfits, ["table_name", "column_name"], "left").withColumn("misfits", F.coalesce("misfits", F.lit(0)))
+
+
 def build_warehouse(star: warehouse.Star, out_dir: str, keys: KeyBook | None = None) -> DataFrame:
     """Write the six star-schema tables and report their row counts.
 
