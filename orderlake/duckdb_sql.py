@@ -893,6 +893,26 @@ STAGED_VALUES = f"WITH {_CTE_CLEAN_ORDERS}, {_CTE_CLEAN_ITEMS}, {_CTE_CLEAN_CUST
 
 TYPED_CSV_PAYMENTS = "SELECT order_id, payment_sequential, " + f"{_na('payment_type')} AS payment_type, payment_installments, {_na('payment_value')} AS payment_value, CAST(loaded_at AS TIMESTAMP) AS loaded_at FROM order_payments"
 
+def _monthly(until: str) -> str:
+    """Current lines with their purchase month, of the rows landed before a time."""
+    landed = ", ".join(f"{t} AS (SELECT * FROM landed_{t} WHERE loaded_at < TIMESTAMP '{until}')" for t in ("purchase_orders", "order_lines"))
+    return f"""(WITH {landed}, {_CTE_FACTS}
+  SELECT i.order_id, i.order_item_id, i.price, i.freight_value, i.total_item_value, CAST(date_trunc('month', f.purchase_date) AS DATE) AS order_month
+  FROM latest_items i LEFT JOIN facts f USING (order_id))"""
+
+
+CHANGED_MONTHS = f"""
+WITH landed_purchase_orders AS (SELECT * FROM purchase_orders), landed_order_lines AS (SELECT * FROM order_lines),
+before AS (SELECT * FROM {_monthly('2021-06-01')}), after AS (SELECT * FROM {_monthly('9999-01-01')}),
+added AS (SELECT order_month, count(*) AS n FROM (SELECT * FROM after EXCEPT ALL SELECT * FROM before) GROUP BY ALL),
+lost AS (SELECT order_month, count(*) AS n FROM (SELECT * FROM before EXCEPT ALL SELECT * FROM after) GROUP BY ALL),
+counts AS (
+  SELECT order_month, sum(b) AS b, sum(a) AS a FROM (
+    SELECT order_month, 1 AS b, 0 AS a FROM before UNION ALL SELECT order_month, 0, 1 FROM after) GROUP BY ALL)
+SELECT c.order_month, CAST(b AS BIGINT) AS rows_before, CAST(a AS BIGINT) AS rows_after, CAST(coalesce(x.n, 0) AS BIGINT) AS changed_rows,
+       x.n IS NOT NULL OR y.n IS NOT NULL AS rewritten
+FROM counts c LEFT JOIN added x ON x.order_month IS NOT DISTINCT FROM c.order_month LEFT JOIN lost y ON y.order_month IS NOT DISTINCT FROM c.order_month"""
+
 BY_QUERY = {
     "clean_orders": CLEANED_ORDERS,
     "clean_order_items": CLEANED_ORDER_ITEMS,
@@ -960,4 +980,5 @@ BY_QUERY = {
     "rolling_active_customers": ROLLING_ACTIVE_CUSTOMERS,
     "conform_staging_tables": STAGED_VALUES,
     "read_typed_csv": TYPED_CSV_PAYMENTS,
+    "update_partitioned_facts": CHANGED_MONTHS,
 }

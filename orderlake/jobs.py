@@ -542,6 +542,18 @@ def write_partitioned_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(items, s.fact_orders(), work_dir(spark, "facts-by-month"))
 
 
+def update_partitioned_facts(spark: SparkSession, data_dir: str, since: str = "2021-06-01") -> DataFrame:
+    """The item fact by month as it stood before `since`, brought up to date with the rows landed from then on."""
+    from .plans.monthly import MonthlyFacts
+    from .session import work_dir
+    from .sources.landed import landed_from
+
+    landed = {t: read_raw(spark, data_dir, t) for t in ("purchase_orders", "order_lines")}
+    facts = MonthlyFacts(spark, work_dir(spark, "monthly-facts"))
+    facts.build({t: landed_before(df, since) for t, df in landed.items()})
+    return facts.apply(landed, {t: landed_from(df, since) for t, df in landed.items()})
+
+
 # ---------------------------------------------------------------- learned models
 
 

@@ -11,8 +11,9 @@ second fails instead of undoing the first one's work.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +61,8 @@ def write_table(df: DataFrame, path: str, mode: str = "append", partition_by: Se
     return write_counted(df, write)
 
 
-class VersionedTable:
-    """A table whose versions are immutable folders published through a pointer."""
+class CommitLog:
+    """Small numbered files below a folder; the last one says what is current."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -71,9 +72,69 @@ class VersionedTable:
         """Number of the commit in force; 0 before the first."""
         return max((int(name) for name in list_names(self.spark, f"{self.path}/{COMMITS}") if name.isdigit()), default=0)
 
+    def commit_text(self, number: int) -> str | None:
+        return read_text_file(self.spark, f"{self.path}/{COMMITS}/{number:09d}") if number else None
+
+    def add_commit(self, number: int, text: str) -> None:
+        """Add a commit in one step. Adding the same one again changes nothing; another one of that number is refused."""
+        path = f"{self.path}/{COMMITS}/{number:09d}"
+        if not write_text_file_atomic(self.spark, path, text, replace=False) and read_text_file(self.spark, path) != text:
+            raise WriteConflict(f"{self.path} was changed by another writer")
+
+
+class PartSet(CommitLog):
+    """Several tables, or partitions of one table, that change together.
+
+    Every part is a folder of Parquet files that never change. One commit names the current
+    folder of each part, so readers see all changes of an update or none, and
+    parts that an update leaves alone keep their files. `tag` says what the last commit applied.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.load()
+
+    def load(self) -> None:
+        """Take over the commit in force."""
+        self.number = self.last_commit()
+        found = json.loads(self.commit_text(self.number) or '{"parts": {}, "tag": null}')
+        self.parts: dict[str, str] = found["parts"]
+        self.tag = found["tag"]
+
+    def read(self, *names: str) -> DataFrame | None:
+        """The rows of the parts named; None if there is none of them yet."""
+        folders = [f"{self.path}/{self.parts[name]}" for name in names if name in self.parts]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def write(self, df: DataFrame) -> str:
+        """Write the next folder of a part, not yet current, and return its name."""
+        name = f"part-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path}/{name}")
+        return name
+
+    def write_split(self, df: DataFrame, by: str) -> dict[str, str]:
+        """Write the next folders of one part per value of `by` in one job, and return their names by value.
+
+        The rows of one part may come from several tasks.
+        """
+        name = f"parts-{uuid.uuid4().hex}"
+        df.withColumn("_part", F.coalesce(F.col(by).cast("string"), F.lit("null"))).write.partitionBy("_part").parquet(f"{self.path}/{name}")
+        folders = [folder for folder in list_names(self.spark, f"{self.path}/{name}") if folder.startswith("_part=")]
+        return {folder.removeprefix("_part="): f"{name}/{folder}" for folder in folders}
+
+    def commit(self, changed: Mapping[str, str | None], tag: object = None) -> None:
+        """Make new folders current, all at once. A part given as None ends."""
+        parts = {name: folder for name, folder in (self.parts | dict(changed)).items() if folder}
+        self.add_commit(self.number + 1, json.dumps({"parts": parts, "tag": tag}))
+        self.load()
+
+
+class VersionedTable(CommitLog):
+    """A table whose versions are immutable folders published through a pointer."""
+
     def current(self) -> str | None:
-        number = self.last_commit()
-        return f"{self.path}/{read_text_file(self.spark, f'{self.path}/{COMMITS}/{number:09d}')}" if number else None
+        name = self.commit_text(self.last_commit())
+        return name and f"{self.path}/{name}"
 
     def exists(self) -> bool:
         return self.last_commit() > 0
@@ -115,9 +176,7 @@ class VersionedTable:
         """Make a staged version current. Committing the current version again changes nothing."""
         if not path_exists(self.spark, f"{self.path}/{name}"):
             raise FileNotFoundError(f"no staged version {name} of {self.path}")
-        commit = f"{self.path}/{COMMITS}/{name[1:10]}"
-        if not write_text_file_atomic(self.spark, commit, name, replace=False) and read_text_file(self.spark, commit) != name:
-            raise WriteConflict(f"{self.path} was changed by another writer")
+        self.add_commit(int(name[1:10]), name)
 
 
 def merge_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

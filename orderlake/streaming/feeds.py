@@ -26,7 +26,7 @@ from ..functions.parsing import hour_start, parse_timestamp
 from ..operators import cleaning
 from ..operators.history import merge_latest
 from ..operators.warehouse import ORDER_STATE_COLUMNS
-from ..plans.store import VersionedTable
+from ..plans.store import PartSet, VersionedTable
 
 
 def landing_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 50) -> DataFrame:
@@ -339,31 +339,35 @@ def daily_revenue_stream(
     Each micro-batch merges its rows into current-state tables of orders and lines,
     then recomputes only the purchase dates touched (old and new dates of the
     affected orders) and upserts them; dates left without orders are removed.
-    No row is dropped for lateness.
+    No row is dropped for lateness. The three tables change in one commit that carries the
+    batch id, so a batch that is replayed after a stop is applied in full or, if its commit
+    was made, not again. `PartSet(spark, out_dir).read("daily")` is the result.
     """
-    orders_state = VersionedTable(spark, f"{out_dir}/_orders")
-    lines_state = VersionedTable(spark, f"{out_dir}/_lines")
-    daily = VersionedTable(spark, f"{out_dir}/daily")
 
     def purchase_dates(state: DataFrame) -> DataFrame:
         return state.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        tables = PartSet(spark, out_dir)
+        if tables.tag is not None and tables.tag >= batch_id:
+            return
+        read = lambda folder: spark.read.parquet(f"{out_dir}/{folder}")
         batch = batch.persist()
         o = cleaning.clean_orders(batch.filter("kind = 'order'").select(*ORDER_COLUMNS)).select(*ORDER_STATE_COLUMNS)
         li = cleaning.clean_order_items(batch.filter("kind = 'line'").select(*LINE_COLUMNS))
         touched = batch.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-        old_orders = orders_state.read() if orders_state.exists() else None
-        old_dates = purchase_dates(old_orders).join(touched, "order_id") if old_orders is not None else None
-        orders_state.publish(merge_latest(old_orders, o, ["order_id"]))
-        lines_state.publish(merge_latest(lines_state.read() if lines_state.exists() else None, li, ["order_id", "order_item_id"]))
-        new_orders = orders_state.read()
+        old_orders, old_daily = tables.read("orders"), tables.read("daily")
+        written = {
+            "orders": tables.write(merge_latest(old_orders, o, ["order_id"])),
+            "lines": tables.write(merge_latest(tables.read("lines"), li, ["order_id", "order_item_id"])),
+        }
+        new_orders = read(written["orders"])
         dates = purchase_dates(new_orders).join(touched, "order_id")
-        if old_dates is not None:
-            dates = dates.unionByName(old_dates)
+        if old_orders is not None:
+            dates = dates.unionByName(purchase_dates(old_orders).join(touched, "order_id"))
         dates = dates.select("purchase_date").filter(F.col("purchase_date").isNotNull()).distinct()
         per_order = purchase_dates(new_orders).join(dates, "purchase_date")
-        items = lines_state.read().join(per_order.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
+        items = read(written["lines"]).join(per_order.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("price").alias("p"), F.sum("freight_value").alias("f")
         )
         fresh = per_order.join(items, "order_id", "left").groupBy("purchase_date").agg(
@@ -372,11 +376,9 @@ def daily_revenue_stream(
             F.coalesce(F.sum("p"), F.lit(0)).cast("decimal(18,2)").alias("gross_value"),
             F.coalesce(F.sum("f"), F.lit(0)).cast("decimal(18,2)").alias("freight_value"),
         )
-        if daily.exists():
-            kept = daily.read().join(dates, "purchase_date", "left_anti")
-            daily.publish(kept.unionByName(fresh))
-        else:
-            daily.publish(fresh)
+        if old_daily is not None:
+            fresh = old_daily.join(dates, "purchase_date", "left_anti").unionByName(fresh)
+        tables.commit(written | {"daily": tables.write(fresh)}, batch_id)
         batch.unpersist()
 
     orders = landing_stream(spark, orders_dir, order_schema, files_per_batch)
