@@ -592,6 +592,14 @@ def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.rfm_segments(customer_rfm(spark, data_dir))
 
 
+def category_demand_forecast(spark: SparkSession, data_dir: str, first_week: str = "2021-04-05", weeks: int = 12) -> DataFrame:
+    """Units that each category will sell in each of the next weeks, learnt from the weeks before `first_week`."""
+    from .operators import forecast
+
+    s = star(spark, data_dir)
+    return forecast.demand_forecast(forecast.weekly_units(s.items, s.orders, s.dim_products, first_week), weeks)
+
+
 def incremental_daily_revenue(spark: SparkSession, data_dir: str, start: str = "2021-01-01", days_per_batch: int = 31) -> DataFrame:
     """Full-history daily revenue built from rows landed before `start`, then kept up
     to date landing batch by landing batch, rewriting only the dates each batch
