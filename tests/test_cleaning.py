@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal
 
 from orderlake.operators import cleaning
@@ -11,30 +13,39 @@ ORDER_SCHEMA = (
 )
 
 
-def orders(spark):
-    # Made-up order rows for the test, with deliberately malformed status and dates.
-    rows = [
-        ("o1", "c1", "Delivered", "2020-01-10 10:00:00", "2020-01-10 11:00:00", None, "2020-01-14", "2020-01-20 00:00:00", TS),
-        (None, "c2", "shipped", "2020-01-11 10:00:00", None, None, None, None, TS),
-        ("o3", None, "shipped", "2020-01-12 10:00:00", None, None, None, None, TS),
-        ("o4", "c4", " \tCANCELED ", "16/03/2021 08:35", None, None, None, "N/A", TS),
-    ]
-    return spark.createDataFrame(rows, ORDER_SCHEMA)
-
-
-def test_clean_orders_drops_keyless_rows_and_parses(spark):
-    out, stats = with_row_stats(orders(spark), cleaning.clean_orders, "orders")
-    rows = {r["order_id"]: r for r in out.collect()}
-    assert stats.get() == {"dataset": "orders", "input_rows": 4, "output_rows": 2, "dropped_rows": 2}
-    assert set(rows) == {"o1", "o4"}
-    o1 = rows["o1"]
-    assert o1["order_status"] == "delivered"
-    assert o1["order_purchase_timestamp"] == dt.datetime(2020, 1, 10, 10)
-    assert o1["order_delivered_customer_date"] == dt.datetime(2020, 1, 14)
-    assert (o1["order_year"], o1["order_month"], o1["order_day_of_week"], o1["order_hour"]) == (2020, 1, 4, 10)
-    o4 = rows["o4"]
-    assert o4["order_status"] == "canceled"
-    assert o4["order_purchase_timestamp"] is None and o4["order_year"] is None and o4["order_day_of_week"] is None
+# Made-up texts for a purchase time, many deliberately malformed, with the time that each stands for.
+TIME_TEXTS = {
+    "2019-08-31": dt.datetime(2019, 8, 31),
+    "2020-02-29T23:59:59": dt.datetime(2020, 2, 29, 23, 59, 59),
+    "\t2021-05-02 07:06:05 ": dt.datetime(2021, 5, 2, 7, 6, 5),
+    "2021-02-29 00:00:00": None,
+    "2021-05-02 07:06": None,
+    "0000-00-00 00:00:00": None,
+    "31/12/2020 09:00": None,
+    "soon": None,
+    "": None,
+}
+
+
+def test_orders_take_iso_times_only(spark):
+    rows = [(text, "buyer", "approved", text, text, None, None, text, TS) for text in TIME_TEXTS]
+    found = cleaning.clean_orders(spark.createDataFrame(rows, ORDER_SCHEMA)).collect()
+    assert {r["order_id"]: r["order_purchase_timestamp"] for r in found} == TIME_TEXTS
+    for r in found:
+        time = r["order_purchase_timestamp"]
+        parts = (time.year, time.month, time.weekday(), time.hour) if time else (None,) * 4
+        assert (r["order_year"], r["order_month"], r["order_day_of_week"], r["order_hour"]) == parts
+        assert r["order_approved_at"] == r["order_estimated_delivery_date"] == time and r["order_delivered_carrier_date"] is None
+
+
+def test_orders_need_both_keys_and_keep_repeats(spark):
+    statuses = {"\n In Transit\t": "in transit", None: None, "": ""}
+    keys = [(order, buyer) for order in (None, "a", "b") for buyer in (None, "x")]
+    rows = [(*key, status, *[None] * 5, TS) for key in keys for status in statuses for _ in range(2)]
+    cleaned, stats = with_row_stats(spark.createDataFrame(rows, ORDER_SCHEMA), cleaning.clean_orders, "orders")
+    found = Counter((r["order_id"], r["customer_id"], r["order_status"]) for r in cleaned.collect())
+    assert found == {(order, "x", status): 2 for order in "ab" for status in statuses.values()}
+    assert stats.get() == {"dataset": "orders", "input_rows": 36, "output_rows": 12, "dropped_rows": 24}
 
 
 def test_order_lines_keep_bad_money_as_zero_and_drop_negative_prices(spark):
@@ -61,41 +72,41 @@ def test_freight_ratio_ties_round_to_even(spark):
     assert out == {"o1": 0.8438, "o2": 0.0312}
 
 
-def test_clean_customers_first_landed_row(spark):
+def test_accounts_keep_their_first_complete_landing(spark):
     schema = "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string, loaded_at timestamp_ntz"
-    later = dt.datetime(2021, 6, 1)
-    # Made-up accounts for the test, with padded and mixed-case locations.
-    rows = [
-        ("c1", "u1", "1310", " São Paulo ", "sp ", later),
-        ("c1", "u1", "01310", "sao paulo", "SP", TS),
-        ("c1", "u1", "01310", "sao paulo", "SP", TS),
-        ("c2", None, "12345", "x", "y", TS),
-        ("c3", "u3", "1234567", "RIO", "RJ", TS),
-    ]
-    out = {r["customer_id"]: r for r in cleaning.clean_customers(spark.createDataFrame(rows, schema)).collect()}
-    assert set(out) == {"c1", "c3"}
-    assert (out["c1"]["customer_city"], out["c1"]["customer_state"], out["c1"]["loaded_at"]) == ("sao paulo", "sp", TS)
-    assert out["c3"]["customer_zip_code_prefix"] == "1234567"
-
-
-def test_clean_products_unknown_category_and_volume(spark):
-    schema = (
-        "product_id string, product_category_name string, product_name_lenght string, product_description_lenght string, product_photos_qty string, "
-        "product_weight_g string, product_length_cm string, product_height_cm string, product_width_cm string, loaded_at timestamp_ntz"
-    )
-    # Made-up products; "?" and "n/a" are deliberately malformed numbers.
-    rows = [
-        ("p1", None, None, None, None, "500", "10", "10", "10", TS),
-        ("p2", " Electronics ", "40.0", "100", "3", "1200.0", "15", "20", "15.0", TS),
-        ("p3", "  ", "?", "n/a", "", None, None, None, None, TS),
-        (None, "toys", "1", "1", "1", "1", "1", "1", "1", TS),
-    ]
-    out = {r["product_id"]: r for r in cleaning.clean_products(spark.createDataFrame(rows, schema)).collect()}
-    assert out["p1"]["product_category_name"] == "unknown" and out["p1"]["product_volume_cm3"] == Decimal("1000.00")
-    assert out["p2"]["product_category_name"] == "electronics" and out["p2"]["product_volume_cm3"] == Decimal("4500.00")
-    assert out["p2"]["product_name_lenght"] == 40 and out["p2"]["product_weight_g"] == Decimal("1200.00")
-    assert out["p3"]["product_category_name"] == "" and out["p3"]["product_name_lenght"] is None and out["p3"]["product_volume_cm3"] is None
-    assert None in out
+    draw = random.Random(12)
+    # Made-up landings in random order; the earliest one of an account may lack the person.
+    rows = [(f"account {draw.randrange(9)}", draw.choice([None, "ann", "bo"]), "777", "x", "y", TS + dt.timedelta(hours=hour)) for hour in range(80)]
+    draw.shuffle(rows)
+    expected = {}
+    for account, person, *_, landed in sorted(rows, key=lambda row: row[-1]):
+        if person:
+            expected.setdefault(account, (person, landed))
+    found = cleaning.clean_customers(spark.createDataFrame(rows, schema)).collect()
+    assert {r["customer_id"]: (r["customer_unique_id"], r["loaded_at"]) for r in found} == expected and len(found) == len(expected)
+
+
+def test_places_are_normalised(spark):
+    schema = "customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, customer_state string, loaded_at timestamp_ntz"
+    # Made-up places as they land, and as they are kept: zips padded but never cut, inner blanks untouched.
+    places = {("7", "  Ilha  Bela", "Ba"): ("00007", "ilha  bela", "ba"), ("987654", "ÓBIDOS\n", " PA\t"): ("987654", "óbidos", "pa"), (None, "", None): (None, "", None)}
+    rows = [(str(i), "someone", *place, TS) for i, place in enumerate(places)]
+    found = sorted(cleaning.clean_customers(spark.createDataFrame(rows, schema)).collect())
+    assert [(r["customer_zip_code_prefix"], r["customer_city"], r["customer_state"]) for r in found] == list(places.values())
+
+
+def test_product_numbers_are_read_leniently(spark):
+    names = ["product_id", "product_category_name", *cleaning.PRODUCT_COUNTS, *cleaning.PRODUCT_SIZES]
+    # Made-up number texts, with what they give as a count and as a size.
+    texts = {"17": (17, "17.00"), "8.0": (8, "8.00"), "0.455": (0, "0.46"), "-": (None, None), "1e3": (None, None), None: (None, None)}
+    rows = [(str(i), "Garden_Tools\t" if i else None, *[text] * 7, TS) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names) + ", loaded_at timestamp_ntz")
+    found = sorted(cleaning.clean_products(df).collect(), key=lambda r: r["product_id"])
+    for r, (count, size) in zip(found, texts.values(), strict=True):
+        size = size and Decimal(size)
+        assert {r[c] for c in cleaning.PRODUCT_COUNTS} == {count} and {r[c] for c in cleaning.PRODUCT_SIZES} == {size}
+        assert r["product_volume_cm3"] == (size and round(size**3 + Decimal("1e-9"), 2))
+    assert [r["product_category_name"] for r in found] == ["unknown"] + ["garden_tools"] * 5
 
 
 def test_volume_that_overflows_is_null(spark):
