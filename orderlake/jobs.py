@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions.ordering import latest_per_key
 from .operators import analytics, cleaning, history, metrics, quality, sales, warehouse
 from .operators import approx as approx_ops
-from .sources.landed import landed_before, read_all_raw, read_raw
+from .sources.landed import TABLE_OF_DATASET, landed_before, read_all_raw, read_raw
 
 # Fixed clock of a run, so reruns produce identical tables.
 RUN_TS = "2022-01-01 00:00:00"
@@ -45,24 +45,43 @@ def star(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS, landed_cutoff
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cleaned(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    return cleaning.clean_dataset(dataset, read_raw(spark, data_dir, TABLE_OF_DATASET[dataset]))
+
+
+def _cleaned_with_report(spark: SparkSession, data_dir: str, dataset: str, report_dir: str | None) -> DataFrame:
+    """A cleaned dataset; its input, output and dropped rows are written to `report_dir`.
+
+    The report goes to a new `clean-report-...` folder below the checkpoint root if none is given.
+    Counting reads the key columns only.
+    """
+    from .session import work_dir
+
+    cleaned = _cleaned(spark, data_dir, dataset)
+    rows_in, rows_out = read_raw(spark, data_dir, TABLE_OF_DATASET[dataset]).count(), cleaned.count()
+    report = spark.createDataFrame([(dataset, rows_in, rows_out, rows_in - rows_out)], "dataset string, input_rows bigint, output_rows bigint, dropped_rows bigint")
+    report.coalesce(1).write.mode("append").parquet(report_dir or work_dir(spark, "clean-report"))
+    return cleaned
+
+
+def clean_orders(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Landed orders with parsed timestamps, normalised status and purchase-time parts."""
-    return cleaning.clean_orders(read_raw(spark, data_dir, "purchase_orders"))
+    return _cleaned_with_report(spark, data_dir, "orders", report_dir)
 
 
-def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_order_items(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Landed order lines with parsed money, line total and freight ratio."""
-    return cleaning.clean_order_items(read_raw(spark, data_dir, "order_lines"))
+    return _cleaned_with_report(spark, data_dir, "order_items", report_dir)
 
 
-def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_customers(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """First landed row per customer account, location normalised."""
-    return cleaning.clean_customers(read_raw(spark, data_dir, "customers"))
+    return _cleaned_with_report(spark, data_dir, "customers", report_dir)
 
 
-def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_products(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """First landed row per product, numbers parsed, category filled, volume added."""
-    return cleaning.clean_products(read_raw(spark, data_dir, "products"))
+    return _cleaned_with_report(spark, data_dir, "products", report_dir)
 
 
 # ---------------------------------------------------------------- quality
@@ -95,7 +114,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven standard checks on cleaned orders and order items."""
-    return quality.quality_suite(clean_orders(spark, data_dir), clean_order_items(spark, data_dir))
+    return quality.quality_suite(_cleaned(spark, data_dir, "orders"), _cleaned(spark, data_dir, "order_items"))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,13 +210,13 @@ def _product_versions(parsed: DataFrame) -> DataFrame:
 
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of every order (cleaned columns without time parts)."""
-    orders = clean_orders(spark, data_dir).select(*warehouse.ORDER_STATE_COLUMNS)
+    orders = _cleaned(spark, data_dir, "orders").select(*warehouse.ORDER_STATE_COLUMNS)
     return latest_per_key(orders, ["order_id"])
 
 
 def order_items_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of every order line."""
-    return warehouse.latest_items(clean_order_items(spark, data_dir))
+    return warehouse.latest_items(_cleaned(spark, data_dir, "order_items"))
 
 
 def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +226,7 @@ def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct landed version of every order with its previous status."""
-    return history.order_status_history(clean_orders(spark, data_dir))
+    return history.order_status_history(_cleaned(spark, data_dir, "orders"))
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,10 +242,24 @@ def customer_identity_components(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- metrics
 
 
-def daily_revenue(spark: SparkSession, data_dir: str, as_of: str = AS_OF, lookback_days: int = 90, run_ts: str = RUN_TS) -> DataFrame:
+def _refreshed(spark: SparkSession, name: str, produced: DataFrame, tables: str | None) -> DataFrame:
+    """Upsert a metric into its stored table below `tables`, and return that table.
+
+    Without `tables`, it is stored in a new `metrics-...` folder below the checkpoint root.
+    """
+    from .plans.etl import METRIC_KEYS
+    from .plans.store import VersionedTable, metric_refresh
+    from .session import work_dir
+
+    table = VersionedTable(spark, f"{tables or work_dir(spark, 'metrics')}/{name}")
+    metric_refresh(table, produced, METRIC_KEYS[name])
+    return table.read()
+
+
+def daily_revenue(spark: SparkSession, data_dir: str, as_of: str = AS_OF, lookback_days: int = 90, run_ts: str = RUN_TS, tables: str | None = None) -> DataFrame:
     """Daily orders, revenue and customers over the look-back window, empty days included."""
     s = star(spark, data_dir, run_ts)
-    return metrics.daily_revenue(s.orders, s.dim_date, as_of, lookback_days, run_ts)
+    return _refreshed(spark, "daily_revenue", metrics.daily_revenue(s.orders, s.dim_date, as_of, lookback_days, run_ts), tables)
 
 
 def daily_revenue_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,10 +268,10 @@ def daily_revenue_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.daily_revenue_full_history(s.orders, s.dim_date)
 
 
-def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_performance(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Monthly sales per product category on delivered orders."""
     s = star(spark, data_dir)
-    return metrics.category_performance(s.items, s.orders, s.dim_products, s.dim_date)
+    return _refreshed(spark, "category_performance", metrics.category_performance(s.items, s.orders, s.dim_products, s.dim_date), tables)
 
 
 def customer_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,10 +280,10 @@ def customer_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.customer_first_order(s.orders, s.dim_customers)
 
 
-def customer_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Cohort retention by account."""
     s = star(spark, data_dir)
-    return metrics.customer_cohort(s.orders, s.dim_customers, "customer_key")
+    return _refreshed(spark, "customer_cohort", metrics.customer_cohort(s.orders, s.dim_customers, "customer_key"), tables)
 
 
 def customer_cohort_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,15 +300,16 @@ def customer_cohort_by_identity(spark: SparkSession, data_dir: str) -> DataFrame
     return metrics.customer_cohort(s.orders, s.dim_customers, "component_id", groups)
 
 
-def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_performance(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Monthly seller scorecard on delivered orders."""
     s = star(spark, data_dir)
-    return metrics.seller_performance(s.items, s.orders, s.dim_sellers, s.dim_date)
+    return _refreshed(spark, "seller_performance", metrics.seller_performance(s.items, s.orders, s.dim_sellers, s.dim_date), tables)
 
 
 def top_sellers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten highest-revenue sellers per month, ties kept."""
-    return metrics.top_sellers_per_month(seller_performance(spark, data_dir), 10)
+    s = star(spark, data_dir)
+    return metrics.top_sellers_per_month(metrics.seller_performance(s.items, s.orders, s.dim_sellers, s.dim_date), 10)
 
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -503,7 +537,7 @@ def etl_daily_reruns(spark: SparkSession, data_dir: str, first_day: str = "2020-
 def conform_schema(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Cleaned order lines cast to the declared staging table.
 
-    Values that do not fit are written, with their column and row key, to the folder `misfits`
+    Rows with values that do not fit are written, as they were, to the folder `misfits`
     of a new `conform-...` folder below the checkpoint root.
     """
     from .schemas import STAGING, conform
@@ -582,7 +616,7 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories predicted for products without one, plus a held-out check."""
     from .operators import learning
 
-    return learning.impute_categories(clean_products(spark, data_dir))
+    return learning.impute_categories(_cleaned(spark, data_dir, "products"))
 
 
 def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

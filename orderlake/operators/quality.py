@@ -74,9 +74,13 @@ def orphan_flags(child: DataFrame, child_key: str, parent: DataFrame, parent_key
 
 
 def check_referential_integrity(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, reference: str) -> DataFrame:
-    """Child rows whose key appears in no parent row, in one pass over the child."""
-    flagged = orphan_flags(child.select(child_key), child_key, parent, parent_key)
-    agg = flagged.agg(F.count(F.lit(1)).alias("rows"), F.count_if("_orphan").alias("orphans"))
+    """Child rows whose key appears in no parent row.
+
+    Child rows are counted per key first, so that a frequent key is one row in the join.
+    """
+    flagged = orphan_flags(child.groupBy(child_key).agg(F.count(F.lit(1)).alias("_n")), child_key, parent, parent_key)
+    rows = lambda of: F.coalesce(F.sum(of), F.lit(0))
+    agg = flagged.agg(rows(F.col("_n")).alias("rows"), rows(F.when(F.col("_orphan"), F.col("_n"))).alias("orphans"))
     return agg.select(
         F.lit(reference).alias("reference"),
         F.col("orphans").cast("bigint").alias("orphan_count"),

@@ -27,7 +27,7 @@ from ..session import read_text_file, stored, write_text_file_atomic
 from ..sources.files import extract_datasets
 from ..sources.landed import DATASET_OF_TABLE, RAW_SCHEMAS, TABLE_OF_DATASET
 from .keys import KeyBook
-from .store import VersionedTable, metric_refresh, write_counted, write_table
+from .store import VersionedTable, metric_refresh, write_counted
 
 DATASETS = list(DATASET_OF_TABLE.values())
 STAGES = ["extract", "clean", "quality", "load", "warehouse", "metrics"]
@@ -64,13 +64,17 @@ def transform_all(raw: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
 def load_staging(datasets: Mapping[str, DataFrame], staging_dir: str) -> DataFrame:
     """Replace each staging table with its dataset, isolating failures.
 
-    An empty dataset is skipped: its old table stays and 0 rows are reported.
+    Every table is a `VersionedTable` below `staging_dir`. Its old rows stay in force until all
+    new ones are written, and also if the dataset is empty, which is reported with 0 rows.
     """
     spark = next(iter(datasets.values())).sparkSession
     rows = []
     for name, df in datasets.items():
         try:
-            n = write_table(df, f"{staging_dir}/{name}", "replace")
+            table = VersionedTable(spark, f"{staging_dir}/{name}")
+            version, n = table.stage(df)
+            if n:
+                table.commit(version)
             rows.append((name, n, "success", None))
         except Exception as exc:
             rows.append((name, 0, "failed", str(exc)))

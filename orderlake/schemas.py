@@ -88,11 +88,8 @@ def _fitted(col: Column, source: T.DataType, target: str) -> Column:
     return col.try_cast(target)
 
 
-def typed_rows(df: DataFrame, spec: TableSpec, run_ts: str) -> DataFrame:
-    """`df` in the declared columns and types, with `misfits`: column, value and row key of each value that does not fit.
-
-    A misfit becomes null and its row stays. The row key is the key as it landed, as JSON.
-    """
+def _declared(df: DataFrame, spec: TableSpec, run_ts: str) -> tuple[list[Column], list[Column]]:
+    """The declared columns of `spec`, and per column a description of its value where that does not fit."""
     types = {f.name: f.dataType for f in df.schema.fields}
     key = F.to_json(F.struct(*(F.col(k) for k in spec.keys)))
     columns, misfits = [], []
@@ -105,14 +102,23 @@ def typed_rows(df: DataFrame, spec: TableSpec, run_ts: str) -> DataFrame:
             default = spec.defaults.get(name)
             value = F.lit(run_ts if default == RUN_TS_DEFAULT else default).cast(re.sub(r"string\(.*", "string", target))
         columns.append(value.alias(name))
+    return columns, misfits
+
+
+def typed_rows(df: DataFrame, spec: TableSpec, run_ts: str) -> DataFrame:
+    """`df` in the declared columns and types, with `misfits`: column, value and row key of each value that does not fit.
+
+    A misfit becomes null and its row stays. The row key is the key as it landed, as JSON.
+    """
+    columns, misfits = _declared(df, spec, run_ts)
     return df.select(*columns, F.array_compact(F.array(*misfits)).alias("misfits"))
 
 
 def conform(df: DataFrame, spec: TableSpec, run_ts: str) -> tuple[DataFrame, DataFrame]:
     """Cast `df` to the declared columns of `spec`.
 
-    Returns the conformed rows, and `column_name`, `value` and `row_key` of every value that
-    does not fit its declared type.
+    Returns the conformed rows and the rows (with their original values) holding
+    a value that does not fit its declared type.
     """
-    typed = typed_rows(df, spec, run_ts)
-    return typed.drop("misfits"), typed.select(F.inline("misfits"))
+    columns, misfits = _declared(df, spec, run_ts)
+    return df.select(*columns), df.where(F.coalesce(*misfits).isNotNull())

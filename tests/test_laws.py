@@ -401,3 +401,33 @@ def test_new_keys_are_unused_and_a_repeated_run_gives_the_same(spark):
         seen |= found
         assert len(set(seen.values())) == len(seen)
     assert len(seen) == 12000
+
+
+def test_stored_metrics_are_upserted_and_repeat_without_change(spark, small_dir):
+    tables = work_dir(spark, "test-metric-tables")
+    early = jobs.daily_revenue(spark, small_dir, as_of="2021-03-01", tables=tables).count()
+    first = jobs.daily_revenue(spark, small_dir, as_of="2021-06-30", tables=tables).collect()
+    assert len(first) == early  # the later window lies within the stored one
+    assert sorted(jobs.daily_revenue(spark, small_dir, tables=tables).collect()) == sorted(first)
+
+
+def test_cleaning_reports_its_rows(spark, odd_dir):
+    from orderlake.sources.landed import read_raw
+
+    folder = work_dir(spark, "test-clean-report")
+    cleaned = {"purchase_orders": jobs.clean_orders, "order_lines": jobs.clean_order_items, "customers": jobs.clean_customers, "products": jobs.clean_products}
+    expected = sorted((read_raw(spark, odd_dir, table).count(), clean(spark, odd_dir, folder).count()) for table, clean in cleaned.items())
+    report = spark.read.parquet(folder).collect()
+    assert sorted((r["input_rows"], r["output_rows"]) for r in report) == expected
+    assert all(r["dropped_rows"] == r["input_rows"] - r["output_rows"] for r in report)
+
+
+def test_staging_keeps_its_old_rows_when_a_load_fails(spark):
+    from orderlake.plans.etl import load_staging
+
+    folder = work_dir(spark, "test-staging")
+    load_staging({"a": spark.range(3), "b": spark.range(4)}, folder)
+    failing = spark.range(5).withColumn("id", F.when(F.col("id") == 4, F.raise_error(F.lit("bad row")).cast("long")).otherwise(F.col("id")))
+    report = {r["table_name"]: (r["rows_loaded"], r["status"]) for r in load_staging({"a": failing, "b": spark.range(0)}, folder).collect()}
+    assert report == {"a": (0, "failed"), "b": (0, "success")}
+    assert [store.VersionedTable(spark, f"{folder}/{t}").read().count() for t in "ab"] == [3, 4]
