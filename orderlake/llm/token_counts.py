@@ -8,7 +8,7 @@ the section in which it begins, so the counts of the sections add up to the text
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,13 @@ from pyspark.sql import functions as F
 from .words import kept_by_worker, tokenizer_json
 
 
-def _token_begins(definition: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to the first character of each of its tokens, in order."""
+def _tokenizer(definition: str):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
-    return lambda text: np.array([begin for begin, _ in tokenizer.encode(text, add_special_tokens=False).offsets], np.int64)
+    return Tokenizer.from_str(definition)
 
 
-def section_tokens(text: str, token_begins: Callable[[str], np.ndarray], starts: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+def section_tokens(text: str, tokenizer, starts: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """First character and number of tokens of each section; sections are lines if not given.
 
     `starts` are the sections' first characters; what comes before the first start belongs
@@ -36,7 +34,12 @@ def section_tokens(text: str, token_begins: Callable[[str], np.ndarray], starts:
         starts = np.cumsum([0] + [len(line) + 1 for line in text.split("\n")[:-1]])
     else:
         starts = np.unique([0] + [s for s in starts if s is not None and 0 < s < len(text)])
-    return starts, np.bincount(np.searchsorted(starts, token_begins(text), "right") - 1, minlength=len(starts))
+    # Tokens lie in the order of the text, so the first one of a section is found by bisection,
+    # without listing the places of all.
+    tokens = tokenizer.encode(text, add_special_tokens=False)
+    begin = lambda token: tokens.token_to_chars(token)[0]
+    first = [0, *(bisect_left(range(len(tokens)), start, key=begin) for start in starts[1:].tolist()), len(tokens)]
+    return starts, np.diff(first)
 
 
 def every(characters: int, text: Column | str = "text") -> Column:
@@ -58,9 +61,9 @@ def count_tokens(docs: DataFrame, starts: Column | None = None, tokenizer_path:
 
     @F.arrow_udf("array<struct<start:long,n_tokens:long>>")
     def sections(texts: pa.Array, given: pa.Array) -> pa.Array:
-        token_begins, rows = kept_by_worker("token begins", lambda: _token_begins(definition.value)), []
+        tokenizer, rows = kept_by_worker("tokenizer", lambda: _tokenizer(definition.value)), []
         for text, own in zip(texts.to_pylist(), given.to_pylist(), strict=True):
-            begins, counts = section_tokens((text or b"").decode("utf-8", "replace"), token_begins, own)
+            begins, counts = section_tokens((text or b"").decode("utf-8", "replace"), tokenizer, own)
             rows.append([{"start": s, "n_tokens": n} for s, n in zip(begins.tolist(), counts.tolist(), strict=True)])
         return pa.array(rows, kind)
 
