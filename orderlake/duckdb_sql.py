@@ -834,6 +834,40 @@ SELECT CAST(report_month AS DATE) AS report_month, seller_id, CAST(total AS BIGI
        CAST({_mean('ended', 'total', 4)} AS DECIMAL(6,4)) AS cancellation_rate
 FROM counts"""
 
+SUSPICIOUS_PRICES = f"""
+WITH {_CTE_FACTS},
+ranked AS (
+  SELECT product_id, price, row_number() OVER (PARTITION BY product_id ORDER BY price) AS i, count(*) OVER (PARTITION BY product_id) AS n
+  FROM latest_items WHERE price > 0 AND product_id IS NOT NULL),
+typical AS (
+  SELECT product_id, CAST((min(price) + max(price)) * 0.5 AS DECIMAL(20,3)) AS typical_price
+  FROM ranked WHERE i IN ((n + 1) // 2, n // 2 + 1) GROUP BY product_id)
+SELECT order_id, order_item_id, product_id, price, typical_price
+FROM latest_items JOIN typical USING (product_id) WHERE price >= 10 * typical_price OR 10 * price <= typical_price"""
+
+REVENUE_RESTATEMENTS = f"""
+WITH {_CTE_FACTS},
+landed AS (SELECT loaded_at FROM purchase_orders UNION ALL SELECT loaded_at FROM order_lines),
+known AS (
+  SELECT unnest(generate_series(date_trunc('month', min(loaded_at)) + INTERVAL 1 MONTH, date_trunc('month', max(loaded_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS known_on
+  FROM landed),
+o AS (
+  SELECT known_on, order_id, order_status, date_trunc('month', order_purchase_timestamp) AS report_month FROM known JOIN clean_orders ON loaded_at < known_on
+  QUALIFY row_number() OVER (PARTITION BY known_on, order_id ORDER BY {_desc('loaded_at, customer_id, order_status, ' + ', '.join(ORDER_TS))}) = 1),
+i AS (
+  SELECT known_on, order_id, total_item_value FROM known JOIN clean_items ON loaded_at < known_on
+  QUALIFY row_number() OVER (PARTITION BY known_on, order_id, order_item_id ORDER BY {_desc('loaded_at, product_id, seller_id, shipping_limit_date, price, freight_value')}) = 1),
+sold AS (
+  SELECT report_month, known_on, count(DISTINCT order_id) AS orders, sum(total_item_value) AS revenue
+  FROM o JOIN i USING (known_on, order_id) WHERE order_status = 'delivered' GROUP BY ALL),
+months AS (SELECT DISTINCT date_trunc('month', order_purchase_timestamp) AS report_month FROM clean_orders WHERE order_purchase_timestamp IS NOT NULL),
+shown AS (
+  SELECT m.report_month, k.known_on, coalesce(s.orders, 0) AS orders, CAST(coalesce(s.revenue, 0) AS DECIMAL(18,2)) AS revenue
+  FROM months m JOIN known k ON k.known_on > m.report_month LEFT JOIN sold s ON s.report_month = m.report_month AND s.known_on = k.known_on)
+SELECT CAST(report_month AS DATE) AS report_month, CAST(known_on AS DATE) AS known_on, CAST(orders AS BIGINT) AS orders, revenue,
+       CAST(revenue - lag(revenue) OVER (PARTITION BY report_month ORDER BY known_on) AS DECIMAL(18,2)) AS restated
+FROM shown"""
+
 REPORTED_REVENUE_AUDIT = f"""
 WITH {_CTE_FACTS}, {_CTE_CLEAN_PRODUCTS},
 landed AS (
@@ -977,6 +1011,8 @@ BY_QUERY = {
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "seller_cancellation_rate": SELLER_CANCELLATION_RATE,
     "reported_revenue_audit": REPORTED_REVENUE_AUDIT,
+    "suspicious_prices": SUSPICIOUS_PRICES,
+    "revenue_restatements": REVENUE_RESTATEMENTS,
     "rolling_active_customers": ROLLING_ACTIVE_CUSTOMERS,
     "conform_staging_tables": STAGED_VALUES,
     "read_typed_csv": TYPED_CSV_PAYMENTS,

@@ -21,6 +21,8 @@ from .sources.landed import TABLE_OF_DATASET, landed_before, read_all_raw, read_
 RUN_TS = "2022-01-01 00:00:00"
 # Reporting date of the look-back and recency reports.
 AS_OF = "2021-06-30"
+# Landing days that jobs with a stored state merge one by one; older rows are its first load.
+DAILY_MERGES = 7
 
 
 def star(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS, landed_cutoff: str | None = None) -> warehouse.Star:
@@ -183,19 +185,37 @@ def surrogate_keys(spark: SparkSession, data_dir: str, existing_before: str = "2
     return warehouse.assign_surrogate_keys(first, "customer_id", "customer_key", existing)
 
 
-def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer history: one validity interval per change of tracked attributes."""
-    return history.customer_history(read_raw(spark, data_dir, "customers"))
+def scd2_merge(spark: SparkSession, data_dir: str, days: int = DAILY_MERGES) -> DataFrame:
+    """Stored customer history: one validity interval per change of tracked attributes.
 
+    The rows of each of the last `days` landing days close and open versions on their own.
+    """
+    versions = history.customer_versions(read_raw(spark, data_dir, "customers"))
+    return _merged_by_day(spark, "customer-history", versions, _history_merge("customer_id", history.CUSTOMER_TRACKED), days)
+
+
+def product_history_scd2(spark: SparkSession, data_dir: str, days: int = DAILY_MERGES) -> DataFrame:
+    """Stored product history, kept like the customer history."""
+    versions = _product_versions(read_raw(spark, data_dir, "products"))
+    return _merged_by_day(spark, "product-history", versions, _history_merge("product_id", history.PRODUCT_TRACKED), days)
 
-def product_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product history: one validity interval per change of tracked attributes."""
-    rows = cleaning.parse_product_row(read_raw(spark, data_dir, "products")).filter(F.col("product_id").isNotNull())
-    return history.scd2_history(_product_versions(rows), "product_id", history.PRODUCT_TRACKED)
 
+def _history_merge(key: str, tracked: list[str]):
+    def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return history.scd2_history(batch, key, tracked) if stored is None else history.scd2_merge(stored, batch, key, tracked)
 
-def _product_versions(parsed: DataFrame) -> DataFrame:
-    return parsed.select(
+    return merge
+
+
+def _merged_by_day(spark: SparkSession, name: str, rows: DataFrame, merge, days: int) -> DataFrame:
+    from .plans.store import VersionedTable, merge_landing_days
+    from .session import work_dir
+
+    return merge_landing_days(VersionedTable(spark, work_dir(spark, name)), rows, merge, days)
+
+
+def _product_versions(products_raw: DataFrame) -> DataFrame:
+    return cleaning.parse_product_row(products_raw).where("product_id IS NOT NULL").select(
         "product_id",
         "loaded_at",
         F.col("product_category_name").alias("category_name"),
@@ -208,20 +228,32 @@ def _product_versions(parsed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- current state and history
 
 
-def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of every order (cleaned columns without time parts)."""
+def _current_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.latest_items(_cleaned(spark, data_dir, "order_items"))
+
+
+def _state_merge(*keys: str):
+    return lambda stored, batch: history.merge_latest(stored, batch, keys)
+
+
+def order_current_state(spark: SparkSession, data_dir: str, days: int = DAILY_MERGES) -> DataFrame:
+    """Stored latest version of every order (cleaned columns without time parts).
+
+    The rows of each of the last `days` landing days are merged on their own.
+    """
     orders = _cleaned(spark, data_dir, "orders").select(*warehouse.ORDER_STATE_COLUMNS)
-    return latest_per_key(orders, ["order_id"])
+    return _merged_by_day(spark, "order-state", orders, _state_merge("order_id"), days)
 
 
-def order_items_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of every order line."""
-    return warehouse.latest_items(_cleaned(spark, data_dir, "order_items"))
+def order_items_current_state(spark: SparkSession, data_dir: str, days: int = DAILY_MERGES) -> DataFrame:
+    """Stored latest version of every order line, kept like the orders."""
+    return _merged_by_day(spark, "line-state", _cleaned(spark, data_dir, "order_items"), _state_merge("order_id", "order_item_id"), days)
 
 
-def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest address and person of every customer account."""
-    return history.customer_current_state(read_raw(spark, data_dir, "customers"))
+def customer_current_state(spark: SparkSession, data_dir: str, days: int = DAILY_MERGES) -> DataFrame:
+    """Stored latest address and person of every customer account, kept like the orders."""
+    accounts = history.customer_accounts(read_raw(spark, data_dir, "customers"))
+    return _merged_by_day(spark, "customer-state", accounts, _state_merge("customer_id"), days)
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,8 +425,10 @@ def payment_installment_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sales_as_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold lines with the buyer's address and the product's attributes at the time of purchase."""
-    lines, orders = order_items_current_state(spark, data_dir), order_current_state(spark, data_dir)
-    return sales.sales_as_of_purchase(lines, orders, scd2_merge(spark, data_dir), product_history_scd2(spark, data_dir))
+    orders = latest_per_key(_cleaned(spark, data_dir, "orders").select(*warehouse.ORDER_STATE_COLUMNS), ["order_id"])
+    products = history.scd2_history(_product_versions(read_raw(spark, data_dir, "products")), "product_id", history.PRODUCT_TRACKED)
+    buyers = history.customer_history(read_raw(spark, data_dir, "customers"))
+    return sales.sales_as_of_purchase(_current_order_items(spark, data_dir), orders, buyers, products)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,6 +449,18 @@ def reported_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_audit(read_raw(spark, data_dir, "order_lines"), s.items_clean, s.items, s.orders)
 
 
+def suspicious_prices(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """Current order lines priced far from what their product usually sells for."""
+    return sales.suspicious_prices(_current_order_items(spark, data_dir), factor)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the delivered revenue of each month changed as late and corrected rows landed."""
+    landed = read_raw(spark, data_dir, "purchase_orders").select("loaded_at").union(read_raw(spark, data_dir, "order_lines").select("loaded_at"))
+    orders = _cleaned(spark, data_dir, "orders").select(*warehouse.ORDER_STATE_COLUMNS)
+    return sales.revenue_restatements(orders, _cleaned(spark, data_dir, "order_items"), landed)
+
+
 def rolling_active_customers(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
     """Persons who ordered in the last days, for every day, and how many of them are new."""
     s = star(spark, data_dir)
@@ -438,7 +484,7 @@ def approx_delivery_days_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_heavy_hitter_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers with a large share of current order lines, by a bounded-memory sketch."""
-    lines = order_items_current_state(spark, data_dir)
+    lines = _current_order_items(spark, data_dir)
     return approx_ops.heavy_hitters(lines, "seller_id", support=0.01, error=0.0005)
 
 

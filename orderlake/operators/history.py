@@ -32,11 +32,10 @@ def merge_latest(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     return untouched.unionByName(latest_per_key(touched.unionByName(batch), keys))
 
 
-def customer_current_state(customers_raw: DataFrame) -> DataFrame:
-    """Latest landed row per account, with normalised location."""
+def customer_accounts(customers_raw: DataFrame) -> DataFrame:
+    """Landed rows of accounts with normalised location."""
     df = normalize_columns(customers_raw).filter(F.col("customer_id").isNotNull())
-    df = normalize_location(df.select("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state", "loaded_at"), "customer")
-    return latest_per_key(df, ["customer_id"])
+    return normalize_location(df.select("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state", "loaded_at"), "customer")
 
 
 def order_status_history(orders_clean: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """Analyses of sold lines: attributes as of the purchase, products bought together,
-cancellations, active buyers, and where landed revenue is lost before it is reported.
+cancellations, active buyers, odd prices, how reported revenue changed later, and where landed
+revenue is lost before it is reported.
 
 They take the enriched facts of `warehouse.Star`: `items` and `orders` with their natural keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import date_of_key, parse_money_or_zero, round_mean
+from ..functions.ordering import latest_per_key
+from ..functions.parsing import date_of_key, month_start, parse_money_or_zero, round_mean
 from ..session import stored
 from .cleaning import normalize_columns
 from .history import as_of_join
@@ -101,6 +106,75 @@ def revenue_audit(landed_lines: DataFrame, clean_lines: DataFrame, items: DataFr
     return totals.agg(F.array(*found).alias("found")).select(F.inline("found"))
 
 
+def suspicious_prices(lines: DataFrame, factor: int = 10) -> DataFrame:
+    """Lines whose price is `factor` times the typical price of their product, or a `factor`-th of it, or beyond.
+
+    `lines` is the current state of the order lines. The typical price is the exact median of
+    the prices above 0. It is found from the number of lines per product and price,
+    so a product with very many lines is as cheap as one with few. Lines without a product, and
+    those of products without any price above 0, are left out.
+    """
+    priced = lines.where("product_id IS NOT NULL AND price > 0").groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("n"))
+    product = Window.partitionBy("product_id")
+    ranked = priced.withColumns({"upto": F.sum("n").over(product.orderBy("price")), "total": F.sum("n").over(product)})
+    # With an even number of prices there are two middle ones.
+    middle = lambda rank: F.min(F.when(F.col("upto") >= rank, F.col("price")))
+    middles = ranked.groupBy("product_id").agg(middle(F.expr("(total + 1) div 2")).alias("low"), middle(F.expr("total div 2 + 1")).alias("high"))
+    typical = middles.select("product_id", ((F.col("low") + F.col("high")) * F.lit(Decimal("0.5"))).cast("decimal(20,3)").alias("typical_price"))
+    far = (F.col("price") >= factor * F.col("typical_price")) | (factor * F.col("price") <= F.col("typical_price"))
+    return lines.join(typical, "product_id").where(far).select("order_id", "order_item_id", "product_id", "price", "typical_price")
+
+
+def _states_by_month(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last version of each key among those landed in a month, `known_on` the first day of the next month."""
+    return latest_per_key(rows.withColumn("known_on", F.add_months(month_start("loaded_at"), 1)), [*keys, "known_on"])
+
+
+def revenue_restatements(orders: DataFrame, lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """Delivered revenue of each purchase month as known at the start of every later month.
+
+    `orders` and `lines` hold all cleaned versions; `landed` has the `loaded_at` of all landed rows
+    and sets the first and last `known_on`. `restated` is the change since the `known_on` before.
+
+    Instead of computing the facts anew for each month, every order adds its value from
+    the month in which it became known, and takes it back when a later version replaces it.
+    """
+    begin, end = landed.agg(*(F.add_months(month_start(f("loaded_at")), 1) for f in (F.min, F.max))).first()
+    by_month = lambda *keys: Window.partitionBy(*keys).orderBy("known_on")
+
+    states = _states_by_month(lines, ["order_id", "order_item_id"])
+    before = F.lag("total_item_value", 1, 0).over(by_month("order_id", "order_item_id"))
+    changes = states.withColumn("change", F.col("total_item_value") - before).groupBy("order_id", "known_on").agg(F.sum("change").alias("change"))
+    values = changes.select(
+        "order_id",
+        F.sum("change").over(by_month("order_id")).alias("value"),
+        F.col("known_on").alias("value_from"),
+        F.lead("known_on").over(by_month("order_id")).alias("value_to"),
+    )
+
+    versions = _states_by_month(orders, ["order_id"]).withColumn("known_to", F.lead("known_on").over(by_month("order_id")))
+    month = month_start("order_purchase_timestamp").alias("report_month")
+    delivered = versions.where("order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL").select("order_id", month, "known_on", "known_to")
+    spans = delivered.join(values, "order_id").select(
+        "report_month", "value", F.greatest("known_on", "value_from").alias("since"), F.least("known_to", "value_to").alias("until")
+    )
+    spans = spans.where("until IS NULL OR since < until")
+    step = lambda at, sign: F.struct(F.col(at).alias("known_on"), F.lit(sign).alias("orders"), (sign * F.col("value")).alias("revenue"))
+    steps = spans.select("report_month", F.inline(F.array(step("since", 1), step("until", -1)))).where("known_on IS NOT NULL")
+    steps = steps.groupBy("report_month", "known_on").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+
+    # One row per pair of months from here on.
+    months = orders.select(month).where("report_month IS NOT NULL").distinct()
+    first, last = F.greatest(F.add_months("report_month", 1), F.lit(begin).cast("date")), F.lit(end).cast("date")
+    shown = months.where(first <= last).select("report_month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("known_on"))
+    rows = steps.withColumn("shown", F.lit(False)).unionByName(shown.withColumns({"orders": F.lit(0), "revenue": F.lit(0), "shown": F.lit(True)}))
+    rows = rows.groupBy("report_month", "known_on").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.max("shown").alias("shown"))
+    known = {c: F.sum(c).over(by_month("report_month")).cast(kind) for c, kind in (("orders", "bigint"), ("revenue", "decimal(18,2)"))}
+    known = rows.withColumns(known).where("shown").drop("shown")
+    restated = F.col("revenue") - F.lag("revenue").over(by_month("report_month"))
+    return known.withColumn("restated", restated.cast("decimal(18,2)"))
+
+
 def rolling_active_customers(orders: DataFrame, dim_customers: DataFrame, dim_date: DataFrame, window_days: int = 30) -> DataFrame:
     """Per calendar day, the persons who ordered in the last `window_days` days, the new ones among them, and the orders.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -238,3 +238,22 @@ def metric_refresh(table: VersionedTable, produced: DataFrame, keys: Sequence[st
     produced = produced.observe(obs, F.count(F.lit(1)).alias("rows"))
     table.publish(merge_rows(table.read(), produced, keys), after=after)
     return int(obs.get["rows"])
+
+
+def merge_landing_days(table: VersionedTable, rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], days: int) -> DataFrame:
+    """Bring a stored table up to date with landed rows, and return it.
+
+    An empty table is first loaded with all rows but those of the last `days` landing
+    days. Each of these is then merged as its own commit, as a daily job does.
+    `merge(stored, batch)` makes the new table; `stored` is None for the first load.
+    """
+    rows = rows.withColumn("_day", F.to_date("loaded_at"))
+    # One value per landing day.
+    last = sorted(r[0] for r in rows.select("_day").where("_day IS NOT NULL").distinct().orderBy(F.desc("_day")).limit(days).collect())
+    if not table.exists():
+        older = rows.where(F.col("_day").isNull() | (F.col("_day") < F.lit(last[0]))) if last else rows
+        table.publish(merge(None, older.drop("_day")))
+    for day in last:
+        after = table.last_commit()
+        table.publish(merge(table.read(), rows.where(F.col("_day") == F.lit(day)).drop("_day")), after=after)
+    return table.read()

@@ -3,6 +3,8 @@
 import pytest
 
 from orderlake import jobs
+from orderlake.operators import history
+from orderlake.sources.landed import read_raw
 
 # Jobs whose result is a plain DataFrame plan over the landed tables.
 PLANNED = [
@@ -47,6 +49,8 @@ PLANNED = [
     "seller_delivery_sla",
     "payment_installment_profile",
     "customer_cohort_by_identity",
+    "suspicious_prices",
+    "revenue_restatements",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]
 
@@ -58,6 +62,18 @@ def test_plan_has_no_pairs_and_no_python(spark, small_dir, name):
         assert op not in plan, f"{name} plans {op}"
 
 
+def test_merges_into_stored_tables_have_no_pairs_and_no_python(spark, small_dir):
+    landed = read_raw(spark, small_dir, "customers")
+    accounts, versions = history.customer_accounts(landed), history.customer_versions(landed)
+    merges = [
+        history.merge_latest(history.merge_latest(None, accounts, ["customer_id"]), accounts, ["customer_id"]),
+        history.scd2_merge(history.customer_history(landed), versions, "customer_id", history.CUSTOMER_TRACKED),
+    ]
+    for merged in merges:
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert [op for op in FORBIDDEN if op in plan] == []
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = jobs.clean_orders(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(customer_id)]" in plan
