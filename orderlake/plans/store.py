@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -120,7 +121,7 @@ class PartSet(CommitLog):
         name = f"parts-{uuid.uuid4().hex}"
         df.withColumn("_part", F.coalesce(F.col(by).cast("string"), F.lit("null"))).write.partitionBy("_part").parquet(f"{self.path}/{name}")
         folders = [folder for folder in list_names(self.spark, f"{self.path}/{name}") if folder.startswith("_part=")]
-        return {folder.removeprefix("_part="): f"{name}/{folder}" for folder in folders}
+        return {unquote(folder.removeprefix("_part=")): f"{name}/{folder}" for folder in folders}
 
     def commit(self, changed: Mapping[str, str | None], tag: object = None) -> None:
         """Make new folders current, all at once. A part given as None ends."""

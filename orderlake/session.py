@@ -9,6 +9,7 @@ folder; a cluster session without it is refused.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -136,3 +137,30 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
     fs, p = _fs(spark, path)
     return [entry.getPath().getName() for entry in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def _data_files(spark: SparkSession, path: str) -> list:
+    """Status of a file, or of the files of a folder, by name and without hidden ones."""
+    fs, p = _fs(spark, path)
+    files = [entry for entry in fs.listStatus(p) if entry.isFile() and entry.getPath().getName()[0] not in "_."]
+    return sorted(files, key=lambda entry: entry.getPath().getName())
+
+
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file, or a file of a folder, gets another size or time."""
+    files = [(entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in _data_files(spark, path)]
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, or of the first file with text in a folder; None without any."""
+    fs, _ = _fs(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    for entry in _data_files(spark, path):
+        if entry.getLen():
+            reader = java.BufferedReader(java.InputStreamReader(fs.open(entry.getPath()), "UTF-8"))
+            try:
+                return reader.readLine()
+            finally:
+                reader.close()
+    return None
