@@ -15,12 +15,16 @@ from ..session import stored
 
 # Bytes of the ranges of offsets on each level above the records; the last holds any file.
 RANGES = (1 << 18, 1 << 22, 1 << 26, 1 << 62)
+# Files that take the pages without an id.
+SPARE_FILES = 1024
 
 
 def to_records(pages: DataFrame, pages_per_file: int = 5000) -> DataFrame:
     """Write pages (`page_id`, `url`, `html`) as WARC response records: `file`, `offset`, `record`.
 
-    Null urls and texts are written as empty ones. Pages without an id share one file.
+    Null urls and texts are written as empty ones. Pages without an id are dealt to
+    `SPARE_FILES` files by their content. The records are stored once, and their offsets added up from
+    their sizes alone, so no task holds the pages of a whole file.
     """
     body = F.coalesce("html", F.lit("")).cast("binary")
     head = F.concat(
@@ -28,11 +32,13 @@ def to_records(pages: DataFrame, pages_per_file: int = 5000) -> DataFrame:
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"),
     )
     record = F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
-    file = F.coalesce(F.floor(F.col("page_id") / pages_per_file), F.lit(-1)).cast("long")
-    rows = pages.select(file.alias("file"), "page_id", record.alias("record"))
-    order = Window.partitionBy("file").orderBy("page_id", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
-    size = F.octet_length("record").cast("long")
-    return rows.select("file", F.coalesce(F.sum(size).over(order), F.lit(0)).alias("offset"), "record")
+    rows = pages.select("page_id", record.alias("record"))
+    rows = stored(rows.withColumns({"row": F.monotonically_increasing_id(), "hash": F.xxhash64("record")}), "archive")
+    file = F.coalesce(F.floor(F.col("page_id") / pages_per_file), -1 - F.pmod("hash", F.lit(SPARE_FILES))).cast("long")
+    order = Window.partitionBy("file").orderBy("page_id", "hash", "row").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.select(file.alias("file"), "page_id", "hash", "row", F.octet_length("record").cast("long").alias("size"))
+    places = stored(sizes.select("row", "file", F.coalesce(F.sum("size").over(order), F.lit(0)).alias("offset")), "archive")
+    return rows.join(places, "row").select("file", "offset", "record")
 
 
 def hash_tree(records: DataFrame) -> list[DataFrame]:
