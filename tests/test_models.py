@@ -1,11 +1,14 @@
 """Held-out quality of the learned models and the shape of the segments."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake import jobs
+from orderlake.operators import learning
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +63,12 @@ def test_segments_cover_every_person(spark, small_dir):
     rfm = jobs.customer_rfm(spark, small_dir)
     assert seg.count() == rfm.count()
     assert seg.select("segment").distinct().count() <= 4
+
+
+def test_segments_keep_persons_with_negative_value(spark):
+    # Made-up persons; two were credited more than they paid.
+    persons = [(f"p{i}", i * 30, 1 + i % 3, Decimal(value)) for i, value in enumerate(["120.00", "80.50", "-1.00", "-250.75", "0.00", "999.99"])] + [("p6", 10, 1, None)]
+    rfm = spark.createDataFrame(persons, "customer_unique_id string, recency_days int, frequency bigint, monetary decimal(18,2)")
+    found = learning.rfm_segments(rfm, k=3).collect()
+    assert sorted(r["customer_unique_id"] for r in found) == [p[0] for p in persons]
+    assert all(r["segment"] in range(3) for r in found)
