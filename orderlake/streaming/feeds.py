@@ -5,15 +5,15 @@ The landing feed is a folder that receives Parquet files of landed rows over tim
 keeps its progress in a checkpoint folder, and writes through an exactly-once
 sink: the Parquet file sink (its commit log ignores files of unfinished batches),
 or `foreachBatch` writes that are idempotent per batch id (a replayed batch
-rewrites the same version or folder). Per-key state lives in Spark's state store
-(`applyInPandasWithState`, `dropDuplicates`), which is checkpointed and
-partitioned by key across executors.
+rewrites the same version or folder, or is left out). Per-key state lives in stored
+tables beside the result, or in Spark's state store (`dropDuplicates`), which is
+checkpointed and partitioned by key across executors.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +22,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..functions.ordering import first_per_key, split_by_keys
 from ..functions.parsing import hour_start, parse_timestamp
 from ..operators import cleaning
 from ..operators.history import merge_latest
 from ..operators.warehouse import ORDER_STATE_COLUMNS
-from ..plans.store import PartSet, VersionedTable
+from ..plans.store import BatchTables, PartSet, VersionedTable
 
 
 def landing_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 50) -> DataFrame:
@@ -114,19 +115,16 @@ def order_state_upsert(
     return _trigger(writer, available_now).start()
 
 
-def _first_arrival(columns: list[str]):
-    """Emit, once per key, the smallest row by (loaded_at, other columns), NULL first."""
-    order = ["loaded_at"] + [c for c in columns if c != "loaded_at"]
+def first_arrivals(seen: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first landed row of each key of a batch that no row of `seen` has.
 
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            return
-        first = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
-        state.update((True,))
-        yield first[columns]
-
-    return fn
+    Of rows landed at the same time, the smallest by the other columns counts, NULL first.
+    """
+    rows = batch.withColumn("_new", F.lit(True))
+    if seen is not None:
+        _, met = split_by_keys(seen.select(*keys), batch, keys)
+        rows = rows.unionByName(met.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    return first_per_key(rows, keys, [c for c in ("_new", "loaded_at") if c not in keys]).where("_new").drop("_new")
 
 
 def dedupe_first_arrival(
@@ -142,15 +140,18 @@ def dedupe_first_arrival(
     """Keep only the first arrival of each key for the whole stream.
 
     The stream arrives in loaded_at order; within a micro-batch the smallest row by
-    loaded_at and then the other columns wins. Key state never expires.
+    loaded_at and then the other columns wins. The rows kept are also the state: their
+    keys never expire. `BatchTables(spark, sink_dir).read("rows")` is the result.
     """
-    raw = landing_stream(spark, source_dir, schema, files_per_batch)
-    raw = raw.filter(F.col(keys[0]).isNotNull())
-    firsts = raw.groupBy(*keys).applyInPandasWithState(
-        _first_arrival(raw.columns), raw.schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = firsts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, available_now).start(sink_dir)
+    tables = BatchTables(spark, sink_dir)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        if not tables.has(batch_id):
+            tables.add(batch_id, {"rows": tables.write(first_arrivals(tables.read("rows"), batch, keys))})
+
+    raw = landing_stream(spark, source_dir, schema, files_per_batch).filter(F.col(keys[0]).isNotNull())
+    writer = raw.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now).start()
 
 
 def late_row_routing(orders_raw: DataFrame, max_lag_days: int = 30) -> DataFrame:
