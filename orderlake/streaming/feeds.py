@@ -12,15 +12,12 @@ checkpointed and partitioned by key across executors.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.ordering import first_per_key, split_by_keys
 from ..functions.parsing import hour_start, parse_timestamp
@@ -249,57 +246,6 @@ def combined_feed(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return shape(orders, "order").unionByName(shape(lines, "line"))
 
 
-JOINED_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("order_item_id", T.IntegerType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("seller_id", T.StringType()),
-        T.StructField("price", T.StringType()),
-        T.StructField("line_loaded_at", T.TimestampNTZType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("order_purchase_timestamp", T.StringType()),
-    ]
-)
-JOIN_STATE = "known boolean, customer_id string, purchase string, seen array<string>, pending array<string>"
-
-
-def _line_keys(lines: pd.DataFrame) -> list[str]:
-    """Exact text identity of each line (all landed columns), for de-duplication."""
-    return [json.dumps([None if pd.isna(v) else str(v) for v in t]) for t in lines[LINE_COLUMNS].itertuples(index=False, name=None)]
-
-
-def _join_lines(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order id: remember the earliest order row and the lines seen; emit each
-    distinct line once, as soon as its order is known."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    known, customer, purchase, seen, pending = (False, None, None, [], [])
-    if state.exists:
-        known, customer, purchase, seen, pending = state.get
-        seen, pending = list(seen or []), list(pending or [])
-    orders = rows[rows["kind"] == "order"]
-    if not known and len(orders):
-        first = orders.sort_values(["loaded_at"] + [c for c in ORDER_COLUMNS if c != "loaded_at"], na_position="first", kind="mergesort").iloc[0]
-        known, customer, purchase = True, first["customer_id"], first["order_purchase_timestamp"]
-        customer = None if pd.isna(customer) else customer
-        purchase = None if pd.isna(purchase) else purchase
-    seen_set = set(seen)
-    for k in _line_keys(rows[rows["kind"] == "line"]):
-        if k not in seen_set:
-            seen_set.add(k)
-            seen.append(k)
-            pending.append(k)
-    out = []
-    if known:
-        for k in pending:
-            v = json.loads(k)
-            out.append([v[0], int(float(v[1])), v[2], v[3], v[5], pd.Timestamp(v[7]), customer, purchase])
-        pending = []
-    state.update((known, customer, purchase, seen, pending))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in JOINED_SCHEMA.fields])
-
-
 def lines_orders_join(
     spark: SparkSession,
     orders_dir: str,
@@ -313,15 +259,35 @@ def lines_orders_join(
 ) -> StreamingQuery:
     """Attach buyer and purchase time to each distinct order line, whichever arrives first.
 
-    Lines whose order has not arrived wait in the state of their order id.
+    Stored beside the result are the first row of each order, the lines seen, and the lines
+    that wait for their order. `BatchTables(spark, sink_dir).read("joined")` is the result.
     """
+    tables = BatchTables(spark, sink_dir)
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        if tables.has(batch_id):
+            return
+        orders = first_arrivals(tables.read("orders"), batch.filter("kind = 'order'").select(*ORDER_COLUMNS), ["order_id"])
+        added = {"orders": tables.write(orders.select("order_id", "customer_id", "order_purchase_timestamp"))}
+        lines, seen = batch.filter("kind = 'line'").select(*LINE_COLUMNS), tables.read("lines")
+        if seen is not None:  # copies of a line landed at the same time
+            first, last = (F.lit(edge).cast("timestamp_ntz") for edge in lines.agg(F.min("loaded_at").cast("string"), F.max("loaded_at").cast("string")).first())
+            seen = seen.filter(F.col("loaded_at").isNull() | F.col("loaded_at").between(first, last))
+        added["lines"] = tables.write(first_arrivals(seen, lines, LINE_COLUMNS))
+        new = spark.read.parquet(f"{sink_dir}/{added['lines']}")
+        rows = new.select("order_id", "order_item_id", "product_id", "seller_id", "price", F.col("loaded_at").alias("line_loaded_at"))
+        known, waiting = spark.read.parquet(f"{sink_dir}/{added['orders']}"), tables.read("waiting", last=True)
+        known = known if tables.read("orders") is None else known.unionByName(tables.read("orders"))
+        rows = rows if waiting is None else rows.unionByName(waiting.select(*rows.columns))
+        joined = rows.join(known.withColumn("_known", F.lit(True)), "order_id", "left")
+        joined = joined.withColumn("order_purchase_timestamp", parse_timestamp("order_purchase_timestamp")).withColumn("_known", F.col("_known").isNotNull())
+        parts = tables.write_split(joined, "_known", keep=False)
+        tables.add(batch_id, added | {name: parts[value] for name, value in (("joined", "true"), ("waiting", "false")) if value in parts})
+
     orders = landing_stream(spark, orders_dir, order_schema, files_per_batch).filter(F.col("order_id").isNotNull())
     lines = landing_stream(spark, lines_dir, line_schema, files_per_batch).filter(F.col("order_id").isNotNull())
-    feed = combined_feed(orders, lines)
-    joined = feed.groupBy("order_id").applyInPandasWithState(_join_lines, JOINED_SCHEMA, JOIN_STATE, "append", GroupStateTimeout.NoTimeout)
-    joined = joined.withColumn("order_purchase_timestamp", parse_timestamp("order_purchase_timestamp"))
-    writer = joined.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-    return _trigger(writer, available_now).start(sink_dir)
+    writer = combined_feed(orders, lines).writeStream.foreachBatch(join).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now).start()
 
 
 def daily_revenue_stream(

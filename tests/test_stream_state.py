@@ -1,4 +1,4 @@
-"""Streams that keep one row per key across batches."""
+"""Streams that keep one row per key, or wait for a row of another feed, across batches."""
 
 from datetime import datetime
 
@@ -14,6 +14,10 @@ def line(order, item, price, day):
     return (order, item, "p", "s", None, price, "1.00", datetime(2020, 1, day))
 
 
+def order(order_id, customer, day):
+    return (order_id, customer, "shipped", f"2020-01-0{day} 10:00:00", None, None, None, None, datetime(2020, 1, day))
+
+
 def land(spark, rows, table, folder):
     df = spark.createDataFrame(rows, RAW_SCHEMAS[table])
     df.coalesce(1).write.mode("append").parquet(folder)
@@ -37,6 +41,20 @@ def test_first_arrival_is_kept_across_batches_without_python_workers(spark):
     assert met.isEmpty() and "Python" not in met._jdf.queryExecution().toString()
 
 
+def test_lines_wait_for_their_order_and_copies_count_once(spark):
+    # Made-up rows: line a1 lands before its order, b1 after it, and c1 never finds one.
+    root = work_dir(spark, "test-wait")
+    lines = [[line("a", 1, "5", 1), line("c", 1, "9", 1)], [line("a", 1, "5", 1), line("b", 1, "6", 2)], [line("b", 1, "6", 3)]]
+    orders = [[order("b", "first", 1), order("b", "second", 2)], [order("a", "late", 3)], [order("a", "later", 4), order("b", "third", 4)]]
+    for line_rows, order_rows in zip(lines, orders, strict=True):
+        line_schema, order_schema = land(spark, line_rows, "order_lines", f"{root}/lines"), land(spark, order_rows, "purchase_orders", f"{root}/orders")
+        feeds.lines_orders_join(spark, f"{root}/orders", f"{root}/lines", order_schema, line_schema, f"{root}/out", f"{root}/progress").awaitTermination()
+    tables = BatchTables(spark, f"{root}/out")
+    found = sorted((r["order_id"], r["line_loaded_at"].day, r["customer_id"], r["order_purchase_timestamp"].day) for r in tables.read("joined").collect())
+    assert found == [("a", 1, "late", 3), ("b", 2, "first", 1), ("b", 3, "first", 1)]
+    assert [r["order_id"] for r in tables.read("waiting", last=True).collect()] == ["c"]
+
+
 def test_a_repeated_batch_counts_once(spark):
     tables = BatchTables(spark, work_dir(spark, "test-batches"))
     tables.add(0, {"rows": tables.write(spark.range(3))})
