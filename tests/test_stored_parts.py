@@ -1,10 +1,13 @@
 """Tables and months that change together."""
 
+from datetime import datetime
+
 import pytest
 
 from orderlake import jobs
+from orderlake.operators import history
 from orderlake.plans.monthly import MonthlyFacts, monthly_rows
-from orderlake.plans.store import PartSet, WriteConflict
+from orderlake.plans.store import PartSet, WriteConflict, merge_landing_days
 from orderlake.session import work_dir
 from orderlake.sources.landed import landed_before, landed_from, read_raw
 
@@ -40,3 +43,20 @@ def test_later_rows_rewrite_the_months_they_change_only(spark, small_dir):
     assert not any(r["rewritten"] for r in facts.apply(landed, late).collect()) and facts.months.parts == files
     whole = jobs.write_partitioned_facts(spark, small_dir).groupBy("order_month").count().collect()
     assert {r["order_month"]: r["count"] for r in whole} == {r["order_month"]: r["count"] for r in facts.read().groupBy("order_month").count().collect()}
+
+
+def merged_days(spark, monkeypatch, merge):
+    """Made-up versions of 50 keys, two of which land again in the last two days; the result, and the rows written by each commit."""
+    rows = [(f"k{i}", "old", datetime(2020, 1, 1)) for i in range(50)] + [("k1", "new", datetime(2020, 1, 2)), ("k2", "new", datetime(2020, 1, 3)), ("k99", "new", datetime(2020, 1, 3))]
+    written, write = [], PartSet.write
+    monkeypatch.setattr(PartSet, "write", lambda self, df: written.append(df.count()) or write(self, df))
+    tables = PartSet(spark, work_dir(spark, "test-days"))
+    found = merge_landing_days(tables, spark.createDataFrame(rows, "id string, state string, loaded_at timestamp_ntz"), ["id"], merge, 2)
+    assert tables.number == 3
+    return found, written
+
+
+def test_a_landing_day_rewrites_only_keys_that_land_again(spark, monkeypatch):
+    found, written = merged_days(spark, monkeypatch, lambda stored, batch: history.merge_latest(stored, batch, ["id"]))
+    assert written == [2, 3]
+    assert {r["id"]: r["state"] for r in found.collect()} == {f"k{i}": "new" if i in (1, 2, 99) else "old" for i in (*range(50), 99)}
