@@ -60,3 +60,12 @@ def test_a_landing_day_rewrites_only_keys_that_land_again(spark, monkeypatch):
     found, written = merged_days(spark, monkeypatch, lambda stored, batch: history.merge_latest(stored, batch, ["id"]))
     assert written == [2, 3]
     assert {r["id"]: r["state"] for r in found.collect()} == {f"k{i}": "new" if i in (1, 2, 99) else "old" for i in (*range(50), 99)}
+
+
+def test_a_landing_day_rewrites_only_histories_that_go_on(spark, monkeypatch):
+    def merge(stored, batch):
+        return history.scd2_history(batch, "id", ["state"]) if stored is None else history.scd2_merge(stored, batch, "id", ["state"])
+
+    found, written = merged_days(spark, monkeypatch, merge)
+    assert written == [3, 5]
+    assert sorted(r["state"] for r in found.where("id IN ('k1', 'k2')").collect()) == ["new", "new", "old", "old"] and found.count() == 53
