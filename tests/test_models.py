@@ -72,3 +72,9 @@ def test_segments_keep_persons_with_negative_value(spark):
     found = learning.rfm_segments(rfm, k=3).collect()
     assert sorted(r["customer_unique_id"] for r in found) == [p[0] for p in persons]
     assert all(r["segment"] in range(3) for r in found)
+
+
+def test_purchase_features_are_computed_once(spark, small_dir):
+    # Training passes over them dozens of times.
+    plan = jobs._purchase_features(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
