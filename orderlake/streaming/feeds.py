@@ -14,17 +14,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.ordering import first_per_key, split_by_keys
+from ..functions.ordering import first_per_key, split_by_key, split_by_keys
 from ..functions.parsing import hour_start, parse_timestamp
 from ..operators import cleaning
 from ..operators.history import merge_latest
 from ..operators.warehouse import ORDER_STATE_COLUMNS
 from ..plans.store import BatchTables, PartSet, VersionedTable
+from ..session import stored
 
 
 def landing_stream(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 50) -> DataFrame:
@@ -303,50 +304,52 @@ def daily_revenue_stream(
 ) -> StreamingQuery:
     """Running orders, items and money per purchase date from the order and line feeds.
 
-    Each micro-batch merges its rows into current-state tables of orders and lines,
-    then recomputes only the purchase dates touched (old and new dates of the
-    affected orders) and upserts them; dates left without orders are removed.
-    No row is dropped for lateness. The three tables change in one commit that carries the
-    batch id, so a batch that is replayed after a stop is applied in full or, if its commit
-    was made, not again. `PartSet(spark, out_dir).read("daily")` is the result.
+    Each micro-batch compares its orders before and after its rows, and changes the purchase dates
+    that they had or have now by the difference; dates left without orders are removed. No
+    row is dropped for lateness. Order and line versions are stored batch by batch and never
+    written again; of earlier ones, only those of the batch's orders are looked up.
+    All changes of a batch are one commit that carries the batch id, so a batch that is
+    replayed after a stop is applied in full or, if its commit was made, not again.
+    `PartSet(spark, out_dir).read("daily")` is the result.
     """
 
-    def purchase_dates(state: DataFrame) -> DataFrame:
-        return state.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         tables = PartSet(spark, out_dir)
         if tables.tag is not None and tables.tag >= batch_id:
             return
-        read = lambda folder: spark.read.parquet(f"{out_dir}/{folder}")
         batch = batch.persist()
         o = cleaning.clean_orders(batch.filter("kind = 'order'").select(*ORDER_COLUMNS)).select(*ORDER_STATE_COLUMNS)
-        li = cleaning.clean_order_items(batch.filter("kind = 'line'").select(*LINE_COLUMNS))
-        touched = batch.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-        old_orders, old_daily = tables.read("orders"), tables.read("daily")
-        written = {
-            "orders": tables.write(merge_latest(old_orders, o, ["order_id"])),
-            "lines": tables.write(merge_latest(tables.read("lines"), li, ["order_id", "order_item_id"])),
-        }
-        new_orders = read(written["orders"])
-        dates = purchase_dates(new_orders).join(touched, "order_id")
-        if old_orders is not None:
-            dates = dates.unionByName(purchase_dates(old_orders).join(touched, "order_id"))
-        dates = dates.select("purchase_date").filter(F.col("purchase_date").isNotNull()).distinct()
-        per_order = purchase_dates(new_orders).join(dates, "purchase_date")
-        items = read(written["lines"]).join(per_order.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("price").alias("p"), F.sum("freight_value").alias("f")
-        )
-        fresh = per_order.join(items, "order_id", "left").groupBy("purchase_date").agg(
-            F.count(F.lit(1)).cast("bigint").alias("orders"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("items"),
-            F.coalesce(F.sum("p"), F.lit(0)).cast("decimal(18,2)").alias("gross_value"),
-            F.coalesce(F.sum("f"), F.lit(0)).cast("decimal(18,2)").alias("freight_value"),
-        )
-        if old_daily is not None:
-            fresh = old_daily.join(dates, "purchase_date", "left_anti").unionByName(fresh)
-        tables.commit(written | {"daily": tables.write(fresh)}, batch_id)
+        li = cleaning.clean_order_items(batch.filter("kind = 'line'").select(*LINE_COLUMNS)).select(*LINE_COLUMNS)
+        written = {f"orders/{batch_id}": tables.write(o), f"lines/{batch_id}": tables.write(li)}
         batch.unpersist()
+        o, li = (spark.read.parquet(f"{out_dir}/{folder}") for folder in written.values())
+        touched = stored(o.select("order_id").union(li.select("order_id")).distinct(), "touched-orders")
+
+        def before_and_after(kind: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+            """The latest version of each key of the touched orders, without (`old`) and with (`new`) the batch."""
+            rows, earlier = rows.withColumn("_old", F.lit(False)), tables.read(*(part for part in tables.parts if part.startswith(kind)))
+            if earlier is not None:
+                rows = rows.unionByName(split_by_key(earlier, touched, "order_id")[1].withColumn("_old", F.lit(True)))
+            version = F.struct("loaded_at", *(c for c in rows.columns if c not in (*keys, "loaded_at", "_old")))
+            return rows.groupBy(*keys).agg(F.max(version).alias("new"), F.max(F.when(F.col("_old"), version)).alias("old"))
+
+        lines, sides = before_and_after("lines/", li, ["order_id", "order_item_id"]), ("new", "old")
+        sums = [f(F.col(f"{side}{field}")).alias(f"{side}_{name}") for side in sides for name, f, field in (("n", F.count, ""), ("p", F.sum, ".price"), ("f", F.sum, ".freight_value"))]
+        orders = before_and_after("orders/", o, ["order_id"]).join(lines.groupBy("order_id").agg(*sums), "order_id", "left")
+
+        def share(side: str, sign: int) -> Column:
+            """What an order adds to its purchase date, or takes from it."""
+            amount = lambda name, kind: (F.coalesce(F.col(f"{side}_{name}"), F.lit(0)) * sign).cast(kind).alias(name)
+            date = F.to_date(F.col(f"{side}.order_purchase_timestamp")).alias("purchase_date")
+            return F.struct(date, F.lit(sign).cast("bigint").alias("orders"), amount("n", "bigint"), amount("p", "decimal(18,2)"), amount("f", "decimal(18,2)"))
+
+        daily = orders.select(F.inline(F.array(share("new", 1), share("old", -1)))).toDF("purchase_date", "orders", "items", "gross_value", "freight_value")
+        daily = daily.where("purchase_date IS NOT NULL")
+        if (old_daily := tables.read("daily")) is not None:
+            daily = daily.unionByName(old_daily)
+        kinds = {"orders": "bigint", "items": "bigint", "gross_value": "decimal(18,2)", "freight_value": "decimal(18,2)"}
+        daily = daily.groupBy("purchase_date").agg(*(F.sum(name).cast(kind).alias(name) for name, kind in kinds.items())).where("orders > 0")
+        tables.commit(written | {"daily": tables.write(daily)}, batch_id)
 
     orders = landing_stream(spark, orders_dir, order_schema, files_per_batch)
     lines = landing_stream(spark, lines_dir, line_schema, files_per_batch)

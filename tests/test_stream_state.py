@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from orderlake.plans.store import BatchTables
+from orderlake.plans.store import BatchTables, PartSet
 from orderlake.session import work_dir
 from orderlake.sources.landed import RAW_SCHEMAS
 from orderlake.streaming import feeds
@@ -62,3 +62,17 @@ def test_a_repeated_batch_counts_once(spark):
     assert again.has(0) and not again.has(1)
     again.add(1, {"rows": again.write(spark.range(2))})
     assert again.read("rows").count() == 5 and again.read("rows", last=True).count() == 2
+
+
+def test_a_batch_of_daily_revenue_writes_only_its_own_rows(spark, monkeypatch):
+    # Made-up rows: order a moves to another day after its line landed, and b and d never change.
+    root, written, write = work_dir(spark, "test-daily"), [], PartSet.write
+    monkeypatch.setattr(PartSet, "write", lambda self, df: written.append(df.count()) or write(self, df))
+    orders = [[order("a", "x", 1), order("b", "x", 1), order("d", "x", 2)], [order("a", "x", 3)]]
+    lines = [[line("a", 1, "5", 1), line("b", 1, "7", 1)], [line("a", 2, "1", 3)]]
+    for order_rows, line_rows in zip(orders, lines, strict=True):
+        order_schema, line_schema = land(spark, order_rows, "purchase_orders", f"{root}/orders"), land(spark, line_rows, "order_lines", f"{root}/lines")
+        feeds.daily_revenue_stream(spark, f"{root}/orders", f"{root}/lines", order_schema, line_schema, f"{root}/out", f"{root}/progress").awaitTermination()
+    assert written == [3, 2, 2, 1, 1, 3]
+    found = sorted((r["purchase_date"].day, r["orders"], r["items"], int(r["gross_value"]), int(r["freight_value"])) for r in PartSet(spark, f"{root}/out").read("daily").collect())
+    assert found == [(1, 1, 1, 7, 1), (2, 1, 0, 0, 0), (3, 1, 2, 6, 2)]
