@@ -5,11 +5,13 @@ from datetime import datetime
 import pytest
 
 from orderlake import jobs
+from orderlake.functions.ordering import split_by_key
 from orderlake.operators import history
+from orderlake.plans.incremental import DailyRevenueState
 from orderlake.plans.monthly import MonthlyFacts, monthly_rows
 from orderlake.plans.store import PartSet, WriteConflict, merge_landing_days
 from orderlake.session import work_dir
-from orderlake.sources.landed import landed_before, landed_from, read_raw
+from orderlake.sources.landed import RAW_SCHEMAS, landed_before, landed_from, read_raw
 
 
 def test_parts_change_together_or_not_at_all(spark):
@@ -69,3 +71,30 @@ def test_a_landing_day_rewrites_only_histories_that_go_on(spark, monkeypatch):
     found, written = merged_days(spark, monkeypatch, merge)
     assert written == [3, 5]
     assert sorted(r["state"] for r in found.where("id IN ('k1', 'k2')").collect()) == ["new", "new", "old", "old"] and found.count() == 53
+
+
+def test_a_landing_batch_rewrites_only_the_months_of_its_orders(spark):
+    # Made-up rows: order a is sent again, and the account of c's buyer lands after the order.
+    order = lambda order_id, buyer, month, landed: (order_id, buyer, "delivered", f"2020-0{month}-05 10:00:00", None, None, None, None, datetime(2020, landed, 6))
+    account = lambda buyer, landed: (buyer, f"person {buyer}", "1", "town", "ST", datetime(2020, landed, 6))
+    table = lambda name, rows: spark.createDataFrame(rows, RAW_SCHEMAS[name])
+    first = {"purchase_orders": table("purchase_orders", [order("a", "x", 1, 1), order("b", "x", 2, 2), order("c", "y", 3, 3)]), "order_lines": table("order_lines", []), "customers": table("customers", [account("x", 1)])}
+    later = {"purchase_orders": table("purchase_orders", [order("a", "x", 1, 4)]), "order_lines": table("order_lines", [("a", 1, "p", "s", None, "5", "1", datetime(2020, 4, 6))]), "customers": table("customers", [account("y", 4), account("x", 4)])}
+    state = DailyRevenueState(spark, work_dir(spark, "test-revenue"))
+    state.build(first)
+    before = dict(state.facts.parts)
+    state.apply({name: rows.unionByName(later[name]) for name, rows in first.items()}, later)
+    assert {month for month, folder in state.facts.parts.items() if before[month] != folder} == {"2020-01-01", "2020-03-01"}
+    found = {r["report_date"].month: (r["total_orders"], int(r["gross_revenue"]), r["unique_customers"]) for r in state.daily.read().where("total_orders > 0").collect()}
+    assert found == {1: (1, 5, 1), 2: (1, 0, 1), 3: (1, 0, 1)} and state.daily.read().count() == 61
+
+
+def test_rows_are_split_by_key_exactly(spark):
+    rows = spark.range(20000).selectExpr("IF(id % 7 = 0, NULL, concat('k', id % 9000)) AS k", "id")
+    wanted = spark.createDataFrame([(f"k{i}",) for i in (*range(0, 9000, 3), 5, 5)] + [(None,)], "k string")
+    others, found = split_by_key(rows, wanted, "k")
+    keys = {f"k{i}" for i in (*range(0, 9000, 3), 5)}
+    everything = [tuple(r) for r in rows.collect()]
+    assert sorted(r["id"] for r in found.collect()) == [i for k, i in everything if k in keys]
+    assert sorted(r["id"] for r in others.collect()) == [i for k, i in everything if k not in keys]
+    assert split_by_key(rows, wanted.limit(0), "k")[0].count() == 20000
