@@ -431,3 +431,17 @@ def test_staging_keeps_its_old_rows_when_a_load_fails(spark):
     report = {r["table_name"]: (r["rows_loaded"], r["status"]) for r in load_staging({"a": failing, "b": spark.range(0)}, folder).collect()}
     assert report == {"a": (0, "failed"), "b": (0, "success")}
     assert [store.VersionedTable(spark, f"{folder}/{t}").read().count() for t in "ab"] == [3, 4]
+
+
+def test_known_keys_are_found_without_a_join(spark):
+    from orderlake.plans.keys import KeyBook
+    from orderlake.session import work_dir
+
+    folder, rows = work_dir(spark, "test-book"), spark.range(50).selectExpr("concat('n', id) AS n")
+    first = KeyBook(spark, folder, "one").number(rows, ["n"], "key")
+    KeyBook(spark, folder, "one").remember(first, ["n"], "key")
+    again = KeyBook(spark, folder, "two").number(rows.union(spark.createDataFrame([("new",)], "n string")), ["n"], "key")
+    assert "Join" not in again._jdf.queryExecution().toString()
+    assert first.exceptAll(again).isEmpty() and again.select("key").distinct().count() == 51
+    KeyBook(spark, folder, "two").remember(again, ["n"], "key")
+    assert [r["n"] for r in spark.read.parquet(f"{folder}/key/two").collect()] == ["new"]
