@@ -433,6 +433,14 @@ def test_staging_keeps_its_old_rows_when_a_load_fails(spark):
     assert [store.VersionedTable(spark, f"{folder}/{t}").read().count() for t in "ab"] == [3, 4]
 
 
+def test_datasets_can_lie_in_different_folders(spark, small_dir, odd_dir):
+    from orderlake.sources.files import extract_datasets
+
+    loaded, report = extract_datasets(spark, {"orders": small_dir, "sellers": odd_dir}, ["orders", "sellers", "products"], "parquet")
+    assert {r["dataset"]: r["status"] for r in report.collect()} == {"orders": "loaded", "sellers": "loaded", "products": "skipped"}
+    assert loaded["sellers"].count() == spark.read.parquet(f"{odd_dir}/sellers.parquet").count()
+
+
 def test_known_keys_are_found_without_a_join(spark):
     from orderlake.plans.keys import KeyBook
     from orderlake.session import work_dir
