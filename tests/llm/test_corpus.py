@@ -313,6 +313,22 @@ def test_toxicity_is_learnt_from_toxic_examples_alone(spark):
     assert {r["score"] for r in toxicity.score(docs, None).collect()} == {0.0}
 
 
+def test_toxicity_finds_texts_with_few_signs(spark):
+    # Made-up corpus: nonsense words, and one or two of many invented slurs in one text of ten.
+    random = np.random.default_rng(4)
+    text = lambda toxic: " ".join([f"w{random.integers(2000)}" for _ in range(150)] + [f"{random.integers(40)}zorgly" for _ in range(random.integers(1, 3) * toxic)])
+    frame = spark.createDataFrame([(i, text(i % 10 == 0), int(i % 10 == 0)) for i in range(4000)], "doc_id long, text string, toxic int")
+    scored = toxicity.score(frame, toxicity.train(frame, frame.select("doc_id", "toxic"))).where(toxicity.held_out(F.col("doc_id")))
+    right = {r["toxic"]: r["right"] for r in scored.groupBy("toxic").agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int")).alias("right")).collect()}
+    assert right[1] > 0.9 and right[0] > 0.98
+
+
+def test_toxicity_border_errs_least():
+    sums, toxic = np.array([-5.0, -4, -3, -1, 2, -1, 2]), np.array([False] * 5 + [True] * 2)
+    assert toxicity.border(sums, toxic, 0.4) == -2
+    assert toxicity.border(-sums, toxic, 0.1) > 5  # toxic texts do not stand out
+
+
 def _groups(items, linked):
     group = list(range(len(items)))
     for i, j in combinations(range(len(items)), 2):
