@@ -8,7 +8,11 @@ were changed or lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -23,8 +27,8 @@ def to_records(pages: DataFrame, pages_per_file: int = 5000) -> DataFrame:
     """Write pages (`page_id`, `url`, `html`) as WARC response records: `file`, `offset`, `record`.
 
     Null urls and texts are written as empty ones. Pages without an id are dealt to
-    `SPARE_FILES` files by their content. The records are stored once, and their offsets added up from
-    their sizes alone, so no task holds the pages of a whole file.
+    `SPARE_FILES` files by their content. The records are moved once, into the order of the files, and
+    stored once. A file may span several tasks, so none holds all its pages.
     """
     body = F.coalesce("html", F.lit("")).cast("binary")
     head = F.concat(
@@ -33,12 +37,30 @@ def to_records(pages: DataFrame, pages_per_file: int = 5000) -> DataFrame:
     )
     record = F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
     rows = pages.select("page_id", record.alias("record"))
-    rows = stored(rows.withColumns({"row": F.monotonically_increasing_id(), "hash": F.xxhash64("record")}), "archive")
-    file = F.coalesce(F.floor(F.col("page_id") / pages_per_file), -1 - F.pmod("hash", F.lit(SPARE_FILES))).cast("long")
-    order = Window.partitionBy("file").orderBy("page_id", "hash", "row").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.select(file.alias("file"), "page_id", "hash", "row", F.octet_length("record").cast("long").alias("size"))
-    places = stored(sizes.select("row", "file", F.coalesce(F.sum("size").over(order), F.lit(0)).alias("offset")), "archive")
-    return rows.join(places, "row").select("file", "offset", "record")
+    rows = rows.withColumns({"row": F.monotonically_increasing_id(), "hash": F.xxhash64("record"), "size": F.octet_length("record").cast("long")})
+    rows = rows.withColumn("file", F.coalesce(F.floor(F.col("page_id") / pages_per_file), -1 - F.pmod("hash", F.lit(SPARE_FILES))).cast("long"))
+    order = ["file", "page_id", "hash", "row"]
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = stored(rows.select("file", "record", "size", F.spark_partition_id().alias("part"), _bytes_before("size").alias("start")), "archive")
+    # One row for each file and part; the parts of a file follow each other.
+    pieces = rows.groupBy("file", "part").agg(F.min("start").alias("first"), F.sum("size").alias("bytes"))
+    earlier = F.sum("bytes").over(Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.select("file", "part", (F.coalesce(earlier, F.lit(0)) - F.col("first")).alias("shift"))
+    return rows.join(F.broadcast(pieces), ["file", "part"]).select("file", (F.col("start") + F.col("shift")).alias("offset"), "record")
+
+
+def _bytes_before(size: str) -> Column:
+    """Sum of the sizes of all earlier rows of a partition."""
+
+    @F.arrow_udf("long")
+    def before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for sizes in batches:
+            ends = total + np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
+            yield pa.array(np.concatenate([[total], ends])[:-1], pa.int64())
+            total = int(ends[-1]) if len(ends) else total
+
+    return before.asNondeterministic()(F.col(size))
 
 
 def hash_tree(records: DataFrame) -> list[DataFrame]:

@@ -412,6 +412,28 @@ def test_vectors_of_every_length_are_linked(spark):
     assert got == {i: linked.get(i, (0, i)) for i in range(len(vectors))}
 
 
+def test_records_are_placed_without_moving_them_again(spark):
+    # Made-up pages, some of them repeated; each file spans several tasks.
+    pages = [(i % 500, f"https://example.org/{i % 500}", "text " * (i % 97)) for i in range(900)] + [(None, None, None)] * 3
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        records = warc.to_records(frame, pages_per_file=250)
+        assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+        rows = records.collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    ends = {}
+    for r in sorted(rows, key=lambda r: (r["file"], r["offset"])):
+        assert r["offset"] == ends.get(r["file"], 0)
+        ends[r["file"]] = r["offset"] + len(r["record"])
+    assert len(rows) == len(pages) and len(ends) == 3
+
+
 def test_audit_finds_the_damaged_records_only(spark):
     pages = [(i, f"https://example.org/{i}", "text " * (i % 700)) for i in range(600)] + [(None, None, None), (7, "again", "")]
     records = warc.to_records(spark.createDataFrame(pages, "page_id long, url string, html string"), pages_per_file=200).cache()
