@@ -8,7 +8,6 @@ midway loads nothing, and the next one starts where the last whole run ended.
 from __future__ import annotations
 
 import posixpath
-import re
 from collections import defaultdict
 from functools import reduce
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from ..session import file_stamp, first_line, list_names
+from ..session import file_stamps, first_line, list_names, literal_path
 from ..sources.files import read_landed_csv
 from ..sources.landed import DATASET_OF_TABLE, RAW_SCHEMAS
 from .store import PartSet
@@ -45,10 +44,11 @@ class FileStaging:
         """
         seen = dict(self.parts.tag or {})
         report, changed = [], {}
+        found = file_stamps(self.spark, landing) if list_names(self.spark, landing) else {}
         for dataset in TABLE_OF_DATASET:
             root = f"{landing.rstrip('/')}/{dataset}"
             names = sorted(name for name in list_names(self.spark, root) if name[0] not in "_.")
-            stamps = {name: file_stamp(self.spark, f"{root}/{name}") for name in names}
+            stamps = {name: found.get(f"{dataset}/{name}", "") for name in names}
             unread = [name for name in names if seen.get(f"{dataset}/{name}", {}).get("stamp") != stamps[name]]
             folders, digests = self._write(dataset, root, unread) if unread else ({}, {})
             for name in names:
@@ -71,8 +71,7 @@ class FileStaging:
         types = {c.name: c.dataType.simpleString() for c in schema if not isinstance(c.dataType, StringType)}
         alike = defaultdict(list)
         for name in names:
-            # Spark reads paths as patterns.
-            alike[first_line(self.spark, f"{root}/{name}")].append(re.sub(r"([\[\]{}*?])", r"\\\1", f"{root}/{name}"))
+            alike[first_line(self.spark, f"{root}/{name}")].append(literal_path(f"{root}/{name}"))
         alike.pop(None, None)  # files without even a header
         if not alike:
             return {}, {}

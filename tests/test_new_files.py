@@ -1,5 +1,7 @@
 """Loading new and changed landed files into staging tables."""
 
+import os
+
 from orderlake.plans.new_files import FileStaging
 from orderlake.plans.store import PartSet
 
@@ -42,6 +44,21 @@ def test_only_new_and_changed_files_are_loaded(spark, tmp_path):
     assert staging.parts.last_commit() == commits
 
 
+def test_a_changed_part_of_a_folder_is_found(spark, tmp_path):
+    part = tmp_path / "landing/sellers/2020-01/part-2.csv"
+    write(part.with_name("part-1.csv"), HEADER, "s1,01000,lyon,sp,2020-01-02 03:04:05")
+    write(part, HEADER, "s2,02000,oslo,rj,2020-01-03 00:00:00")
+    staging = FileStaging(spark, f"{tmp_path}/staging")
+    assert outcome(staging.load(str(tmp_path / "landing"))) == {"2020-01": ("loaded", 2)}
+    before = part.stat().st_mtime
+    write(part, HEADER, "s2,02000,rome,rj,2020-01-03 00:00:00")
+    os.utime(part, (before + 5, before + 5))  # of the same size, only later
+    assert outcome(staging.load(str(tmp_path / "landing"))) == {"2020-01": ("replaced", 2)}
+    assert [city for _, city, _ in sellers(staging)] == ["lyon", "rome"]
+    part.write_text("")
+    assert outcome(staging.load(str(tmp_path / "landing"))) == {"2020-01": ("replaced", 1)}
+
+
 def test_a_run_that_stops_before_its_commit_loads_nothing(spark, tmp_path, monkeypatch):
     landing = tmp_path / "landing"
     write(landing / "sellers/a.csv", HEADER, "s1,01000,lyon,sp,2020-01-02 03:04:05")
